@@ -1,8 +1,8 @@
-"""Planar polygon geometry as Spark columns.
+"""Planar geometry as row-level Spark columns.
 
-A polygon layer is read from WKT text into `array<array<array<struct<x, y>>>>` (parts, rings,
-vertices). Measures and the point-in-polygon test are higher-order array expressions, so the
-work runs inside the JVM next to the data with no Python per row.
+Polygons are handled as rows of ring edges rather than as nested arrays: WKT text is split into
+parts, rings and vertex texts, and `explode` turns each ring into one row per edge. Every test
+below is a plain column expression over one edge row, so it compiles with whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -10,37 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A coordinate: a decimal number with an optional exponent.
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Characters allowed in the coordinate body of a POLYGON or MULTIPOLYGON text.
 _BODY_CHARS = r"^[0-9eE+\-., ()]*$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _strip_parens(text: Column) -> Column:
-    return F.regexp_replace(text, r"^[( ]+|[) ]+$", "")
+def normalized_wkt(wkt: Column) -> Column:
+    """WKT with every run of white space turned into one space and the ends trimmed."""
+    return F.trim(F.regexp_replace(wkt, r"\s+", " "))
 
 
-def _vertex(text: Column) -> Column:
-    tokens = F.split(F.trim(text), " ")
-    x_text, y_text = F.get(tokens, 0), F.get(tokens, 1)
-    ok = (F.size(tokens) == 2) & x_text.rlike(_NUMBER) & y_text.rlike(_NUMBER)
-    return F.struct(
-        F.when(ok, x_text.cast("double")).alias("x"),
-        F.when(ok, y_text.cast("double")).alias("y"),
-    )
+def wkt_kind(text: Column) -> Column:
+    return F.upper(F.regexp_extract(text, r"^([A-Za-z]+)", 1))
 
 
-def wkt_parts(wkt: Column) -> Column:
-    """Parts, rings and vertices of a POLYGON or MULTIPOLYGON text; null when it does not parse.
+def wkt_body(text: Column) -> Column:
+    """Everything inside the outermost parentheses."""
+    return F.regexp_extract(text, r"^[A-Za-z]+ ?\((.*)\)$", 1)
 
-    A POLYGON becomes a single part. Vertices that are not two numbers come out with null
-    coordinates, which `rings_valid` rejects.
-    """
-    text = F.trim(F.regexp_replace(wkt, r"\s+", " "))
-    kind = F.upper(F.regexp_extract(text, r"^([A-Za-z]+)", 1))
-    body = F.regexp_extract(text, r"^[A-Za-z]+ ?\((.*)\)$", 1)
+
+def wkt_well_formed(kind: Column, body: Column) -> Column:
+    """Shape checks on the text: known kind, balanced parentheses, nesting depth that fits the kind."""
     opens = F.length(body) - F.length(F.regexp_replace(body, r"\(", ""))
     closes = F.length(body) - F.length(F.regexp_replace(body, r"\)", ""))
-    well_formed = (
+    return (
         (body != "")
         & body.rlike(_BODY_CHARS)
         & (opens == closes)
@@ -49,141 +44,63 @@ def wkt_parts(wkt: Column) -> Column:
             | ((kind == "MULTIPOLYGON") & body.rlike(r"^\( ?\( ?[^()]") & body.rlike(r"[^()] ?\) ?\)$"))
         )
     )
-    part_texts = F.when(kind == "POLYGON", F.array(body)).otherwise(
-        F.split(body, r"\) ?\) ?, ?\( ?\(")
-    )
-    parts = F.transform(
-        part_texts,
-        lambda part: F.transform(
-            F.split(part, r"\) ?, ?\("),
-            lambda ring: F.transform(F.split(_strip_parens(ring), r" ?, ?"), _vertex),
-        ),
-    )
-    return F.when(well_formed, parts)
-
-
-def rings_valid(parts: Column) -> Column:
-    """True when every ring has at least four numeric vertices and ends where it starts."""
-    def ring_ok(ring: Column) -> Column:
-        first, last = F.get(ring, 0), F.get(ring, F.size(ring) - 1)
-        return (
-            (F.size(ring) >= 4)
-            & F.forall(ring, lambda v: v["x"].isNotNull() & v["y"].isNotNull())
-            & (first["x"] == last["x"])
-            & (first["y"] == last["y"])
-        )
-
-    return F.coalesce(
-        (F.size(parts) > 0) & F.forall(parts, lambda part: (F.size(part) > 0) & F.forall(part, ring_ok)),
-        F.lit(False),
-    )
-
-
-def _coordinates(parts: Column, axis: str) -> Column:
-    return F.flatten(F.flatten(F.transform(parts, lambda part: F.transform(part, lambda ring: F.transform(ring, lambda v: v[axis])))))
-
-
-def part_count(parts: Column) -> Column:
-    return F.size(parts)
-
-
-def hole_count(parts: Column) -> Column:
-    return F.aggregate(parts, F.lit(0), lambda acc, part: acc + F.size(part) - 1)
-
-
-def vertex_count(parts: Column) -> Column:
-    return F.aggregate(
-        parts, F.lit(0), lambda acc, part: acc + F.aggregate(part, F.lit(0), lambda a, ring: a + F.size(ring))
-    )
-
-
-def min_coordinate(parts: Column, axis: str) -> Column:
-    return F.array_min(_coordinates(parts, axis))
 
 
-def max_coordinate(parts: Column, axis: str) -> Column:
-    return F.array_max(_coordinates(parts, axis))
+def part_texts(kind: Column, body: Column) -> Column:
+    """Text of each polygon part: a POLYGON is one part, a MULTIPOLYGON splits at `)),((`."""
+    return F.when(kind == "POLYGON", F.array(body)).otherwise(F.split(body, r"\) ?\) ?, ?\( ?\("))
 
 
-def ring_area(ring: Column) -> Column:
-    """Unsigned shoelace area of a closed ring, with coordinates taken relative to its first vertex."""
-    origin = F.get(ring, 0)
-    steps = F.sequence(F.lit(0), F.greatest(F.size(ring) - 2, F.lit(0)))
+def ring_texts(part_text: Column) -> Column:
+    """Text of each ring of a part, parentheses still attached at the ends."""
+    return F.split(part_text, r"\) ?, ?\(")
 
-    def term(i: Column) -> Column:
-        a, b = F.get(ring, i), F.get(ring, i + 1)
-        ax, ay = a["x"] - origin["x"], a["y"] - origin["y"]
-        bx, by = b["x"] - origin["x"], b["y"] - origin["y"]
-        return F.coalesce(ax * by - bx * ay, F.lit(0.0))
 
-    twice = F.aggregate(steps, F.lit(0.0), lambda acc, i: acc + term(i))
-    return F.abs(twice) / F.lit(2.0)
+def vertex_texts(ring_text: Column) -> Column:
+    """The `x y` texts of a ring's vertices."""
+    return F.split(F.regexp_replace(ring_text, r"^[( ]+|[) ]+$", ""), r" ?, ?")
 
 
-def polygon_area(parts: Column) -> Column:
-    """Planar area: each part's outer ring minus its holes, summed over parts; ring direction is ignored."""
-    def part_area(part: Column) -> Column:
-        holes = F.aggregate(F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0))), F.lit(0.0), lambda acc, r: acc + ring_area(r))
-        return ring_area(F.get(part, 0)) - holes
+def vertex_x(vertex_text: Column) -> Column:
+    tokens = F.split(F.trim(vertex_text), " ")
+    ok = (F.size(tokens) == 2) & F.get(tokens, 0).rlike(NUMBER) & F.get(tokens, 1).rlike(NUMBER)
+    return F.when(ok, F.get(tokens, 0).cast("double"))
 
-    return F.aggregate(parts, F.lit(0.0), lambda acc, part: acc + part_area(part))
 
+def vertex_y(vertex_text: Column) -> Column:
+    tokens = F.split(F.trim(vertex_text), " ")
+    ok = (F.size(tokens) == 2) & F.get(tokens, 0).rlike(NUMBER) & F.get(tokens, 1).rlike(NUMBER)
+    return F.when(ok, F.get(tokens, 1).cast("double"))
 
-def polygon_edges(parts: Column) -> Column:
-    """All ring edges as `array<struct<part, x1, y1, x2, y2>>`; `part` is the 0-based part index."""
-    def ring_edges(ring: Column, part_index: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.greatest(F.size(ring) - 2, F.lit(0)))
-        return F.transform(
-            F.filter(steps, lambda i: i + 1 < F.size(ring)),
-            lambda i: F.struct(
-                part_index.alias("part"),
-                F.get(ring, i)["x"].alias("x1"),
-                F.get(ring, i)["y"].alias("y1"),
-                F.get(ring, i + 1)["x"].alias("x2"),
-                F.get(ring, i + 1)["y"].alias("y2"),
-            ),
-        )
 
-    return F.flatten(
-        F.transform(parts, lambda part, p: F.flatten(F.transform(part, lambda ring: ring_edges(ring, p))))
-    )
+def shoelace_term(x1: Column, y1: Column, x2: Column, y2: Column, ox: Column, oy: Column) -> Column:
+    """One edge's term of twice the signed ring area, relative to the ring origin (exact for whole metres)."""
+    return (x1 - ox) * (y2 - oy) - (x2 - ox) * (y1 - oy)
 
 
-def _cross(edge: Column, x: Column, y: Column) -> Column:
+def _cross(x1: Column, y1: Column, x2: Column, y2: Column, x: Column, y: Column) -> Column:
     # Twice the signed area of (edge start, edge end, point); zero when the point is on the edge's line.
-    return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (x - edge["x1"]) * (edge["y2"] - edge["y1"])
+    return (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
 
 
-def on_edge(edge: Column, x: Column, y: Column) -> Column:
-    """True when (x, y) lies on the closed segment."""
+def on_edge(x1: Column, y1: Column, x2: Column, y2: Column, x: Column, y: Column) -> Column:
+    """True when (x, y) lies on the closed segment (x1, y1)-(x2, y2)."""
     return (
-        (_cross(edge, x, y) == 0)
-        & (x >= F.least(edge["x1"], edge["x2"]))
-        & (x <= F.greatest(edge["x1"], edge["x2"]))
-        & (y >= F.least(edge["y1"], edge["y2"]))
-        & (y <= F.greatest(edge["y1"], edge["y2"]))
+        (_cross(x1, y1, x2, y2, x, y) == 0)
+        & (x >= F.least(x1, x2))
+        & (x <= F.greatest(x1, x2))
+        & (y >= F.least(y1, y2))
+        & (y <= F.greatest(y1, y2))
     )
 
 
-def crosses_ray(edge: Column, x: Column, y: Column) -> Column:
+def crosses_ray(x1: Column, y1: Column, x2: Column, y2: Column, x: Column, y: Column) -> Column:
     """True when the edge crosses the horizontal ray from (x, y) towards +x.
 
     An edge counts only when its ends lie on different sides of y (one above, one at or below),
-    which counts a vertex on the ray once. The side test is a cross product, exact for whole metres.
+    which counts a vertex on the ray once. The side test is a cross product, not a division.
     """
-    straddles = (edge["y1"] > y) != (edge["y2"] > y)
-    d = _cross(edge, x, y)
-    rising = edge["y2"] > edge["y1"]
+    straddles = (y1 > y) != (y2 > y)
+    d = _cross(x1, y1, x2, y2, x, y)
+    rising = y2 > y1
     return straddles & ((rising & (d > 0)) | (~rising & (d < 0)))
-
-
-def contains_point(edges: Column, parts: Column, x: Column, y: Column) -> Column:
-    """Point-in-polygon with boundary: on an edge, or inside an odd number of rings of some part.
-
-    `edges` may be any superset of the edges near the point's horizontal line; holes follow from parity.
-    """
-    inside_some_part = F.exists(
-        F.sequence(F.lit(0), F.greatest(parts - 1, F.lit(0))),
-        lambda p: F.size(F.filter(edges, lambda e: (e["part"] == p) & crosses_ray(e, x, y))) % 2 == 1,
-    )
-    return F.exists(edges, lambda e: on_edge(e, x, y)) | inside_some_part

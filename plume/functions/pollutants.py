@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plume import config
 
@@ -48,7 +52,16 @@ def model_variable_pollutant(
     return result
 
 
+@F.pandas_udf(T.StringType())
+def _compatibility_normalised(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: None if n is None else unicodedata.normalize("NFKC", n))
+
+
 def fold_name(name: Column) -> Column:
-    """Compare-friendly form of a name: compatibility normalisation, lower case, single spaces."""
-    normalised = F.lower(F.call_function("normalize", name, F.lit("NFKC")))
+    """Compare-friendly form of a name: compatibility normalisation, lower case, single spaces.
+
+    Spark has no Unicode normalisation function, so that one step is an Arrow-batched pandas
+    UDF; callers apply it to distinct names, not to every register row.
+    """
+    normalised = F.lower(_compatibility_normalised(name))
     return F.trim(F.regexp_replace(normalised, r"\s+", " "))

@@ -20,16 +20,18 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
     return condition
 
 
-def bounded(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize a join side and broadcast it only when its row count is within `max_rows`.
-
-    The side is checkpointed to the shared checkpoint folder first, so the count and the join
-    read the same stored rows, the lineage is cut and a lost executor does not recompute it.
-    Above the bound the side is returned as is and the planner shuffles both sides (adaptive
-    execution then splits skewed partitions).
+def bounded(small: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS, store: bool = True) -> DataFrame:
+    """Broadcast a join side only when its row count is within `max_rows`.
+
+    With `store`, the side is first checkpointed to the shared checkpoint folder, so the count
+    and the join read the same stored rows, the lineage is cut and a lost executor does not
+    recompute it; use `store=False` for a plain table scan that is cheap to read twice. Above
+    the bound the side is returned as is and the planner shuffles both sides, with adaptive
+    execution splitting skewed partitions.
     """
-    checkpoint_root(small.sparkSession)
-    stored = small.checkpoint(eager=True)
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    if store:
+        checkpoint_root(small.sparkSession)
+        small = small.checkpoint(eager=True)
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small

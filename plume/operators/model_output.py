@@ -38,8 +38,13 @@ def model_file_path(subbasin: Column, setup_name: Column, scenario: str, variant
     )
 
 
-def _is_header(tokens: Column, measures=config.CHANNEL_MEASURES) -> Column:
-    condition = F.array_contains(tokens, "unit")
+def _is_header(line: Column, tokens: Column, measures=config.CHANNEL_MEASURES) -> Column:
+    # Plain substring tests first: they reject data lines before any tokenizing, and the
+    # conjunction short-circuits. The token tests then make the match exact.
+    condition = line.contains("unit")
+    for name in measures:
+        condition = condition & line.contains(name)
+    condition = condition & F.array_contains(tokens, "unit")
     for name in measures:
         condition = condition & F.array_contains(tokens, name)
     return condition
@@ -47,9 +52,8 @@ def _is_header(tokens: Column, measures=config.CHANNEL_MEASURES) -> Column:
 
 def tokenized(lines: DataFrame) -> DataFrame:
     """Add the line's whitespace tokens and whether it is a header line."""
-    return lines.withColumn("tokens", parsing.whitespace_tokens(F.col("line"))).withColumn(
-        "is_header", _is_header(F.col("tokens"))
-    )
+    tokens = parsing.whitespace_tokens(F.col("line"))
+    return lines.withColumn("tokens", tokens).withColumn("is_header", _is_header(F.col("line"), tokens))
 
 
 def file_headers(tokens: DataFrame, measures=config.CHANNEL_MEASURES) -> DataFrame:

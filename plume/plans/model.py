@@ -120,7 +120,7 @@ def _setup_lines(spark: SparkSession, tables: str, scenario: str, variant: str,
     The manifest is one row per setup, so it is broadcast under a checked bound and the
     lines are filtered to the wanted files before any parsing.
     """
-    manifest = bounded(_manifest(spark, tables, scenario, variant, root).filter(F.col("path").isNotNull()))
+    manifest = bounded(_manifest(spark, tables, scenario, variant, root).filter(F.col("path").isNotNull()), store=False)
     return src.channel_lines(spark, tables).join(manifest, "path")
 
 

@@ -20,6 +20,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than the cluster has.
+
+    A table stored as a single row group scans as one task; parsing it would then run on one
+    core. Large multi-file inputs already have enough splits and pass through untouched.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def register(spark: SparkSession, root: str) -> DataFrame:
     """Raw discharge register rows, all text kept as text, with register_year and submitted_at."""
     return read_table(spark, root, REGISTER)
@@ -37,7 +49,7 @@ def segments(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_lines(spark: SparkSession, root: str) -> DataFrame:
     """Model output text as (path, line) rows."""
-    return read_table(spark, root, CHANNEL_FILES).select("path", "line")
+    return spread(read_table(spark, root, CHANNEL_FILES).select("path", "line"))
 
 
 def overrides(spark: SparkSession, root: str) -> DataFrame:
