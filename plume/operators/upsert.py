@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RECORD_KEY = ("outlet_code", "period", "pollutant_name")
 REGISTER_COLUMNS = (
@@ -23,6 +24,19 @@ REGISTER_COLUMNS = (
     "register_year",
     "submitted_at",
 )
+REGISTER_SCHEMA = T.StructType(
+    [
+        T.StructField("outlet_code", T.LongType()),
+        T.StructField("operator_name", T.StringType()),
+        T.StructField("coordinates", T.StringType()),
+        T.StructField("wastewater_volume", T.StringType()),
+        T.StructField("period", T.StringType()),
+        T.StructField("pollutant_name", T.StringType()),
+        T.StructField("avg_concentration", T.StringType()),
+        T.StructField("register_year", T.IntegerType()),
+        T.StructField("submitted_at", T.TimestampType()),
+    ]
+)
 # Order of preference among the rows of one record: latest submission, then greatest concentration text.
 _PREFERENCE = ("submitted_at", "avg_concentration", "operator_name", "coordinates", "wastewater_volume", "register_year")
 
