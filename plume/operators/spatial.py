@@ -142,18 +142,17 @@ def typical_cell_size(polygons: DataFrame, default: float = 1000.0) -> float:
     return float(value) if value and value > 0 else default
 
 
-def edge_cells(edges: DataFrame, polygons: DataFrame, cell_size: float) -> DataFrame:
-    """Edges of valid polygons copied to every grid cell whose rightward rays may meet them.
+def ray_cells(edges: DataFrame, cell_size: float, columns=("cach_id", "part", "x1", "y1", "x2", "y2")) -> DataFrame:
+    """Copy each edge to every grid cell whose rightward rays may meet it.
 
-    Rows (cell_x, cell_y, cach_id, part, x1, y1, x2, y2): the cells of the edge's row band, from
-    the polygon's leftmost column to the edge's rightmost one.
+    `edges` needs `poly_min_x`, the left side of the edge's polygon. The cells are those of the
+    edge's row band from the polygon's leftmost column to the edge's rightmost one.
     """
     size = float(cell_size)
     margin = size * _CELL_MARGIN
-    boxes = polygons.filter("valid").select("cach_id", F.col("min_x").alias("poly_min_x"))
-    usable = edges.join(boxes, "cach_id").select("cach_id", "part", "x1", "y1", "x2", "y2", "poly_min_x")
-    rows = usable.select(
-        "*",
+    rows = edges.select(
+        *columns,
+        "poly_min_x",
         F.explode(
             F.sequence(
                 F.floor((F.least("y1", "y2") - margin) / size), F.floor((F.greatest("y1", "y2") + margin) / size)
@@ -165,15 +164,20 @@ def edge_cells(edges: DataFrame, polygons: DataFrame, cell_size: float) -> DataF
             F.sequence(F.floor(F.col("poly_min_x") / size), F.floor((F.greatest("x1", "x2") + margin) / size))
         ).alias("cell_x"),
         "cell_y",
-        "cach_id",
-        "part",
-        "x1",
-        "y1",
-        "x2",
-        "y2",
+        *columns,
     )
 
 
+def edge_cells(edges: DataFrame, polygons: DataFrame, cell_size: float) -> DataFrame:
+    """Edges of valid polygons copied to every grid cell whose rightward rays may meet them.
+
+    Rows (cell_x, cell_y, cach_id, part, x1, y1, x2, y2).
+    """
+    boxes = polygons.filter("valid").select("cach_id", F.col("min_x").alias("poly_min_x"))
+    usable = edges.join(boxes, "cach_id").select("cach_id", "part", "x1", "y1", "x2", "y2", "poly_min_x")
+    return ray_cells(usable, cell_size)
+
+
 def locate_points(points: DataFrame, catchments: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Left point-in-polygon join: every point with each catchment containing it, boundary included.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume import config
-from plume.operators import discharges, spatial
+from plume.operators import discharges, overlaps, spatial
 from plume.operators.joins import bounded
 from plume.sources import tables as src
 
@@ -163,3 +163,8 @@ def catchment_discharge_summary(spark: SparkSession, tables: str, year: int = co
         F.count(F.lit(1)).alias("records"),
         F.sum("load").alias("load"),
     )
+
+
+def catchment_overlaps(spark: SparkSession, tables: str, min_area: float = 1.0) -> DataFrame:
+    """Pairs of valid catchments whose polygons share more than `min_area` square metres, with the shared area."""
+    return overlaps.overlap_areas(src.catchments(spark, tables), min_area)
