@@ -1,6 +1,7 @@
 """Command line: run the impact job, or any single query, over a folder of study tables.
 
     python -m plume job --tables /data/study --out /data/out
+    python -m plume ingest --tables /data/study --out /data/register
     python -m plume query impact_report --tables /data/study --out /data/out/impact_report
 """
 
@@ -34,6 +35,10 @@ def main() -> None:
     job.add_argument("--year", type=int, default=2023)
     job.add_argument("--scenario", default="v_dec_tbl_PAIC9")
     job.add_argument("--variant", default="yr")
+    job.add_argument("--on-invalid", choices=("quarantine", "fail"), default="quarantine")
+    ingest = sub.add_parser("ingest", help="write the typed register and its quarantine, all years")
+    ingest.add_argument("--tables", required=True)
+    ingest.add_argument("--out", required=True)
     query = sub.add_parser("query", help="run one query and write it as Parquet")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -44,8 +49,12 @@ def main() -> None:
     logging.basicConfig(level=logging.INFO)
     spark = build_session(args.master)
     if args.command == "job":
-        counts = jobs.run_impact_job(spark, args.tables, args.out, args.year, args.scenario, args.variant)
+        counts = jobs.run_impact_job(
+            spark, args.tables, args.out, args.year, args.scenario, args.variant, args.on_invalid
+        )
         print(json.dumps(counts))
+    elif args.command == "ingest":
+        print(json.dumps(jobs.run_register_ingest(spark, args.tables, args.out)))
     else:
         _find(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

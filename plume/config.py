@@ -137,5 +137,7 @@ IGNORED_MISSING_PATTERN = "Prieglius"
 # Planar coordinate system of outlets and catchments (LKS 1994 / Lithuania TM, metres).
 SRID = 3346
 
-# Row limits under which a join side is broadcast; above them the planner shuffles both sides.
+# Limits under which a join side is broadcast: its row count and its measured size in bytes.
+# Above either limit the planner shuffles both sides instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plume import config
@@ -53,19 +53,27 @@ def keep_studied(typed: DataFrame, studied=config.STUDIED_POLLUTANTS) -> DataFra
     return typed.filter(pollutants.is_studied(F.col("pollutant_name"), studied) & (F.col("avg_concentration") > 0))
 
 
-def with_longest_period(kept: DataFrame) -> DataFrame:
+def longest_periods(kept: DataFrame) -> DataFrame:
+    """(register_year, max_days): the longest period among the kept rows of each register year."""
+    return kept.groupBy("register_year").agg(F.max("time_dif").alias("max_days"))
+
+
+def with_longest_period(kept: DataFrame, longest: DataFrame | None = None) -> DataFrame:
     """Add `max_days`, the longest period among the kept rows of the same register year.
 
-    The per-year maxima are one row per register year, a calendar-bounded table, so it is
-    broadcast; no window collects a whole year into one task.
+    `longest` supplies the per-year maxima when `kept` is only part of a year, as when a stream
+    rebuilds the records of some outlets. The maxima are one row per register year, a
+    calendar-bounded table, so it is broadcast; no window collects a whole year into one task.
     """
-    longest = kept.groupBy("register_year").agg(F.max("time_dif").alias("max_days"))
-    return kept.join(F.broadcast(longest), "register_year", "left")
+    maxima = longest if longest is not None else longest_periods(kept)
+    return kept.join(F.broadcast(maxima.select("register_year", "max_days")), "register_year", "left")
 
 
-def with_prorated_load(kept: DataFrame, divisor: float = config.LOAD_DIVISOR) -> DataFrame:
+def with_prorated_load(
+    kept: DataFrame, divisor: float = config.LOAD_DIVISOR, longest: DataFrame | None = None
+) -> DataFrame:
     """Add `load`, the record's load prorated by its period length relative to the longest period."""
-    return with_longest_period(kept).withColumn(
+    return with_longest_period(kept, longest).withColumn(
         "load",
         loads.prorated_load(
             F.col("wastewater_volume"), F.col("avg_concentration"), F.col("time_dif"), F.col("max_days"), divisor
@@ -73,14 +81,45 @@ def with_prorated_load(kept: DataFrame, divisor: float = config.LOAD_DIVISOR) ->
     )
 
 
-def located(records: DataFrame) -> DataFrame:
-    """Records that have a usable outlet point."""
-    return records.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+# What to do with a kept record that has no usable outlet point.
+ON_INVALID = ("quarantine", "fail")
+
+
+def _no_point() -> Column:
+    return F.col("x").isNull() | F.col("y").isNull()
+
+
+def require_points(records: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
+    """With `fail`, stop the job on the first record without a usable point; otherwise pass through.
+
+    The check is a filter that raises inside the tasks, so it runs where the rows are and the
+    optimizer cannot prune it away.
+    """
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}, not {on_invalid!r}")
+    if on_invalid == "quarantine":
+        return records
+    message = F.concat(
+        F.lit("outlet "),
+        F.coalesce(F.col("code").cast("string"), F.lit("null")),
+        F.lit(" has no usable point: "),
+        F.coalesce(F.col("coordinates"), F.lit("null")),
+    )
+    return records.filter(F.coalesce(F.when(_no_point(), F.raise_error(message)), F.lit(True)))
+
+
+def located(records: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
+    """Records that have a usable outlet point.
+
+    With `quarantine` the others are left out (`unlocated` lists them); with `fail` any such
+    record stops the job.
+    """
+    return require_points(records, on_invalid).filter(~_no_point())
 
 
 def unlocated(records: DataFrame) -> DataFrame:
     """Kept records lacking a usable outlet point, tagged with the reason they are set aside."""
-    return records.filter(F.col("x").isNull() | F.col("y").isNull()).withColumn("reason", F.lit("bad_coordinates"))
+    return records.filter(_no_point()).withColumn("reason", F.lit("bad_coordinates"))
 
 
 DISCHARGE_COLUMNS = (
@@ -98,11 +137,12 @@ DISCHARGE_COLUMNS = (
 )
 
 
-def discharge_records(raw: DataFrame, year: int | None) -> DataFrame:
+def discharge_records(raw: DataFrame, year: int | None, longest: DataFrame | None = None) -> DataFrame:
     """Kept, typed register rows of one year (or all years when `year` is None) with their loads.
 
     Rows without a usable location are still present here; `located` and `unlocated` split them.
+    `longest` optionally gives the per-year longest periods (see `with_longest_period`).
     """
     if year is not None:
         raw = raw.filter(F.col("register_year") == F.lit(year))
-    return with_prorated_load(keep_studied(typed_register(raw)))
+    return with_prorated_load(keep_studied(typed_register(raw)), longest=longest)

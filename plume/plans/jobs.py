@@ -23,9 +23,13 @@ def run_impact_job(
     year: int = config.DEFAULT_YEAR,
     scenario: str = config.DEFAULT_SCENARIO,
     variant: str = config.DEFAULT_VARIANT,
+    on_invalid: str = "quarantine",
 ) -> dict[str, int]:
     """Write the labelled report CSV and its review tables under `out`; return row counts.
 
+    With `on_invalid` set to `fail`, a kept register record without a usable outlet point stops
+    the job instead of going to `unlocated_records/`.
+
     - `point_source_loads/`: the report as one UTF-8 CSV with the presentation headers
     - `missing_model_files/`: expected model files that are absent (also logged one per line)
     - `register_quarantine/`: register rows of the year that fail a check, with the reason
@@ -36,7 +40,9 @@ def run_impact_job(
     - `invalid_catchments/`: polygons that do not parse or have a bad ring
     """
     counts: dict[str, int] = {}
-    impact = report.build_impact_report(spark, tables, year=year, scenario=scenario, variant=variant)
+    impact = report.build_impact_report(
+        spark, tables, year=year, scenario=scenario, variant=variant, on_invalid=on_invalid
+    )
     report_csv.write_report_csv(impact, f"{out}/point_source_loads")
 
     missing = model.missing_model_files(spark, tables, scenario, variant)
@@ -66,3 +72,20 @@ def run_impact_job(
         counts[name] = spark.read.parquet(f"{out}/{name}").count()
     counts["report_rows"] = report_csv.read_report_csv(spark, f"{out}/point_source_loads").count()
     return counts
+
+
+def run_register_ingest(spark: SparkSession, tables: str, out: str) -> dict[str, int]:
+    """Type and check every register row of all years; write valid and rejected rows apart.
+
+    - `register_typed/`: rows that pass every check, typed, partitioned by register year
+    - `register_quarantine/`: rows that fail a check, typed as far as they parse, with `reason`
+    """
+    checked = register.register_ingest(spark, tables)
+    checked.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").partitionBy(
+        "register_year"
+    ).parquet(f"{out}/register_typed")
+    checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/register_quarantine")
+    return {
+        "register_typed": spark.read.parquet(f"{out}/register_typed").count(),
+        "register_quarantine": spark.read.parquet(f"{out}/register_quarantine").count(),
+    }

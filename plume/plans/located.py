@@ -13,10 +13,21 @@ from plume.sources import tables as src
 LOCATED_COLUMNS = ("code", "name", "pollutant_name", "load", "cach_id", "subbasin", "setup_name", "gridcode")
 
 
-def year_discharges(spark: SparkSession, tables: str, year: int, register: DataFrame | None = None) -> DataFrame:
-    """Discharge records of one year that have a usable location (the rows of `discharge_loads`)."""
+def year_discharges(
+    spark: SparkSession,
+    tables: str,
+    year: int,
+    register: DataFrame | None = None,
+    on_invalid: str = "quarantine",
+    longest: DataFrame | None = None,
+) -> DataFrame:
+    """Discharge records of one year that have a usable location (the rows of `discharge_loads`).
+
+    `register` replaces the raw register table; `longest` gives the year's longest period when
+    `register` holds only some of the year's rows.
+    """
     raw = register if register is not None else src.register(spark, tables)
-    return discharges.located(discharges.discharge_records(raw, year))
+    return discharges.located(discharges.discharge_records(raw, year, longest), on_invalid)
 
 
 def outlet_matches(spark: SparkSession, tables: str, records: DataFrame) -> DataFrame:
@@ -42,8 +53,16 @@ def attach_matches(records: DataFrame, placed: DataFrame) -> DataFrame:
     return records.join(sides, "code").select(*LOCATED_COLUMNS)
 
 
-def located_records(spark: SparkSession, tables: str, year: int, register: DataFrame | None = None) -> DataFrame:
-    records = year_discharges(spark, tables, year, register)
+def located_records(
+    spark: SparkSession,
+    tables: str,
+    year: int,
+    register: DataFrame | None = None,
+    on_invalid: str = "quarantine",
+    longest: DataFrame | None = None,
+) -> DataFrame:
+    """Records of the year joined by outlet code to every placed catchment match of that code."""
+    records = year_discharges(spark, tables, year, register, on_invalid, longest)
     return attach_matches(records, placed_matches(spark, tables, records))
 
 
@@ -69,13 +88,16 @@ def outlet_assignment(spark: SparkSession, tables: str, year: int = config.DEFAU
     return placed.select("code", *spatial.CATCHMENT_FIELDS).distinct()
 
 
-def located_loads(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
+def located_loads(
+    spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR, on_invalid: str = "quarantine"
+) -> DataFrame:
     """Every discharge record of the year with its outlet's catchment and model channel.
 
     Records pair with every placed match of their code, so an outlet at two locations or on a
-    shared border multiplies its records, as the study's report does.
+    shared border multiplies its records, as the study's report does. Records without a usable
+    point are left out, or stop the job when `on_invalid` is `fail`.
     """
-    return located_records(spark, tables, year)
+    return located_records(spark, tables, year, on_invalid=on_invalid)
 
 
 def attach_basins(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:

@@ -76,13 +76,16 @@ def prorated_load(spark: SparkSession, tables: str, year: int = config.DEFAULT_Y
     )
 
 
-def discharge_loads(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
+def discharge_loads(
+    spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR, on_invalid: str = "quarantine"
+) -> DataFrame:
     """Typed discharge records of one register year with element-basis concentration and prorated load.
 
-    Records without a usable outlet location are left out; `discharge_rejects` lists them.
+    Records without a usable outlet location are left out (`discharge_rejects` lists them), or
+    stop the job when `on_invalid` is `fail`.
     """
     records = discharges.discharge_records(src.register(spark, tables), year)
-    return discharges.located(records).select(*discharges.DISCHARGE_COLUMNS)
+    return discharges.located(records, on_invalid).select(*discharges.DISCHARGE_COLUMNS)
 
 
 def discharge_rejects(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
@@ -109,13 +112,16 @@ def register_ingest(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def outlet_points(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
+def outlet_points(
+    spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR, on_invalid: str = "quarantine"
+) -> DataFrame:
     """Distinct outlet locations of one year's kept records as planar points with record counts.
 
-    `valid` is false where the location does not parse; such records are quarantined downstream.
+    `valid` is false where the location does not parse; such records are quarantined downstream
+    (`discharge_rejects`). With `on_invalid` set to `fail`, such a record stops the job instead.
     """
     raw = src.register(spark, tables).filter(F.col("register_year") == F.lit(year))
-    kept = discharges.keep_studied(discharges.typed_register(raw))
+    kept = discharges.require_points(discharges.keep_studied(discharges.typed_register(raw)), on_invalid)
     return (
         kept.groupBy("code", "x", "y")
         .agg(F.count(F.lit(1)).alias("records"))

@@ -16,10 +16,12 @@ from plume.sources import report_csv
 from plume.sources import tables as src
 
 
-def _matched(spark, tables, year, scenario, variant, register=None) -> DataFrame:
-    located = located_plans.located_records(spark, tables, year, register)
-    model = model_plans.model_loads(spark, tables, scenario, variant)
-    return report.attach_model_loads(located, model)
+def _matched(
+    spark, tables, year, scenario, variant, register=None, on_invalid="quarantine", longest=None, model=None
+) -> DataFrame:
+    located = located_plans.located_records(spark, tables, year, register, on_invalid, longest)
+    loads = model if model is not None else model_plans.model_loads(spark, tables, scenario, variant)
+    return report.attach_model_loads(located, loads)
 
 
 def build_impact_report(
@@ -29,12 +31,19 @@ def build_impact_report(
     scenario: str = config.DEFAULT_SCENARIO,
     variant: str = config.DEFAULT_VARIANT,
     register: DataFrame | None = None,
+    on_invalid: str = "quarantine",
+    longest: DataFrame | None = None,
+    model: DataFrame | None = None,
 ) -> DataFrame:
     """Located records with their channel's modelled load, percentage share and segment codes.
 
-    `register` replaces the raw register table, for example with its latest submissions.
+    `register` replaces the raw register table, for example with its latest submissions;
+    `longest` gives the year's longest period when `register` holds only part of the year;
+    `model` supplies already computed model loads (the rows of `model_loads`).
     """
-    shared = report.with_share(_matched(spark, tables, year, scenario, variant, register))
+    shared = report.with_share(
+        _matched(spark, tables, year, scenario, variant, register, on_invalid, longest, model)
+    )
     with_codes = report.attach_segments(shared, src.segments(spark, tables))
     return with_codes.select(*config.REPORT_COLUMNS)
 
