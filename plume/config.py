@@ -141,3 +141,7 @@ SRID = 3346
 # Above either limit the planner shuffles both sides instead.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+# Buckets of the tables streaming jobs maintain; a micro-batch rewrites only the buckets it
+# touches. Fixed for the life of a table.
+STREAM_BUCKETS = 64

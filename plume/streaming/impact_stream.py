@@ -1,9 +1,12 @@
 """Keep the impact report current while register submissions stream in.
 
 Every micro-batch first merges the new submissions into the current register (latest row per
-record), then rebuilds the report from that register version and commits it under the same
-version number. The longest reporting period can change with any batch and rescales every
-prorated load of its year, so the whole year's report is rebuilt rather than patched.
+record, bucketed by outlet code), then rewrites the report rows whose inputs changed. The
+report is bucketed by outlet code like the register, and an outlet's report rows depend only on
+that outlet's records, its placement and the static tables, so only the buckets the batch
+touched are rebuilt. One input can change every row of the year: the longest reporting period,
+which prorates every load. The job therefore keeps the year's longest period per version and
+rebuilds all buckets when it moves. The static model loads are computed once per state folder.
 """
 
 from __future__ import annotations
@@ -11,9 +14,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plume import config
+from plume.operators import discharges, upsert
+from plume.plans import model as model_plans
 from plume.plans.report import build_impact_report
 from plume.session import state_folder
 from plume.sources import tables as src
@@ -37,6 +43,31 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("wlake_wb", T.StringType()),
     ]
 )
+LONGEST_SCHEMA = T.StructType([T.StructField("register_year", T.IntegerType()), T.StructField("max_days", T.IntegerType())])
+MODEL_SCHEMA = T.StructType(
+    [
+        T.StructField("pollutant_name", T.StringType()),
+        T.StructField("subbasin", T.StringType()),
+        T.StructField("setup_name", T.StringType()),
+        T.StructField("gridcode", T.LongType()),
+        T.StructField("load_kg_y", T.DoubleType()),
+    ]
+)
+
+
+def year_longest(register: DataFrame, year: int) -> list[tuple[int, int]]:
+    """The year's longest kept period as (register_year, max_days); one row at most reaches the driver."""
+    kept = discharges.keep_studied(discharges.typed_register(register.filter(F.col("register_year") == F.lit(year))))
+    rows = discharges.longest_periods(kept).collect()
+    return sorted((row["register_year"], row["max_days"]) for row in rows)
+
+
+def static_model_loads(spark: SparkSession, tables: str, state: str, scenario: str, variant: str) -> DataFrame:
+    """Model loads of the static model tables, written once under the state folder and reused."""
+    root = f"{state}/model_loads"
+    if versions.committed_version(spark, root) is None:
+        versions.write_version(model_plans.model_loads(spark, tables, scenario, variant), root, 1)
+    return versions.read_version(spark, root, MODEL_SCHEMA)
 
 
 def impact_report_stream(
@@ -45,6 +76,9 @@ def impact_report_stream(
     source: str | None = None,
     year: int = config.DEFAULT_YEAR,
     max_files_per_trigger: int | None = None,
+    scenario: str = config.DEFAULT_SCENARIO,
+    variant: str = config.DEFAULT_VARIANT,
+    buckets: int = config.STREAM_BUCKETS,
 ) -> DataFrame:
     """Stream the register up to what has arrived and return the maintained impact report.
 
@@ -52,11 +86,25 @@ def impact_report_stream(
     """
     path = source or src.table_path(tables, src.REGISTER)
     state = state_folder(spark, "impact_report_stream", os.path.abspath(path) if "://" not in path else path, tables)
-    report_root = f"{state}/report"
+    report_root, longest_root = f"{state}/report", f"{state}/longest"
+    model = static_model_loads(spark, tables, state, scenario, variant)
 
-    def rebuild(register: DataFrame, version: int) -> None:
-        report = build_impact_report(spark, tables, year=year, register=register)
-        versions.write_version(report, report_root, version)
+    def rebuild(register_root: str, version: int, touched: list[int]) -> None:
+        if not touched:
+            return
+        current = versions.read_buckets(spark, register_root, upsert.REGISTER_SCHEMA, at_most=version)
+        longest = year_longest(current, year)
+        before = versions.read_version(spark, longest_root, LONGEST_SCHEMA, at_most=version - 1).collect()
+        moved = longest != sorted((row["register_year"], row["max_days"]) for row in before)
+        rebuilt = list(range(buckets)) if moved else touched
+        records = versions.read_buckets(spark, register_root, upsert.REGISTER_SCHEMA, at_most=version, buckets=rebuilt)
+        longest_df = spark.createDataFrame(longest, LONGEST_SCHEMA)
+        rows = build_impact_report(spark, tables, year=year, register=records, longest=longest_df, model=model)
+        keyed = rows.withColumn("bucket", versions.bucket_of(["code"], buckets))
+        versions.write_buckets(keyed, report_root, version, rebuilt, buckets)
+        versions.write_version(longest_df, longest_root, version)
 
-    start_register_stream(spark, path, state, on_register=rebuild, max_files_per_trigger=max_files_per_trigger).awaitTermination()
-    return versions.read_version(spark, report_root, REPORT_SCHEMA)
+    start_register_stream(
+        spark, path, state, on_register=rebuild, max_files_per_trigger=max_files_per_trigger, buckets=buckets
+    ).awaitTermination()
+    return versions.read_buckets(spark, report_root, REPORT_SCHEMA)

@@ -1,9 +1,12 @@
 """Incremental model-load build over model output files as they arrive.
 
 Arriving rows carry whole model files (a landed chunk holds every line of the files it names).
-Each micro-batch keeps only paths not processed before, averages their channels per file and
-adds the per-file means to the committed table; the model loads are then read from that table.
-A file that arrives again, or a batch replayed after a restart, is never counted twice.
+Each micro-batch keeps only the files of the wanted scenario and variant that the catchment
+setups name and that were not processed before, averages their channels per file, and appends
+the per-file means and the processed paths to two append-only logs. It then upserts the model
+loads of just the setups those files belong to into a table bucketed by setup. A file that
+arrives again, or a batch replayed after a restart, is never counted twice, and a batch costs
+what its own files and setups hold, not what the whole history holds.
 """
 
 from __future__ import annotations
@@ -16,9 +19,12 @@ from pyspark.sql import types as T
 
 from plume import config
 from plume.operators import channels, model_output
+from plume.operators.joins import bounded
 from plume.session import state_folder
 from plume.sources import tables as src
 from plume.streaming import versions
+from plume.streaming.impact_stream import MODEL_SCHEMA
+from plume.streaming.register_latest import touched_buckets
 from plume.streaming.sources import parquet_stream
 
 FILE_MEANS_SCHEMA = T.StructType(
@@ -34,6 +40,7 @@ FILE_MEANS_SCHEMA = T.StructType(
     ]
 )
 PROCESSED_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+SETUP_BUCKET_KEY = list(channels.SETUP_KEYS)
 
 
 def file_means(lines: DataFrame) -> DataFrame:
@@ -43,6 +50,13 @@ def file_means(lines: DataFrame) -> DataFrame:
     return means.select("path", *model_output.path_fields(F.col("path")), "unit", *config.CHANNEL_MEASURES, "years")
 
 
+def expected_paths(spark: SparkSession, tables: str, scenario: str, variant: str, root: str) -> DataFrame:
+    """The output file path of every setup the catchments name, for one scenario and variant."""
+    setups = src.catchments(spark, tables).select(*channels.SETUP_KEYS).distinct()
+    paths = setups.select(model_output.model_file_path(F.col("subbasin"), F.col("setup_name"), scenario, variant, root).alias("path"))
+    return paths.filter(F.col("path").isNotNull())
+
+
 def model_output_incremental(
     spark: SparkSession,
     tables: str,
@@ -51,20 +65,34 @@ def model_output_incremental(
     variant: str = config.DEFAULT_VARIANT,
     root: str = config.MODEL_ROOT,
     max_files_per_trigger: int | None = None,
+    buckets: int = config.STREAM_BUCKETS,
 ) -> DataFrame:
     """Process newly arrived model files and return the model loads of the catchment setups."""
     path = source or src.table_path(tables, src.CHANNEL_FILES)
-    state = state_folder(spark, "model_output_incremental", os.path.abspath(path) if "://" not in path else path)
-    means_root, processed_root = f"{state}/file_means", f"{state}/processed"
+    origin = os.path.abspath(path) if "://" not in path else path
+    state = state_folder(spark, "model_output_incremental", origin, tables, scenario, variant, root)
+    means_root, processed_root, loads_root = f"{state}/file_means", f"{state}/processed", f"{state}/model_loads"
+    wanted_paths = expected_paths(spark, tables, scenario, variant, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = versions.read_version(spark, processed_root, PROCESSED_SCHEMA, at_most=batch_id)
-        fresh = batch.select("path", "line").join(done, "path", "left_anti")
-        previous = versions.read_version(spark, means_root, FILE_MEANS_SCHEMA, at_most=batch_id)
-        merged = previous.unionByName(file_means(fresh))
-        seen = done.unionByName(batch.select("path").distinct()).distinct()
-        versions.write_version(merged, means_root, batch_id + 1)
-        versions.write_version(seen, processed_root, batch_id + 1)
+        version = batch_id + 1
+        done = versions.read_appended(spark, processed_root, PROCESSED_SCHEMA, at_most=batch_id)
+        wanted = bounded(wanted_paths, store=False)
+        fresh = batch.select("path", "line").join(wanted, "path", "left_semi").join(done, "path", "left_anti")
+        versions.write_version(file_means(fresh), means_root, version)
+        versions.write_version(fresh.select("path").distinct(), processed_root, version)
+        arrived = versions.read_appended(spark, processed_root, PROCESSED_SCHEMA, at_most=version, at_least=version)
+        setups = arrived.select(*model_output.path_fields(F.col("path"))[:2])
+        touched = touched_buckets(setups.withColumn("bucket", versions.bucket_of(SETUP_BUCKET_KEY, buckets)))
+        if not touched:
+            return
+        stored = versions.read_appended(spark, means_root, FILE_MEANS_SCHEMA, at_most=version)
+        keyed = stored.withColumn("bucket", versions.bucket_of(SETUP_BUCKET_KEY, buckets))
+        means = keyed.filter(F.col("bucket").isin(touched)).drop("path", "scenario", "variant", "years", "bucket")
+        loads = channels.pollutant_table(means, channels.SETUP_KEYS)
+        versions.write_buckets(
+            loads.withColumn("bucket", versions.bucket_of(SETUP_BUCKET_KEY, buckets)), loads_root, version, touched, buckets
+        )
 
     stream = parquet_stream(spark, path, max_files_per_trigger).select("path", "line")
     (
@@ -74,10 +102,4 @@ def model_output_incremental(
         .start()
         .awaitTermination()
     )
-    means = versions.read_version(spark, means_root, FILE_MEANS_SCHEMA)
-    setups = src.catchments(spark, tables).select(*channels.SETUP_KEYS).distinct()
-    expected = setups.withColumn(
-        "path", model_output.model_file_path(F.col("subbasin"), F.col("setup_name"), scenario, variant, root)
-    ).select("path")
-    wanted = means.join(expected, "path", "left_semi").drop("path", "scenario", "variant", "years")
-    return channels.pollutant_table(wanted, channels.SETUP_KEYS)
+    return versions.read_buckets(spark, loads_root, MODEL_SCHEMA)

@@ -1,9 +1,12 @@
 """Streaming register ingest that keeps the latest submission of every record.
 
-Each micro-batch is merged into the current register: the previous committed version and the
-batch's rows are reduced to the latest row per (outlet, period, pollutant). The reduction is a
-maximum, so batch order, batch sizes and replays after a restart do not change the result;
-late rows, however late, replace older submissions of their record.
+The current register is a bucketed table (see `versions`), bucketed by a hash of the outlet code.
+Each micro-batch reads the committed rows of only the buckets its rows fall in, reduces them
+together with the batch to the latest row per (outlet, period, pollutant) and writes those
+buckets as a new version. The reduction is a maximum, so batch order, batch sizes and replays
+after a restart do not change the result; late rows, however late, replace older submissions.
+Bucketing by outlet keeps all records of an outlet together, which lets the streaming report
+rebuild just the outlets a batch changed.
 """
 
 from __future__ import annotations
@@ -12,25 +15,45 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plume import config
 from plume.operators import upsert
 from plume.session import state_folder
 from plume.sources import tables as src
 from plume.streaming import versions
 from plume.streaming.sources import parquet_stream
 
+BUCKET_KEY = ["outlet_code"]
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_root: str, batch_id: int) -> DataFrame:
-    """The register after applying `batch` on top of the version written before `batch_id`."""
-    previous = versions.read_version(spark, table_root, batch.schema, at_most=batch_id)
-    return upsert.latest_rows(previous.unionByName(batch.select(*previous.columns)))
+
+def touched_buckets(keyed: DataFrame) -> list[int]:
+    """Buckets holding rows of `keyed`; at most the table's bucket count reaches the driver."""
+    return sorted(row["bucket"] for row in keyed.select("bucket").distinct().collect())
+
+
+def merge_batch(
+    spark: SparkSession, batch: DataFrame, table_root: str, version: int, buckets: int = config.STREAM_BUCKETS
+) -> list[int]:
+    """Write `version` of the register: `batch` merged into the buckets it touches. Returns those buckets."""
+    keyed = batch.select(*upsert.REGISTER_COLUMNS).withColumn("bucket", versions.bucket_of(BUCKET_KEY, buckets))
+    touched = touched_buckets(keyed)
+    if not touched:
+        return []
+    previous = versions.read_buckets(spark, table_root, upsert.REGISTER_SCHEMA, at_most=version - 1, buckets=touched)
+    merged = upsert.latest_rows(previous.unionByName(keyed.drop("bucket")))
+    versions.write_buckets(
+        merged.withColumn("bucket", versions.bucket_of(BUCKET_KEY, buckets)), table_root, version, touched, buckets
+    )
+    return touched
 
 
 def upsert_register(spark: SparkSession, batch: DataFrame, table_root: str) -> None:
-    """Merge a batch of register rows into the persistent current register (batch use)."""
-    found = versions.committed_version(spark, table_root)
-    version = 1 if found is None else found[0] + 1
-    merged = merge_batch(spark, batch.select(*upsert.REGISTER_COLUMNS), table_root, version - 1)
-    versions.write_version(merged, table_root, version)
+    """Merge a batch of register rows into the persistent current register (batch use).
+
+    Rerunning with the same rows leaves the table's content unchanged.
+    """
+    found = versions.bucket_versions(spark, table_root)
+    version = 1 + max((v for v, _ in found.values()), default=0)
+    merge_batch(spark, batch, table_root, version)
 
 
 def start_register_stream(
@@ -39,19 +62,19 @@ def start_register_stream(
     state: str,
     on_register=None,
     max_files_per_trigger: int | None = None,
+    buckets: int = config.STREAM_BUCKETS,
 ):
-    """Start the stream; each batch writes register version `batch_id + 1` and calls `on_register`.
+    """Start the stream; batch `batch_id` writes register version `batch_id + 1`.
 
-    `on_register(register_df, version)` lets a caller derive further tables from each new version.
+    `on_register(table_root, version, touched)` lets a caller derive further tables from each new
+    version; `touched` lists the buckets (outlets) the batch changed.
     """
     table_root = f"{state}/register"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_batch(spark, batch.select(*upsert.REGISTER_COLUMNS), table_root, batch_id)
-        versions.write_version(merged, table_root, batch_id + 1)
+        touched = merge_batch(spark, batch, table_root, batch_id + 1, buckets)
         if on_register is not None:
-            current = versions.read_version(spark, table_root, merged.schema, at_most=batch_id + 1)
-            on_register(current, batch_id + 1)
+            on_register(table_root, batch_id + 1, touched)
 
     stream = parquet_stream(spark, source, max_files_per_trigger).select(*upsert.REGISTER_COLUMNS)
     return (
@@ -62,9 +85,9 @@ def start_register_stream(
     )
 
 
-def current_register(spark: SparkSession, state: str) -> DataFrame:
-    """The latest committed register version of a stream's state folder."""
-    return versions.read_version(spark, f"{state}/register", upsert.REGISTER_SCHEMA)
+def current_register(spark: SparkSession, state: str, at_most: int | None = None) -> DataFrame:
+    """The current register of a stream's state folder, as of version `at_most` when given."""
+    return versions.read_buckets(spark, f"{state}/register", upsert.REGISTER_SCHEMA, at_most=at_most)
 
 
 def register_stream_latest(spark: SparkSession, tables: str, source: str | None = None) -> DataFrame:
@@ -77,3 +100,4 @@ def register_stream_latest(spark: SparkSession, tables: str, source: str | None
     state = state_folder(spark, "register_stream_latest", os.path.abspath(path) if "://" not in path else path)
     start_register_stream(spark, path, state).awaitTermination()
     return current_register(spark, state)
+

@@ -71,3 +71,47 @@ def test_impact_stream_equals_report_on_latest_register(spark, tmp_path):
     assert_same_rows(
         [tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()], streamed.columns, ("prc",)
     )
+
+
+def test_impact_stream_rewrites_only_changed_outlets(spark, tmp_path):
+    import pyarrow.compute as pc
+    from pyspark.sql import functions as F
+
+    from plume.plans import register as register_plans
+    from plume.session import state_folder
+    from plume.streaming import versions
+
+    folder = data_dir("sf0.01")
+    register = pq.read_table(f"{folder}/discharge_register.parquet")
+    per_code = (
+        register_plans.prorated_load(spark, folder)
+        .groupBy("outlet_code")
+        .agg(F.max("time_dif").alias("days"), F.count(F.lit(1)).alias("rows"))
+        .filter(F.col("days").isNotNull())
+        .orderBy(F.col("rows").desc(), "outlet_code")
+        .collect()
+    )
+    longest = max(r["days"] for r in per_code)
+    late = [r["outlet_code"] for r in per_code if r["days"] < longest][:2]
+    codes = register.column("outlet_code")
+    first = register.filter(pc.invert(pc.is_in(codes, value_set=__import__("pyarrow").array(late))))
+    source = tmp_path / "register"
+    source.mkdir()
+    _land(source, "a.parquet", first)
+    impact_stream.impact_report_stream(spark, folder, source=str(source)).count()
+    for i, code in enumerate(late):
+        _land(source, f"b{i}.parquet", register.filter(pc.equal(codes, code)))
+    _land(source, "a-again.parquet", first)
+    streamed = impact_stream.impact_report_stream(spark, folder, source=str(source), max_files_per_trigger=1)
+
+    batch = report.impact_report_current(spark, folder)
+    assert_same_rows(
+        [tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()], streamed.columns, ("prc",)
+    )
+    root = state_folder(spark, "impact_report_stream", str(source), folder) + "/report"
+    commits = versions.bucket_commits(spark, root)
+    written = {r["version"]: r["n"] for r in commits.groupBy("version").agg(F.count_distinct("bucket").alias("n")).collect()}
+    # The first batch writes every bucket it has outlets in; the two single-outlet batches that
+    # follow leave the longest period as it is, so each rewrites only its outlet's bucket.
+    assert written[1] > 2
+    assert written[2] == 1 and written[3] == 1
