@@ -28,17 +28,19 @@ _CELL_MARGIN = 1e-9
 
 
 def catchment_edges(catchments: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per ring edge of each catchment, hash-partitioned by `cach_id`.
+    """One row per ring edge of each catchment, hash-partitioned by `cach_id` (into `partitions`
+    partitions when given).
 
     Columns: the catchment fields, `part` and `ring` (0-based, ring 0 is the outer ring), `n` (the
     ring's vertex count), the ring origin `ox, oy`, the edge `x1, y1, x2, y2` and `ok`, false when
     the text, the ring (under four points or not closed) or a vertex is bad. A ring too short to
     have an edge still gives one row, with null coordinates and `ok` false.
     """
-    count = partitions or int(catchments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = G.normalized_wkt(F.col("wkt"))
     kind, body = G.wkt_kind(text), G.wkt_body(text)
-    parts = catchments.repartition(count, "cach_id").select(
+    # Without an explicit count, adaptive execution sizes the partitions from the data.
+    spread = catchments.repartition(partitions, "cach_id") if partitions else catchments.repartition("cach_id")
+    parts = spread.select(
         *CATCHMENT_FIELDS,
         G.wkt_well_formed(kind, body).alias("well_formed"),
         F.posexplode_outer(G.part_texts(kind, body)).alias("part", "part_text"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in `spark.checkpoint.dir`.
 
     Jobs keep their streaming checkpoints and materialized tables under it, so that they
-    survive the loss of any executor. It must be set by the cluster (or by the caller).
+    survive the loss of any executor. On a cluster it must be set by the cluster (or by the
+    caller). A session in local mode runs on one machine, whose disk is then the shared storage,
+    so when the setting is missing there a new folder is made for the session and recorded in it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="plume-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     if not spark.sparkContext.getCheckpointDir():
