@@ -72,6 +72,10 @@ def period_days(start: Column, end: Column) -> Column:
 
 
 def whitespace_tokens(line: Column) -> Column:
-    """Tokens of a text line split at runs of white space, ignoring leading and trailing space."""
-    trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s+"))
+    """Tokens of a text line split at runs of white space, ignoring leading and trailing space.
+
+    Splitting at runs of white space leaves an empty piece only at either end, where the line
+    starts or ends with white space; removing empty pieces drops exactly those. This avoids a
+    trimming regex, which costs more than the split itself on space-padded lines.
+    """
+    return F.array_remove(F.split(line, r"\s+"), "")
