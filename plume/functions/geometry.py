@@ -61,16 +61,13 @@ def vertex_texts(ring_text: Column) -> Column:
     return F.split(F.regexp_replace(ring_text, r"^[( ]+|[) ]+$", ""), r" ?, ?")
 
 
-def vertex_x(vertex_text: Column) -> Column:
+def vertex_point(vertex_text: Column) -> Column:
+    """The `x y` text of one vertex as struct(x, y); both null unless it is exactly two numbers."""
     tokens = F.split(F.trim(vertex_text), " ")
     ok = (F.size(tokens) == 2) & F.get(tokens, 0).rlike(NUMBER) & F.get(tokens, 1).rlike(NUMBER)
-    return F.when(ok, F.get(tokens, 0).cast("double"))
-
-
-def vertex_y(vertex_text: Column) -> Column:
-    tokens = F.split(F.trim(vertex_text), " ")
-    ok = (F.size(tokens) == 2) & F.get(tokens, 0).rlike(NUMBER) & F.get(tokens, 1).rlike(NUMBER)
-    return F.when(ok, F.get(tokens, 1).cast("double"))
+    return F.struct(
+        F.when(ok, F.get(tokens, 0).cast("double")).alias("x"), F.when(ok, F.get(tokens, 1).cast("double")).alias("y")
+    )
 
 
 def shoelace_term(x1: Column, y1: Column, x2: Column, y2: Column, ox: Column, oy: Column) -> Column:

@@ -28,8 +28,8 @@ _CELL_MARGIN = 1e-9
 
 
 def catchment_edges(catchments: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per ring edge of each catchment, hash-partitioned by `cach_id` (into `partitions`
-    partitions when given).
+    """One row per ring edge of each catchment, hash-partitioned by `cach_id` into `partitions`
+    partitions (by default the session's shuffle partition count).
 
     Columns: the catchment fields, `part` and `ring` (0-based, ring 0 is the outer ring), `n` (the
     ring's vertex count), the ring origin `ox, oy`, the edge `x1, y1, x2, y2` and `ok`, false when
@@ -38,39 +38,51 @@ def catchment_edges(catchments: DataFrame, partitions: int | None = None) -> Dat
     """
     text = G.normalized_wkt(F.col("wkt"))
     kind, body = G.wkt_kind(text), G.wkt_body(text)
-    # Without an explicit count, adaptive execution sizes the partitions from the data.
-    spread = catchments.repartition(partitions, "cach_id") if partitions else catchments.repartition("cach_id")
-    parts = spread.select(
+    # An explicit count: polygon text is small in bytes but costly to parse, so partitions sized
+    # by bytes (as adaptive execution would coalesce them) would leave the parsing to few tasks.
+    count = partitions or int(catchments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = catchments.repartition(count, "cach_id").select(
         *CATCHMENT_FIELDS,
         G.wkt_well_formed(kind, body).alias("well_formed"),
         F.posexplode_outer(G.part_texts(kind, body)).alias("part", "part_text"),
     )
+    # Each vertex is parsed once into a ring's point array; the ring's edges are then built as
+    # one array of structs and exploded, so no edge row carries the whole ring with it.
     rings = parts.select(
         *CATCHMENT_FIELDS,
         "well_formed",
         "part",
         F.posexplode_outer(G.ring_texts(F.col("part_text"))).alias("ring", "ring_text"),
-    ).withColumn("vertex_texts", G.vertex_texts(F.col("ring_text")))
-    n = F.size("vertex_texts")
-    first, last = F.get(F.col("vertex_texts"), 0), F.get(F.col("vertex_texts"), n - 1)
+    ).withColumn("points", F.transform(G.vertex_texts(F.col("ring_text")), G.vertex_point))
+    n = F.size("points")
+    first, last = F.get(F.col("points"), 0), F.get(F.col("points"), n - 1)
+    segments = F.zip_with(
+        F.slice("points", 1, n - 1),
+        F.slice("points", 2, n - 1),
+        lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
+    )
     rings = rings.select(
         *CATCHMENT_FIELDS,
         "well_formed",
         "part",
         "ring",
-        "vertex_texts",
         n.alias("n"),
-        G.vertex_x(first).alias("ox"),
-        G.vertex_y(first).alias("oy"),
-        F.coalesce(
-            (n >= 4) & (G.vertex_x(first) == G.vertex_x(last)) & (G.vertex_y(first) == G.vertex_y(last)), F.lit(False)
-        ).alias("ring_ok"),
+        first["x"].alias("ox"),
+        first["y"].alias("oy"),
+        F.coalesce((n >= 4) & (first["x"] == last["x"]) & (first["y"] == last["y"]), F.lit(False)).alias("ring_ok"),
+        F.when(n >= 2, segments).alias("segments"),
     )
     edges = rings.select(
-        "*", F.explode_outer(F.when(F.col("n") >= 2, F.sequence(F.lit(0), F.col("n") - 2))).alias("i")
-    )
-    start, end = F.get(F.col("vertex_texts"), F.col("i")), F.get(F.col("vertex_texts"), F.col("i") + 1)
-    edges = edges.select(
+        *CATCHMENT_FIELDS,
+        "part",
+        "ring",
+        "n",
+        "ox",
+        "oy",
+        "well_formed",
+        "ring_ok",
+        F.posexplode_outer("segments").alias("i", "edge"),
+    ).select(
         *CATCHMENT_FIELDS,
         "part",
         "ring",
@@ -78,10 +90,10 @@ def catchment_edges(catchments: DataFrame, partitions: int | None = None) -> Dat
         "ox",
         "oy",
         "i",
-        G.vertex_x(start).alias("x1"),
-        G.vertex_y(start).alias("y1"),
-        G.vertex_x(end).alias("x2"),
-        G.vertex_y(end).alias("y2"),
+        F.col("edge.x1").alias("x1"),
+        F.col("edge.y1").alias("y1"),
+        F.col("edge.x2").alias("x2"),
+        F.col("edge.y2").alias("y2"),
         "well_formed",
         "ring_ok",
     )
