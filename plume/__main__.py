@@ -11,6 +11,7 @@ import argparse
 import json
 import logging
 
+from plume import config
 from plume.plans import history, jobs, located, model, register, report
 from plume.session import build_session
 from plume.streaming import impact_stream, model_incremental, register_latest
@@ -36,6 +37,11 @@ def main() -> None:
     job.add_argument("--scenario", default="v_dec_tbl_PAIC9")
     job.add_argument("--variant", default="yr")
     job.add_argument("--on-invalid", choices=("quarantine", "fail"), default="quarantine")
+    job.add_argument("--proration", choices=config.PRORATION_MODES, default=config.STUDY_RULES.proration)
+    job.add_argument("--match", choices=config.MATCH_MODES, default=config.STUDY_RULES.match)
+    job.add_argument("--load-divisor", type=float, default=config.STUDY_RULES.load_divisor)
+    job.add_argument("--nh4-factor", type=float, default=config.STUDY_RULES.nh4_factor)
+    job.add_argument("--bod7-factor", type=float, default=config.STUDY_RULES.bod7_factor)
     ingest = sub.add_parser("ingest", help="write the typed register and its quarantine, all years")
     ingest.add_argument("--tables", required=True)
     ingest.add_argument("--out", required=True)
@@ -49,8 +55,15 @@ def main() -> None:
     logging.basicConfig(level=logging.INFO)
     spark = build_session(args.master)
     if args.command == "job":
+        rules = config.StudyRules(
+            load_divisor=args.load_divisor,
+            proration=args.proration,
+            match=args.match,
+            nh4_factor=args.nh4_factor,
+            bod7_factor=args.bod7_factor,
+        )
         counts = jobs.run_impact_job(
-            spark, args.tables, args.out, args.year, args.scenario, args.variant, args.on_invalid
+            spark, args.tables, args.out, args.year, args.scenario, args.variant, args.on_invalid, rules
         )
         print(json.dumps(counts))
     elif args.command == "ingest":

@@ -5,6 +5,8 @@ All rule values live here so that jobs take them as parameters instead of hard-c
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 # The seven pollutants the study reports on, as named in the discharge register.
 STUDIED_POLLUTANTS = (
     "BDS7",
@@ -145,3 +147,35 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Buckets of the tables streaming jobs maintain; a micro-batch rewrites only the buckets it
 # touches. Fixed for the life of a table.
 STREAM_BUCKETS = 64
+
+
+@dataclass(frozen=True)
+class StudyRules:
+    """Rules that decide the study's numbers; the defaults reproduce the study as published.
+
+    - `load_divisor`: register volume (thousand m3) times concentration is divided by this.
+    - `proration`: `longest_period` scales a record by its period over the longest kept period
+      of its register year; `calendar_year` by its period over the days of that year; `none`
+      keeps the unscaled load.
+    - `match`: `code` joins records to every placement of their outlet code, so an outlet at two
+      locations or on a shared border multiplies its records; `code_and_location` joins on the
+      code and the record's own location and keeps the placement with the lowest catchment id.
+    - `nh4_factor`, `bod7_factor`: model-side factors for ammonium and BOD7.
+    """
+
+    load_divisor: float = LOAD_DIVISOR
+    proration: str = "longest_period"
+    match: str = "code"
+    nh4_factor: float = NH4_FACTOR
+    bod7_factor: float = BOD7_FACTOR
+
+    def __post_init__(self) -> None:
+        if self.proration not in PRORATION_MODES:
+            raise ValueError(f"proration must be one of {PRORATION_MODES}, not {self.proration!r}")
+        if self.match not in MATCH_MODES:
+            raise ValueError(f"match must be one of {MATCH_MODES}, not {self.match!r}")
+
+
+PRORATION_MODES = ("longest_period", "calendar_year", "none")
+MATCH_MODES = ("code", "code_and_location")
+STUDY_RULES = StudyRules()

@@ -25,14 +25,14 @@ def channel_means(rows: DataFrame, keys: Sequence[str], measures=config.CHANNEL_
     )
 
 
-def with_nutrient_totals(means: DataFrame) -> DataFrame:
+def with_nutrient_totals(means: DataFrame, rules: config.StudyRules = config.STUDY_RULES) -> DataFrame:
     """Add total N and P (sums of means), BOD7 and ammonium."""
     return means.withColumns(
         {
             "ntot_out": loads.total_nitrogen(F.col("orgn_out"), F.col("nh3_out"), F.col("no3_out"), F.col("no2_out")),
             "ptot_out": loads.total_phosphorus(F.col("sedp_out"), F.col("solp_out")),
-            "bod7_out": loads.bod7(F.col("cbod_out")),
-            "nh4_out": loads.ammonium(F.col("nh3_out")),
+            "bod7_out": loads.bod7(F.col("cbod_out"), rules.bod7_factor),
+            "nh4_out": loads.ammonium(F.col("nh3_out"), rules.nh4_factor),
         }
     )
 
@@ -49,9 +49,11 @@ def pollutant_loads(long: DataFrame) -> DataFrame:
     )
 
 
-def pollutant_table(means: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pollutant_table(
+    means: DataFrame, keys: Sequence[str], rules: config.StudyRules = config.STUDY_RULES
+) -> DataFrame:
     """From channel means to one row per key, unit and studied pollutant, with `gridcode` for the unit."""
-    long = unpivot_loads(with_nutrient_totals(means), [*keys, "unit", "flo_out"])
+    long = unpivot_loads(with_nutrient_totals(means, rules), [*keys, "unit", "flo_out"])
     mapped = pollutant_loads(long)
     return mapped.select(
         "pollutant_name", *keys, F.col("unit").alias("gridcode"), "load_kg_y"

@@ -69,10 +69,32 @@ def with_longest_period(kept: DataFrame, longest: DataFrame | None = None) -> Da
     return kept.join(F.broadcast(maxima.select("register_year", "max_days")), "register_year", "left")
 
 
+def year_days(year: Column) -> Column:
+    """Number of days in a calendar year (365 or 366)."""
+    return F.datediff(F.make_date(year + F.lit(1), F.lit(1), F.lit(1)), F.make_date(year, F.lit(1), F.lit(1)))
+
+
 def with_prorated_load(
-    kept: DataFrame, divisor: float = config.LOAD_DIVISOR, longest: DataFrame | None = None
+    kept: DataFrame,
+    divisor: float = config.LOAD_DIVISOR,
+    longest: DataFrame | None = None,
+    proration: str = "longest_period",
 ) -> DataFrame:
-    """Add `load`, the record's load prorated by its period length relative to the longest period."""
+    """Add `max_days` and `load`, the record's load prorated by its period length.
+
+    `proration` picks the reference length (see `config.StudyRules`): the longest kept period of
+    the register year (the study's rule), the days of that calendar year, or none at all.
+    """
+    volume, concentration = F.col("wastewater_volume"), F.col("avg_concentration")
+    if proration == "none":
+        return kept.withColumn("max_days", F.lit(None).cast("int")).withColumn(
+            "load", loads.discharge_load(volume, concentration, divisor)
+        )
+    if proration == "calendar_year":
+        measured = kept.withColumn("max_days", year_days(F.col("register_year")))
+        return measured.withColumn(
+            "load", loads.prorated_load(volume, concentration, F.col("time_dif"), F.col("max_days"), divisor)
+        )
     return with_longest_period(kept, longest).withColumn(
         "load",
         loads.prorated_load(
@@ -137,7 +159,9 @@ DISCHARGE_COLUMNS = (
 )
 
 
-def discharge_records(raw: DataFrame, year: int | None, longest: DataFrame | None = None) -> DataFrame:
+def discharge_records(
+    raw: DataFrame, year: int | None, longest: DataFrame | None = None, rules: config.StudyRules = config.STUDY_RULES
+) -> DataFrame:
     """Kept, typed register rows of one year (or all years when `year` is None) with their loads.
 
     Rows without a usable location are still present here; `located` and `unlocated` split them.
@@ -145,4 +169,4 @@ def discharge_records(raw: DataFrame, year: int | None, longest: DataFrame | Non
     """
     if year is not None:
         raw = raw.filter(F.col("register_year") == F.lit(year))
-    return with_prorated_load(keep_studied(typed_register(raw)), longest=longest)
+    return with_prorated_load(keep_studied(typed_register(raw)), rules.load_divisor, longest, rules.proration)

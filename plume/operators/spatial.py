@@ -224,10 +224,15 @@ def locate_points(points: DataFrame, catchments: DataFrame, cell_size: float | N
 
 
 def override_rows(overrides: DataFrame) -> DataFrame:
-    """Usable overrides: codes with exactly one distinct override row."""
-    distinct = overrides.select(F.col("outlet_code").alias("code"), *CATCHMENT_FIELDS).distinct()
-    single = distinct.groupBy("code").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") == 1).select("code")
-    return distinct.join(single, "code", "left_semi")
+    """Usable overrides: codes with exactly one distinct override row.
+
+    A code's rows are all alike exactly when the least and the greatest of them are the same
+    row (nulls compared as equal), so one aggregation finds them.
+    """
+    row = F.struct(*CATCHMENT_FIELDS)
+    spans = overrides.groupBy(F.col("outlet_code").alias("code")).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    single = spans.filter(F.col("low").eqNullSafe(F.col("high")))
+    return single.select("code", *[F.col(f"low.{c}").alias(c) for c in CATCHMENT_FIELDS])
 
 
 def conflicting_overrides(overrides: DataFrame) -> DataFrame:

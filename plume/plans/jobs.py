@@ -24,6 +24,7 @@ def run_impact_job(
     scenario: str = config.DEFAULT_SCENARIO,
     variant: str = config.DEFAULT_VARIANT,
     on_invalid: str = "quarantine",
+    rules: config.StudyRules = config.STUDY_RULES,
 ) -> dict[str, int]:
     """Write the labelled report CSV and its review tables under `out`; return row counts.
 
@@ -41,7 +42,7 @@ def run_impact_job(
     """
     counts: dict[str, int] = {}
     impact = report.build_impact_report(
-        spark, tables, year=year, scenario=scenario, variant=variant, on_invalid=on_invalid
+        spark, tables, year=year, scenario=scenario, variant=variant, on_invalid=on_invalid, rules=rules
     )
     report_csv.write_report_csv(impact, f"{out}/point_source_loads")
 

@@ -20,6 +20,7 @@ def year_discharges(
     register: DataFrame | None = None,
     on_invalid: str = "quarantine",
     longest: DataFrame | None = None,
+    rules: config.StudyRules = config.STUDY_RULES,
 ) -> DataFrame:
     """Discharge records of one year that have a usable location (the rows of `discharge_loads`).
 
@@ -27,7 +28,7 @@ def year_discharges(
     `register` holds only some of the year's rows.
     """
     raw = register if register is not None else src.register(spark, tables)
-    return discharges.located(discharges.discharge_records(raw, year, longest), on_invalid)
+    return discharges.located(discharges.discharge_records(raw, year, longest, rules), on_invalid)
 
 
 def outlet_matches(spark: SparkSession, tables: str, records: DataFrame) -> DataFrame:
@@ -42,13 +43,19 @@ def placed_matches(spark: SparkSession, tables: str, records: DataFrame) -> Data
     return matched.filter(F.col("subbasin").isNotNull())
 
 
-def attach_matches(records: DataFrame, placed: DataFrame) -> DataFrame:
-    """Every record joined by code alone with every placed match of its code.
+def attach_matches(records: DataFrame, placed: DataFrame, match: str = "code") -> DataFrame:
+    """Every record joined with the placed matches of its outlet.
 
-    The placed matches are one row per outlet location and catchment, a table far smaller than
-    the records; it is broadcast under a checked bound, so a code holding a large share of the
-    records does not load one shuffle partition.
+    With `match` = `code` (the study's rule) a record takes every placed match of its code; with
+    `code_and_location` only the matches of its own location, of which the one with the lowest
+    catchment id. The placed matches are one row per outlet location and catchment, a table far
+    smaller than the records; it is broadcast under a checked bound, so a code holding a large
+    share of the records does not load one shuffle partition.
     """
+    if match == "code_and_location":
+        lowest = placed.groupBy("code", "x", "y").agg(F.min(F.struct(*spatial.CATCHMENT_FIELDS)).alias("m"))
+        sides = bounded(lowest.select("code", "x", "y", *[F.col(f"m.{c}").alias(c) for c in spatial.CATCHMENT_FIELDS]))
+        return records.join(sides, ["code", "x", "y"]).select(*LOCATED_COLUMNS)
     sides = bounded(placed.select("code", *spatial.CATCHMENT_FIELDS))
     return records.join(sides, "code").select(*LOCATED_COLUMNS)
 
@@ -60,10 +67,11 @@ def located_records(
     register: DataFrame | None = None,
     on_invalid: str = "quarantine",
     longest: DataFrame | None = None,
+    rules: config.StudyRules = config.STUDY_RULES,
 ) -> DataFrame:
-    """Records of the year joined by outlet code to every placed catchment match of that code."""
-    records = year_discharges(spark, tables, year, register, on_invalid, longest)
-    return attach_matches(records, placed_matches(spark, tables, records))
+    """Records of the year joined to the placed catchment matches of their outlet (see `attach_matches`)."""
+    records = year_discharges(spark, tables, year, register, on_invalid, longest, rules)
+    return attach_matches(records, placed_matches(spark, tables, records), rules.match)
 
 
 def outlet_catchments(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:

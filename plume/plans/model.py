@@ -146,10 +146,11 @@ def model_loads(
     scenario: str = config.DEFAULT_SCENARIO,
     variant: str = config.DEFAULT_VARIANT,
     root: str = config.MODEL_ROOT,
+    rules: config.StudyRules = config.STUDY_RULES,
 ) -> DataFrame:
     """Mean modelled load per setup, channel and studied pollutant for one scenario and variant."""
     means = _setup_means(spark, tables, scenario, variant, root)
-    return channels.pollutant_table(means, channels.SETUP_KEYS)
+    return channels.pollutant_table(means, channels.SETUP_KEYS, rules)
 
 
 def model_loads_long(

@@ -17,10 +17,19 @@ from plume.sources import tables as src
 
 
 def _matched(
-    spark, tables, year, scenario, variant, register=None, on_invalid="quarantine", longest=None, model=None
+    spark,
+    tables,
+    year,
+    scenario,
+    variant,
+    register=None,
+    on_invalid="quarantine",
+    longest=None,
+    model=None,
+    rules=config.STUDY_RULES,
 ) -> DataFrame:
-    located = located_plans.located_records(spark, tables, year, register, on_invalid, longest)
-    loads = model if model is not None else model_plans.model_loads(spark, tables, scenario, variant)
+    located = located_plans.located_records(spark, tables, year, register, on_invalid, longest, rules)
+    loads = model if model is not None else model_plans.model_loads(spark, tables, scenario, variant, rules=rules)
     return report.attach_model_loads(located, loads)
 
 
@@ -34,15 +43,17 @@ def build_impact_report(
     on_invalid: str = "quarantine",
     longest: DataFrame | None = None,
     model: DataFrame | None = None,
+    rules: config.StudyRules = config.STUDY_RULES,
 ) -> DataFrame:
     """Located records with their channel's modelled load, percentage share and segment codes.
 
     `register` replaces the raw register table, for example with its latest submissions;
     `longest` gives the year's longest period when `register` holds only part of the year;
-    `model` supplies already computed model loads (the rows of `model_loads`).
+    `model` supplies already computed model loads (the rows of `model_loads`); `rules` holds the
+    study's rules (see `config.StudyRules`).
     """
     shared = report.with_share(
-        _matched(spark, tables, year, scenario, variant, register, on_invalid, longest, model)
+        _matched(spark, tables, year, scenario, variant, register, on_invalid, longest, model, rules)
     )
     with_codes = report.attach_segments(shared, src.segments(spark, tables))
     return with_codes.select(*config.REPORT_COLUMNS)

@@ -54,3 +54,79 @@ def test_register_ingest_job_splits_valid_and_rejected_rows(spark, tmp_path):
     assert quarantined and all(r is not None for r in quarantined)
     typed = spark.read.parquet(str(tmp_path / "register_typed"))
     assert "reason" not in typed.columns and typed.count() == valid
+
+
+def _records(spark, folder, rules):
+    from plume.operators import discharges
+    from plume.sources import tables as src
+
+    return discharges.discharge_records(src.register(spark, folder), 2023, rules=rules)
+
+
+def test_default_rules_reproduce_the_study():
+    from plume import config
+
+    rules = config.STUDY_RULES
+    assert (rules.load_divisor, rules.proration, rules.match) == (1000.0, "longest_period", "code")
+    assert (rules.nh4_factor, rules.bod7_factor) == (1.287, 1.2)
+    with pytest.raises(ValueError):
+        config.StudyRules(proration="monthly")
+    with pytest.raises(ValueError):
+        config.StudyRules(match="nearest")
+
+
+@pytest.mark.parametrize("proration,divisor", [("none", 1.0), ("calendar_year", 1000.0)])
+def test_proration_rules(spark, proration, divisor):
+    import math
+
+    from plume import config
+
+    rows = _records(spark, data_dir("sf0.01"), config.StudyRules(proration=proration, load_divisor=divisor)).collect()
+    assert rows
+    for r in rows:
+        # Without proration the period does not enter the load; with it a missing period gives no load.
+        if r["wastewater_volume"] is None or (proration != "none" and r["time_dif"] is None):
+            assert r["load"] is None
+            continue
+        full = r["wastewater_volume"] * r["avg_concentration"] / divisor
+        # 2023 has 365 days; a record as long as the reference period keeps its full load.
+        share = 1.0 if proration == "none" or r["time_dif"] == 365 else r["time_dif"] / 365.0
+        assert math.isclose(r["load"], share * full, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_match_by_code_and_location_keeps_one_lowest_placement(spark):
+    from pyspark.sql import functions as F
+
+    from plume import config
+    from plume.plans import located
+
+    folder = data_dir("sf0.01")
+    by_code = located.located_records(spark, folder, 2023)
+    by_place = located.located_records(spark, folder, 2023, rules=config.StudyRules(match="code_and_location"))
+    records = located.year_discharges(spark, folder, 2023)
+    placed = located.placed_matches(spark, folder, records)
+    # Brute force: each record's own location, its placements, the lowest catchment id.
+    lowest = placed.groupBy("code", "x", "y").agg(F.min("cach_id").alias("cach_id"))
+    expected = records.join(lowest, ["code", "x", "y"]).select("code", "pollutant_name", "load", "cach_id")
+    got = by_place.select("code", "pollutant_name", "load", "cach_id")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert by_place.count() <= by_code.count()
+
+
+def test_model_factors(spark):
+    from pyspark.sql import functions as F
+
+    from plume import config
+    from plume.plans import model
+
+    folder = data_dir("sf0.01")
+    plain = model.model_loads(spark, folder, rules=config.StudyRules(nh4_factor=1.0, bod7_factor=1.0))
+    long = model.model_loads_long(spark, folder).filter(F.col("var_name").isin("nh3_out", "cbod_out"))
+    names = {"nh3_out": "Amonio azotas (NH4-N)", "cbod_out": "BDS7"}
+    want = {
+        (r["subbasin"], r["setup_name"], r["unit"], names[r["var_name"]]): r["load_kg_y"] for r in long.collect()
+    }
+    got = plain.filter(F.col("pollutant_name").isin(*names.values())).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert r["load_kg_y"] == want[(r["subbasin"], r["setup_name"], r["gridcode"], r["pollutant_name"])]
