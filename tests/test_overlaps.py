@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 import pytest
 
 from plume.operators import overlaps
@@ -37,3 +40,62 @@ def test_neighbours_sharing_borders_do_not_overlap(spark):
     result = located.catchment_overlaps(spark, data_dir("sf0.01"))
     assert result.columns == ["cach_a", "cach_b", "overlap_area"]
     assert all(r["cach_a"] < r["cach_b"] and r["overlap_area"] > 1 for r in result.collect())
+
+
+# Made-up polygons in metres. 20 is a ring crossing itself at (5 5): by the even-odd rule it is
+# two triangles of 25 each, the right one inside 21. 22 pokes a tongue of 5/3 into 23.
+CROSSING = [
+    (20, "A", "S", 1, "POLYGON((0 0,10 10,10 0,0 10,0 0))"),
+    (21, "A", "S", 2, "POLYGON((5 0,15 0,15 10,5 10,5 0))"),
+    (22, "A", "S", 3, "POLYGON((30 0,40 0,40 5,42 6,39 7,40 10,30 10,30 0))"),
+    (23, "A", "S", 4, "POLYGON((40 0,50 0,50 10,40 10,40 0))"),
+]
+
+
+def test_overlap_of_self_crossing_ring_and_tongue(spark):
+    df = spark.createDataFrame(CROSSING, "cach_id bigint, subbasin string, setup_name string, gridcode bigint, wkt string")
+    got = sorted(tuple(r) for r in overlaps.overlap_areas(df).collect())
+    assert [(a, b) for a, b, _ in got] == [(20, 21), (22, 23)]
+    assert abs(got[0][2] - 25.0) < 1e-6
+    assert abs(got[1][2] - 5.0 / 3.0) < 1e-6
+
+
+def _rings(wkt):
+    body = wkt[wkt.index("(") :]
+    parts = []
+    for part in re.split(r"\)\s*\)\s*,\s*\(\s*\(", body):
+        parts.append([np.array([[float(v) for v in p.split()] for p in r.strip("() ").split(",")]) for r in re.split(r"\)\s*,\s*\(", part)])
+    return parts
+
+
+def _inside(parts, x, y):
+    """Even-odd membership per part, any part counts: the rule the library uses."""
+    result = np.zeros(x.shape, bool)
+    for rings in parts:
+        parity = np.zeros(x.shape, bool)
+        for ring in rings:
+            for (a, b), (c, d) in zip(ring[:-1], ring[1:]):
+                straddles = (b > y) != (d > y)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    parity ^= straddles & (x < a + (y - b) * (c - a) / (d - b))
+        result |= parity
+    return result
+
+
+def test_overlaps_match_a_raster_count_on_the_tables(spark):
+    folder = data_dir("sf0.01")
+    found = located.catchment_overlaps(spark, folder).collect()
+    wkt = {r["cach_id"]: r["wkt"] for r in spark.read.parquet(f"{folder}/catchments.parquet").collect()}
+    for row in found:
+        a, b = _rings(wkt[row["cach_a"]]), _rings(wkt[row["cach_b"]])
+        pa, pb = np.vstack([r for p in a for r in p]), np.vstack([r for p in b for r in p])
+        low, high = np.maximum(pa.min(0), pb.min(0)), np.minimum(pa.max(0), pb.max(0))
+        # A coarse raster finds where the overlap lies, a fine one over that window measures it.
+        for _ in range(2):
+            step = max((high - low).max() / 1000, 0.01)
+            x, y = np.meshgrid(np.arange(low[0] + step / 2, high[0], step), np.arange(low[1] + step / 2, high[1], step))
+            both = _inside(a, x, y) & _inside(b, x, y)
+            estimate = both.sum() * step * step
+            low = np.array([x[both].min(), y[both].min()]) - 2 * step
+            high = np.array([x[both].max(), y[both].max()]) + 2 * step
+        assert abs(row["overlap_area"] - estimate) <= 0.02 * estimate + 1.0, (row, estimate)
