@@ -2,6 +2,7 @@
 
     python -m plume job --tables /data/study --out /data/out
     python -m plume ingest --tables /data/study --out /data/register
+    python -m plume upsert --batch /data/arrivals/2024-05.parquet --table /data/current_register
     python -m plume query impact_report --tables /data/study --out /data/out/impact_report
 """
 
@@ -45,6 +46,9 @@ def main() -> None:
     ingest = sub.add_parser("ingest", help="write the typed register and its quarantine, all years")
     ingest.add_argument("--tables", required=True)
     ingest.add_argument("--out", required=True)
+    upsert = sub.add_parser("upsert", help="merge register rows into a persistent current register")
+    upsert.add_argument("--batch", required=True, help="Parquet file or folder of register rows")
+    upsert.add_argument("--table", required=True, help="folder of the current register table")
     query = sub.add_parser("query", help="run one query and write it as Parquet")
     query.add_argument("name")
     query.add_argument("--tables", required=True)
@@ -66,6 +70,9 @@ def main() -> None:
             spark, args.tables, args.out, args.year, args.scenario, args.variant, args.on_invalid, rules
         )
         print(json.dumps(counts))
+    elif args.command == "upsert":
+        register_latest.upsert_register(spark, spark.read.parquet(args.batch), args.table)
+        print(json.dumps({"rows": register_latest.read_register_table(spark, args.table).count()}))
     elif args.command == "ingest":
         print(json.dumps(jobs.run_register_ingest(spark, args.tables, args.out)))
     else:

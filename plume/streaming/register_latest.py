@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plume import config
 from plume.operators import upsert
@@ -34,7 +35,8 @@ def merge_batch(
     spark: SparkSession, batch: DataFrame, table_root: str, version: int, buckets: int = config.STREAM_BUCKETS
 ) -> list[int]:
     """Write `version` of the register: `batch` merged into the buckets it touches. Returns those buckets."""
-    keyed = batch.select(*upsert.REGISTER_COLUMNS).withColumn("bucket", versions.bucket_of(BUCKET_KEY, buckets))
+    typed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in upsert.REGISTER_SCHEMA.fields])
+    keyed = typed.withColumn("bucket", versions.bucket_of(BUCKET_KEY, buckets))
     touched = touched_buckets(keyed)
     if not touched:
         return []
@@ -46,10 +48,16 @@ def merge_batch(
     return touched
 
 
+def read_register_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The rows of a persistent current register table."""
+    return versions.read_buckets(spark, table_root, upsert.REGISTER_SCHEMA)
+
+
 def upsert_register(spark: SparkSession, batch: DataFrame, table_root: str) -> None:
     """Merge a batch of register rows into the persistent current register (batch use).
 
-    Rerunning with the same rows leaves the table's content unchanged.
+    Only the buckets the batch touches are rewritten. Rerunning with the same rows, or merging
+    batches in another order, leaves the table's content the same.
     """
     found = versions.bucket_versions(spark, table_root)
     version = 1 + max((v for v, _ in found.values()), default=0)

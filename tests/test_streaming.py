@@ -115,3 +115,17 @@ def test_impact_stream_rewrites_only_changed_outlets(spark, tmp_path):
     # follow leave the longest period as it is, so each rewrites only its outlet's bucket.
     assert written[1] > 2
     assert written[2] == 1 and written[3] == 1
+
+
+def test_register_upsert_table_is_order_free_and_rerun_safe(spark, tmp_path):
+    folder = data_dir("odd")
+    register = pq.read_table(f"{folder}/discharge_register.parquet")
+    chunks = _chunks(register, 3, seed=5)
+    table = str(tmp_path / "current_register")
+    for i in (2, 0, 1):
+        register_latest.upsert_register(spark, spark.createDataFrame(chunks[i].to_pandas()), table)
+    first = sorted(map(tuple, register_latest.read_register_table(spark, table).collect()), key=repr)
+    register_latest.upsert_register(spark, spark.createDataFrame(chunks[0].to_pandas()), table)
+    again = register_latest.read_register_table(spark, table)
+    assert sorted(map(tuple, again.collect()), key=repr) == first
+    compare_query(again, duck(folder), register_sql.REGISTER_UPSERT)
