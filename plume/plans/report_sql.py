@@ -2,13 +2,16 @@
 
 from plume.plans import model_sql
 from plume.plans.located_sql import OUTLET_MATCHES_CTE
+from plume.plans.register_sql import LATEST_REGISTER_CTE
 
 
-def _impact_cte(variant: str) -> str:
+def _impact_cte(variant: str, register: str = "discharge_register") -> str:
+    """The report's CTEs; `register` names the relation the register rows are typed from."""
     model = model_sql.CLASSIFIED_LINES_CTE.strip().rstrip(",") + "," + model_sql._named_manifest(
         "v_dec_tbl_PAIC9", variant, "model_loads"
     ) + "," + model_sql.model_loads_cte("v_dec_tbl_PAIC9", variant)
-    return OUTLET_MATCHES_CTE + "," + model + """,
+    located = OUTLET_MATCHES_CTE.replace("FROM discharge_register r", f"FROM {register} r")
+    return located + "," + model + """,
 matched AS (
     SELECT l.*, m.load_kg_y
     FROM located l LEFT JOIN model_loads m
@@ -33,6 +36,11 @@ IMPACT_REPORT = "WITH " + IMPACT_CTE + "SELECT * FROM impact"
 
 IMPACT_REPORT_ANNUAL_AVERAGE = "WITH " + _impact_cte("aa") + "SELECT * FROM impact"
 
+# The report on the latest submission of every register record, all years, then the year's rows.
+IMPACT_REPORT_CURRENT = (
+    "WITH " + LATEST_REGISTER_CTE + "," + _impact_cte("yr", register="latest_register") + "SELECT * FROM impact"
+)
+
 REPORT_EXPORT = IMPACT_REPORT
 
 ATTACH_MODEL_LOADS = "WITH " + IMPACT_CTE + """

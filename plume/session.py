@@ -46,10 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the layout jobs keep in their state folders; state of another layout is not reused.
+STATE_LAYOUT = "2"
+
+
 def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder under the checkpoint root for one job over given inputs.
 
     The same job over the same inputs gets the same folder, so a restarted job resumes there.
     """
-    digest = hashlib.sha1("\x1f".join(inputs).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1("\x1f".join((STATE_LAYOUT, *inputs)).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/plume/{job}/{digest}"

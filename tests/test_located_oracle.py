@@ -24,6 +24,7 @@ CASES = [
     ("segment_lookup", located.segment_lookup, located_sql.SEGMENT_LOOKUP, ()),
     ("impact_report", report.impact_report, report_sql.IMPACT_REPORT, ("prc",)),
     ("impact_report_annual_average", report.impact_report_annual_average, report_sql.IMPACT_REPORT_ANNUAL_AVERAGE, ("prc",)),
+    ("impact_report_current", report.impact_report_current, report_sql.IMPACT_REPORT_CURRENT, ("prc",)),
     ("attach_model_loads", report.attach_model_loads, report_sql.ATTACH_MODEL_LOADS, ()),
     ("impact_share", report.impact_share, report_sql.IMPACT_SHARE, ("prc",)),
     ("attach_segments", report.attach_segments, report_sql.ATTACH_SEGMENTS, ("prc",)),
