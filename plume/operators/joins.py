@@ -1,9 +1,7 @@
-"""Join helpers: null-safe keys and size-checked broadcasting."""
+"""Join helpers: size-checked broadcasting."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,15 +28,6 @@ _FIXED_WIDTH = {
 }
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition where null keys match null keys, as in the study's table joins."""
-    condition = None
-    for key in keys:
-        term = left[key].eqNullSafe(right[key])
-        condition = term if condition is None else condition & term
-    return condition
-
-
 def _field_bytes(field: T.StructField) -> Column:
     """Bytes one value of a field takes: its length for text, the type's width for fixed types,
     and the length of its JSON text for nested values."""
