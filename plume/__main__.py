@@ -76,7 +76,7 @@ def main() -> None:
     elif args.command == "ingest":
         print(json.dumps(jobs.run_register_ingest(spark, args.tables, args.out)))
     else:
-        _find(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        _find(args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

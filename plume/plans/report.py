@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,9 +98,10 @@ def attach_segments(spark: SparkSession, tables: str, year: int = config.DEFAULT
 def report_export(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Write the impact report as a labelled CSV and return the rows read back from it.
 
-    The CSV goes to `out`, or to a folder for these inputs under the shared checkpoint folder.
+    The CSV goes to `out`, which must not exist yet, or to a new folder for this export under
+    the shared checkpoint folder.
     """
-    target = out or f"{state_folder(spark, 'report_export', os.path.abspath(tables))}/point_source_loads"
+    target = out or f"{state_folder(spark, 'report_export', os.path.abspath(tables))}/{uuid.uuid4().hex}/point_source_loads"
     report_csv.write_report_csv(impact_report(spark, tables), target)
     return report_csv.read_report_csv(spark, target)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume import config
+from plume.session import checkpoint_root
 
 
 def label_report(report: DataFrame, labels=config.REPORT_LABELS, columns=config.REPORT_COLUMNS) -> DataFrame:
@@ -13,16 +14,24 @@ def label_report(report: DataFrame, labels=config.REPORT_LABELS, columns=config.
     return report.select(*[F.col(c).alias(label) for c, label in zip(columns, labels)])
 
 
-def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write the labelled report as one CSV part file under `path`.
+# Rows per CSV part file: a report of up to this many rows is written as one file.
+ROWS_PER_FILE = 5_000_000
 
-    Fields with a comma or quote are quoted, nulls are written as NA and spaces are kept.
-    The report is small (one row per located discharge record), so one writer task is enough.
+
+def write_report_csv(report: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the labelled report as CSV part files under `path`, which must not exist yet.
+
+    Fields with a comma or quote are quoted, nulls are written as NA and spaces are kept; every
+    part file starts with the header. The report is checkpointed to shared storage and counted
+    first, so it is computed once and written as one file per `rows_per_file` rows: a single
+    file at the study's size, and parallel writers for a larger one.
     """
+    checkpoint_root(report.sparkSession)
+    labelled = label_report(report).checkpoint(eager=True)
+    files = max(1, -(-labelled.count() // rows_per_file))
     (
-        label_report(report)
-        .coalesce(1)
-        .write.mode("overwrite")
+        labelled.coalesce(files)
+        .write.mode("errorifexists")
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from plume.operators import joins
 from plume.plans import jobs, register
+from plume.plans import located as located_plans
 
 from .conftest import data_dir, duck
 
@@ -130,3 +131,50 @@ def test_model_factors(spark):
     assert len(got) == len(want)
     for r in got:
         assert r["load_kg_y"] == want[(r["subbasin"], r["setup_name"], r["gridcode"], r["pollutant_name"])]
+
+
+def test_impact_job_writes_report_and_review_tables_once(spark, tmp_path):
+    from plume.sources import report_csv
+
+    folder = data_dir("odd")
+    out = str(tmp_path / "job")
+    counts = jobs.run_impact_job(spark, folder, out)
+    assert counts["report_rows"] == register_report_rows(spark, folder)
+    assert counts["register_quarantine"] > 0 and counts["unlocated_records"] > 0
+    assert counts["conflicting_overrides"] == located_plans.conflicting_overrides(spark, folder).count() > 0
+    back = report_csv.read_report_csv(spark, f"{out}/point_source_loads")
+    assert back.count() == counts["report_rows"]
+    # A second run into the same folder fails instead of replacing what is there.
+    with pytest.raises(PySparkException):
+        jobs.run_impact_job(spark, folder, out)
+
+
+
+def register_report_rows(spark, folder) -> int:
+    from plume.plans import report
+
+    return report.impact_report(spark, folder).count()
+
+
+def test_report_csv_splits_into_parts_with_headers(spark, tmp_path):
+    import csv
+    import glob
+
+    from plume import config
+    from plume.plans import report
+    from plume.sources import report_csv
+
+    from .compare import assert_same_rows
+
+    folder = data_dir("sf0.01")
+    rows = report.impact_report(spark, folder)
+    target = str(tmp_path / "parts")
+    report_csv.write_report_csv(rows, target, rows_per_file=50)
+    files = sorted(glob.glob(f"{target}/part-*.csv"))
+    total = rows.count()
+    assert len(files) == -(-total // 50)
+    for name in files:
+        with open(name, encoding="utf-8", newline="") as handle:
+            assert tuple(next(csv.reader(handle))) == config.REPORT_LABELS
+    back = report_csv.read_report_csv(spark, target)
+    assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in rows.collect()], back.columns)
