@@ -29,9 +29,11 @@ def write_report_csv(report: DataFrame, path: str, rows_per_file: int = ROWS_PER
     checkpoint_root(report.sparkSession)
     labelled = label_report(report).checkpoint(eager=True)
     files = max(1, -(-labelled.count() // rows_per_file))
+    # Merging partitions needs no shuffle; spreading fewer partitions over more files does.
+    current = labelled.rdd.getNumPartitions()
+    parts = labelled.coalesce(files) if current >= files else labelled.repartition(files)
     (
-        labelled.coalesce(files)
-        .write.mode("errorifexists")
+        parts.write.mode("errorifexists")
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')
