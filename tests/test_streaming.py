@@ -129,3 +129,34 @@ def test_register_upsert_table_is_order_free_and_rerun_safe(spark, tmp_path):
     again = register_latest.read_register_table(spark, table)
     assert sorted(map(tuple, again.collect()), key=repr) == first
     compare_query(again, duck(folder), register_sql.REGISTER_UPSERT)
+
+
+def test_model_stream_upserts_only_the_arriving_setup(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql import functions as F
+
+    from plume import config
+    from plume.session import state_folder
+    from plume.streaming import versions
+
+    folder = data_dir("sf0.01")
+    lines = pq.read_table(f"{folder}/channel_files.parquet")
+    wanted = model_incremental.expected_paths(spark, folder, config.DEFAULT_SCENARIO, config.DEFAULT_VARIANT, config.MODEL_ROOT)
+    present = sorted(set(lines.column("path").to_pylist()) & {r["path"] for r in wanted.collect()})
+    last = present[-1]
+    source = tmp_path / "model_files"
+    source.mkdir()
+    _land(source, "a.parquet", lines.filter(pc.invert(pc.equal(lines.column("path"), last))))
+    model_incremental.model_output_incremental(spark, folder, source=str(source)).count()
+    _land(source, "b.parquet", lines.filter(pc.equal(lines.column("path"), pa.scalar(last))))
+    result = model_incremental.model_output_incremental(spark, folder, source=str(source))
+    compare_query(result, duck(folder), model_sql.MODEL_LOADS)
+
+    state = state_folder(
+        spark, "model_output_incremental", str(source), folder, config.DEFAULT_SCENARIO, config.DEFAULT_VARIANT, config.MODEL_ROOT
+    )
+    commits = versions.bucket_commits(spark, f"{state}/model_loads")
+    written = {r["version"]: r["n"] for r in commits.groupBy("version").agg(F.count_distinct("bucket").alias("n")).collect()}
+    # The first batch writes the buckets of many setups; the second brings one setup's file only.
+    assert written[1] > 1 and written[max(written)] == 1
