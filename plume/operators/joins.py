@@ -51,11 +51,12 @@ def side_size(df: DataFrame) -> tuple[int, int]:
 
 def bounded(
     small: DataFrame,
-    max_rows: int = config.BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
     store: bool = True,
-    max_bytes: int = config.BROADCAST_MAX_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """Broadcast a join side only when its measured rows and bytes are within the limits.
+    """Broadcast a join side only when its measured rows and bytes are within the limits
+    (by default `config.BROADCAST_MAX_ROWS` and `config.BROADCAST_MAX_BYTES`).
 
     With `store`, the side is first checkpointed to the shared checkpoint folder, so the
     measurement and the join read the same stored rows, the lineage is cut and a lost executor
@@ -66,6 +67,8 @@ def bounded(
     if store:
         checkpoint_root(small.sparkSession)
         small = small.checkpoint(eager=True)
+    max_rows = config.BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    max_bytes = config.BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     rows, size = side_size(small)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(small)

@@ -39,3 +39,29 @@ CASES = [
 def test_matches_duckdb(spark, dataset, name, query, statement, loose):
     folder = data_dir(dataset)
     compare_query(query(spark, folder), duck(folder), statement, tolerance_columns=loose)
+
+
+def test_report_is_the_same_when_no_side_is_broadcast(spark, monkeypatch):
+    """Above the broadcast limits every join shuffles both sides; the result must not change."""
+    from plume import config
+
+    monkeypatch.setattr(config, "BROADCAST_MAX_ROWS", -1)
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key in settings:
+            spark.conf.set(key, "-1")
+        folder = data_dir("odd")
+        result = report.impact_report(spark, folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        # Only the per-year longest periods, one row per register year, stay broadcast.
+        joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+        assert all("register_year" in line for line in joins), joins
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        compare_query(result, duck(folder), report_sql.IMPACT_REPORT, ("prc",))
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
