@@ -1,7 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by the contexts they appear in.
 
-E-mail and IP addresses, card and phone numbers have formats of their own. They serve as seeds: the words
-in front of them become patterns. Patterns and the values they introduce form a graph. A pattern is
+E-mail and IP addresses, card and phone numbers have formats of their own. They serve as seeds: labels in
+front of them, such as "card no:" or "contact =", become patterns. Patterns and the values they introduce
+form a graph. A pattern is
 trusted as far as its values are, and a value as far as its patterns are, in several rounds. Trusted
 patterns then point out values that no fixed format covers.
 
@@ -27,9 +28,10 @@ FORMATS = {
 }
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-# A word with an optional separator, and the value it introduces: six characters or more with a digit or @.
+# A label of one or two words that ends with a separator, and the value it introduces: six characters or
+# more with a digit or @. Without a separator, common words would pass for patterns.
 _VALUE = r"(?=[A-Za-z._%+()/-]{0,60}[0-9@])[A-Za-z0-9@._%+()/-]{6,80}"
-_INTRODUCED = rf"(?<!\p{{L}})(\p{{L}}{{2,24}}(?: ?[=:#] ?[\"']?| ))({_VALUE})"
+_INTRODUCED = rf"(?<!\p{{L}})(\p{{L}}{{2,24}}(?: \p{{L}}{{2,24}})? ?[=:#] ?[\"']?)({_VALUE})"
 
 ROUNDS = 3
 LEAST_VALUES = 3
@@ -85,8 +87,8 @@ def formatted_spans(text: Column) -> Column:
 
 
 def introduced_values(text: Column) -> Column:
-    """(start, end, pattern, value) of identifier-like values with the word in front of them."""
-    found = F.when(text.rlike("[0-9@]"), _located(text, _INTRODUCED, lambda match: F.lit(True)))
+    """(start, end, pattern, value) of identifier-like values with the label in front of them."""
+    found = F.when(text.rlike("[=:#] ?[\"']?[^ ]*[0-9@]"), _located(text, _INTRODUCED, lambda match: F.lit(True)))
 
     def apart(s: Column) -> Column:
         pattern = F.regexp_extract(s["value"], _INTRODUCED, 1)
