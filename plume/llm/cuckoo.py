@@ -49,8 +49,8 @@ class CuckooFilter:
 
     @classmethod
     def of(cls, keys: list[bytes]) -> CuckooFilter:
-        """A filter of the given distinct keys, doubled in size until all of them fit."""
-        buckets = filter_size(len(keys))
+        """A filter of the given distinct keys, with room for twice as many more."""
+        buckets = filter_size(3 * len(keys))
         while True:
             made = cls(buckets)
             if made.add(keys):

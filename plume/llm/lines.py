@@ -26,9 +26,12 @@ from plume.llm.tables import read_table, stored
 MIN_CHARACTERS = 10
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-# Keys of one shard of the filters; a shard is built and probed in one task.
+# Keys of one shard of the filters at first; a shard is built and probed in one task.
 KEYS_PER_SHARD = 50_000
 
+# Batches in which a whole table is indexed.
+BATCHES = 2
+
 
 @dataclass(frozen=True)
 class LineIndex:
@@ -82,7 +85,19 @@ def build_filters(references: DataFrame, shards: int) -> DataFrame:
     return keys.groupBy("shard").applyInPandas(build, "shard long, buckets long, fingerprints binary")
 
 
-def index_lines(docs: DataFrame) -> LineIndex:
+def index_lines(docs: DataFrame, batches: int = BATCHES) -> LineIndex:
+    """The state for a whole table, whose documents are added in several batches of about equal size.
+
+    Every batch after the first looks up its keys through the filters, as documents that arrive later do.
+    """
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+    index = first_index(docs.filter(batch == 0))
+    for number in range(1, batches):
+        index = add_documents(index, docs.filter(batch == number))
+    return index
+
+
+def first_index(docs: DataFrame) -> LineIndex:
     """The state for a first set of documents."""
     postings = stored(line_postings(docs))
     references = stored(count_references(postings))
@@ -112,14 +127,14 @@ def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
     arrived = stored(line_postings(docs))
     counted = stored(count_references(arrived))
     seen = stored(known_keys(counted, index))
-    old = index.references.join(seen, "line_key", "left_semi")
+    old = stored(index.references.join(seen, "line_key", "left_semi"))
     merged = (
         counted.unionByName(old)
         .groupBy("line_key")
         .agg(F.sum("n_docs").alias("n_docs"), F.min("first_doc").alias("first_doc"))
     )
     references = stored(index.references.join(seen, "line_key", "left_anti").unionByName(merged))
-    fresh = counted.join(index.references, "line_key", "left_anti")
+    fresh = counted.join(old, "line_key", "left_anti")
     filters = stored(_change_filters(index, fresh, added=True))
     return LineIndex(stored(index.postings.unionByName(arrived)), references, filters, index.shards)
 

@@ -7,7 +7,8 @@ documents that share a band are candidates; the two lowest bits of every minimum
 that pass the estimate are confirmed on their full sets. Two texts with a similarity of 0.75 share a
 band with a probability above 0.99999.
 
-A band value that very many documents share is not expanded into all pairs; see `_candidates`.
+A band value that many documents share is not expanded into all pairs. Its documents are compared with
+one of them, the hub, and what that leaves open is settled with longer sketches.
 """
 
 from __future__ import annotations
@@ -38,11 +39,16 @@ SMALL_BUCKET = 12
 # Estimates have a standard error of about 0.045 near the threshold; five of them leave no link out.
 LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - 5 * 0.045
 
+# Texts of large buckets get a second, longer sketch; its standard error is 0.0165 near the threshold.
+LONG_MINIMA = 1024
+LEAST_LONG_ESTIMATE = SIMILAR_PERCENT / 100 - 4.5 * 0.0165
+TEXTS_PER_BLOCK = 2_000
+
 _RNG = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = _RNG.integers(1, 2**63, MINIMA, dtype=np.uint64) | np.uint64(1)
-_OFFSETS = _RNG.integers(1, 2**63, MINIMA, dtype=np.uint64)
+_LONG_FACTORS = _RNG.integers(1, 2**63, LONG_MINIMA, dtype=np.uint64) | np.uint64(1)
 
 
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -89,13 +95,11 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return np.unique(_mixed((sums[ends] - sums[starts]) * inverse[starts]))
 
 
-def hash_minima(hashes: np.ndarray) -> np.ndarray:
-    """The smallest value of each of the 128 hash functions over a non-empty set."""
-    least = np.full(MINIMA, np.iinfo(np.uint64).max, dtype=np.uint64)
+def hash_minima(hashes: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
+    """The smallest value of each hash function over a non-empty set; there is one for each factor."""
+    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(hashes), 2048):
-        values = np.multiply.outer(_FACTORS, hashes[at : at + 2048])
-        values += _OFFSETS[:, None]
-        np.minimum(least, values.min(axis=1), out=least)
+        np.minimum(least, np.multiply.outer(factors, hashes[at : at + 2048]).min(axis=1), out=least)
     return _mixed(least)
 
 
@@ -154,6 +158,11 @@ def _shingles(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_hashes(text).view(np.int64) for text in texts], dtype=object)
 
 
+@F.pandas_udf(T.BinaryType())
+def _long_sketch(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: packed_sketch(hash_minima(shingle_hashes(text), _LONG_FACTORS)).tobytes())
+
+
 def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Of distinct pairs (a, b), those similar by their sketches and then by their full sets."""
     left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("n_a"))
@@ -198,32 +207,49 @@ def _pairs_with_hub(members: DataFrame) -> DataFrame:
     return joined.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
 
 
-def _split_buckets(members: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs of a large bucket's members that its hub did not bring together.
+def _pairs_across(members: DataFrame, component: DataFrame, docs: DataFrame) -> DataFrame:
+    """Likely links in large buckets that pairs with the hub did not reveal.
 
-    Only buckets whose members still lie in several components matter. Similar texts share about ten
-    bands, so such a bucket is split by each further band of its members, which parts texts that only
-    have a passage in common. Within a part, members outside its largest component are paired with all
-    members of other components.
+    Only buckets whose members still lie in several components matter. Their texts get a sketch eight times
+    as long, whose estimate is sharp enough to leave few pairs. Sketches are compared block by block, so a
+    task holds two blocks however large the bucket is, and only likely links between components come out.
     """
     labelled = members.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    open_buckets = labelled.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    left = labelled.join(open_buckets.filter("lo <> hi").select("bucket"), "bucket", "left_semi")
-    bands = members.select("doc_id", F.col("bucket").alias("further"))
-    parts = stored(
-        left.join(bands, "doc_id")
-        .filter("bucket < further")
-        .select(F.xxhash64("bucket", "further").alias("part"), "doc_id", "component")
+    spread = labelled.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    unsettled = stored(labelled.join(spread.filter("lo <> hi").select("bucket"), "bucket"))
+    needed = unsettled.select("doc_id").distinct()
+    sketches = stored(
+        docs.select("doc_id", "text").join(bounded(needed), "doc_id", "left_semi").select("doc_id", _long_sketch("text").alias("sketch"))
+    )
+    blocks = F.ceil(F.col("n_members") / TEXTS_PER_BLOCK)
+    placed = (
+        unsettled.join(sketches, "doc_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "component", "sketch")
     )
-    sizes = parts.groupBy("part", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("part").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("k"))
-    parts = parts.join(largest.filter("k > 1").select("part", F.col("top.component").alias("main")), "part")
-    minor = parts.filter("component <> main").select("part", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    others = parts.select("part", F.col("doc_id").alias("y"), F.col("component").alias("cy"))
-    pairs = minor.join(others, "part").filter("cx <> cy")
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return placed.groupBy("bucket", "low", "high").applyInPandas(_likely_links, "a long, b long").distinct()
+
+
+def _likely_links(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of two blocks (or of one) that lie in different components and look similar."""
+    ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy()
+    planes = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint64).reshape(len(group), BITS, -1)
+    first = np.flatnonzero(group["block"] == group["low"])
+    second = np.flatnonzero(group["block"] == group["high"])
+    chance = 1 / 2**BITS
+    most = (1 - (LEAST_LONG_ESTIMATE * (1 - chance) + chance)) * LONG_MINIMA
+    found = []
+    for at in first:
+        other = second[component[second] != component[at]]
+        if group["low"].iat[0] == group["high"].iat[0]:
+            other = other[other > at]
+        differ = np.bitwise_or.reduce(planes[other] ^ planes[at], axis=1)
+        near = other[np.bitwise_count(differ).sum(axis=1) <= most]
+        found.append(np.column_stack([np.minimum(ids[near], ids[at]), np.maximum(ids[near], ids[at])]))
+    return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64), columns=["a", "b"])
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -249,7 +275,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = stored(_confirmed(_pairs_within(small).union(_pairs_with_hub(large)).distinct(), sketches, docs))
     component = stored(connected_components(links))
     if not large.isEmpty():
-        more = stored(_confirmed(_split_buckets(large, component).distinct(), sketches, docs))
+        more = stored(_confirmed(_pairs_across(large, component, docs), sketches, docs))
         if not more.isEmpty():
             component = stored(connected_components(links.union(more)))
     of_class = classes.select("set_digest", F.col("doc_id").alias("node")).join(component, "node", "left")
