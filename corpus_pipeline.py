@@ -16,13 +16,13 @@ from plume.llm.lines import drop_repeated_lines, index_lines
 from plume.llm.near_duplicates import similar_groups
 from plume.llm.packing import pack_documents
 from plume.llm.tables import read_table
-from plume.llm.toxicity import fit_toxicity, toxicity_score, training_rows
+from plume.llm.toxicity import fit_toxicity, toxicity_score
 from plume.session import checkpoint_root
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
-    model = fit_toxicity(training_rows(docs, read_table(spark, folder, "labels")))
+    model = fit_toxicity(docs, read_table(spark, folder, "labels"))
     return docs.withColumn("__score", toxicity_score(model)).filter("__score < 0.5").drop("__score")
 
 

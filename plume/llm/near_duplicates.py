@@ -207,12 +207,13 @@ def _pairs_with_hub(members: DataFrame) -> DataFrame:
     return joined.select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
 
 
-def _pairs_across(members: DataFrame, component: DataFrame, docs: DataFrame) -> DataFrame:
+def _pairs_across(members: DataFrame, component: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Likely links in large buckets that pairs with the hub did not reveal.
 
     Only buckets whose members still lie in several components matter. Their texts get a sketch eight times
     as long, whose estimate is sharp enough to leave few pairs. Sketches are compared block by block, so a
-    task holds two blocks however large the bucket is, and only likely links between components come out.
+    task holds two blocks however large the bucket is. A likely link between components comes out once, in
+    the first bucket that its texts share; if that one is small, the pair was compared before.
     """
     labelled = members.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
@@ -226,17 +227,21 @@ def _pairs_across(members: DataFrame, component: DataFrame, docs: DataFrame) ->
     blocks = F.ceil(F.col("n_members") / TEXTS_PER_BLOCK)
     placed = (
         unsettled.join(sketches, "doc_id")
+        .join(classes.select("doc_id", "bands"), "doc_id")
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "component", "sketch")
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .select("bucket", "low", "high", "block", "doc_id", "component", "sketch", "bands")
     )
-    return placed.groupBy("bucket", "low", "high").applyInPandas(_likely_links, "a long, b long").distinct()
+    return placed.groupBy("bucket", "low", "high").applyInPandas(_likely_links, "a long, b long")
 
 
 def _likely_links(group: pd.DataFrame) -> pd.DataFrame:
     """Pairs of two blocks (or of one) that lie in different components and look similar."""
     ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy()
     planes = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint64).reshape(len(group), BITS, -1)
+    bands, bucket = np.stack(group["bands"]), group["bucket"].iat[0]
     first = np.flatnonzero(group["block"] == group["low"])
     second = np.flatnonzero(group["block"] == group["high"])
     chance = 1 / 2**BITS
@@ -248,6 +253,7 @@ def _likely_links(group: pd.DataFrame) -> pd.DataFrame:
             other = other[other > at]
         differ = np.bitwise_or.reduce(planes[other] ^ planes[at], axis=1)
         near = other[np.bitwise_count(differ).sum(axis=1) <= most]
+        near = near[bands[at][(bands[near] == bands[at]).argmax(axis=1)] == bucket]
         found.append(np.column_stack([np.minimum(ids[near], ids[at]), np.maximum(ids[near], ids[at])]))
     return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), dtype=np.int64), columns=["a", "b"])
 
@@ -275,7 +281,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = stored(_confirmed(_pairs_within(small).union(_pairs_with_hub(large)).distinct(), sketches, docs))
     component = stored(connected_components(links))
     if not large.isEmpty():
-        more = stored(_confirmed(_pairs_across(large, component, docs), sketches, docs))
+        more = stored(_confirmed(_pairs_across(large, component, classes, docs), sketches, docs))
         if not more.isEmpty():
             component = stored(connected_components(links.union(more)))
     of_class = classes.select("set_digest", F.col("doc_id").alias("node")).join(component, "node", "left")

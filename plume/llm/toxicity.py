@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plume.llm.tables import read_table
+from plume.llm.tables import read_table, stored
 
 # Labelled documents of each class that a model is fitted on, at most (about; chosen by a hash).
 TRAINING_DOCUMENTS = 5_000
@@ -246,12 +246,15 @@ def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]
     return tuple(float(b) for b in beta)
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """A model from (doc_id, text, toxic); rows with a null label are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """A model from documents (doc_id, text) and labels (doc_id, toxic).
 
-    Without any toxic example the lexicon is empty and every text scores low.
+    Rows without a label and held-out documents are left out. Without any toxic example the lexicon is
+    empty and every text scores low.
     """
-    sample = _bounded_sample(labelled.filter("toxic is not null").select("doc_id", "text", "toxic"), per_class)
+    known = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    # The sample has a bounded number of rows, so only those texts move.
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(_bounded_sample(known, per_class)), "doc_id"))
     # The lexicon and the logistic model see different halves, so that terms that mark a few
     # documents by chance get no undue trust.
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
@@ -279,13 +282,6 @@ def toxicity_score(model: ToxicityModel, text: str = "text"):
     return 1 / (1 + F.exp(-(F.lit(model.coefficients[0]) + terms[0] + terms[1] + terms[2])))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents that a model may learn from: all but a fifth, which is held out."""
-    return docs.select("doc_id", "text").join(
-        labels.filter(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id"
-    )
-
-
 def held_out():
     """The fifth of all documents that no model sees, by a checksum of the id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -294,6 +290,6 @@ def held_out():
 def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and decision for every document."""
     docs = read_table(spark, folder, "documents")
-    model = fit_toxicity(training_rows(docs, read_table(spark, folder, "labels")))
+    model = fit_toxicity(docs, read_table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
