@@ -163,26 +163,29 @@ def _long_sketch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: packed_sketch(hash_minima(shingle_hashes(text), _LONG_FACTORS)).tobytes())
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Of distinct pairs (a, b), those similar by their sketches and then by their full sets."""
-    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("n_shingles").alias("n_a"))
-    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"), F.col("n_shingles").alias("n_b"))
-    near = stored(
-        pairs.join(left, "a")
-        .join(right, "b")
+def _similar_sketches(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Of distinct pairs (a, b), those whose sizes and sketches allow a link."""
+    own = classes.select("doc_id", "n_shingles", "sketch")
+    return (
+        pairs.join(own.toDF("a", "n_a", "sketch_a"), "a")
+        .join(own.toDF("b", "n_b", "sketch_b"), "b")
         .filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT)
         .filter(estimated_similarity("sketch_a", "sketch_b") >= LEAST_ESTIMATE)
-        .select("a", "b", "n_a", "n_b")
-    )
-    needed = near.select(F.col("a").alias("doc_id")).unionByName(near.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(
-        docs.select("doc_id", "text").join(bounded(needed), "doc_id", "left_semi").select("doc_id", _shingles("text").alias("shingles"))
+        .select("a", "b")
     )
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Of distinct pairs (a, b), those that are similar by their full shingle sets."""
+    pairs = stored(pairs)
+    needed = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    texts = docs.select("doc_id", "text").join(bounded(needed), "doc_id", "left_semi")
+    sets = stored(texts.select("doc_id", _shingles("text").alias("shingles")))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return (
-        near.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .filter(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * SIMILAR_PERCENT)
+        pairs.join(sets.toDF("a", "set_a"), "a")
+        .join(sets.toDF("b", "set_b"), "b")
+        .filter(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * SIMILAR_PERCENT)
         .select("a", "b")
     )
 
@@ -277,11 +280,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     members = stored(entries.join(shared, "bucket"))
     small = members.filter(F.col("n_members") <= SMALL_BUCKET)
     large = members.filter(F.col("n_members") > SMALL_BUCKET)
-    sketches = classes.select("doc_id", "n_shingles", "sketch")
-    links = stored(_confirmed(_pairs_within(small).union(_pairs_with_hub(large)).distinct(), sketches, docs))
+    pairs = _pairs_within(small).union(_pairs_with_hub(large)).distinct()
+    links = stored(_confirmed(_similar_sketches(pairs, classes), docs))
     component = stored(connected_components(links))
     if not large.isEmpty():
-        more = stored(_confirmed(_pairs_across(large, component, classes, docs), sketches, docs))
+        more = stored(_confirmed(_pairs_across(large, component, classes, docs), docs))
         if not more.isEmpty():
             component = stored(connected_components(links.union(more)))
     of_class = classes.select("set_digest", F.col("doc_id").alias("node")).join(component, "node", "left")
