@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# `\z` ends a pattern at the very end of the text; `$` would also accept a line break there.
+
 # A plain decimal number: optional sign, digits with an optional dot part, no exponent.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A number as written by the model: plain decimal with an optional exponent (E notation).
-MODEL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+MODEL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer token.
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\z"
 
 # Year-month-day with one kind of separator, one- or two-digit month and day.
-YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$|^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+YMD_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z|^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 
 def plain_number(text: Column) -> Column:

@@ -43,7 +43,7 @@ def rejection_reason(typed: DataFrame) -> DataFrame:
         F.when(F.col("x").isNull() | F.col("y").isNull(), F.lit("bad_coordinates"))
         .when(F.col("start").isNull() | F.col("end").isNull(), F.lit("bad_period"))
         .when(F.coalesce(F.col("raw_concentration") <= 0, F.lit(True)), F.lit("bad_concentration"))
-        .when(~pollutants.is_studied(F.col("pollutant_name")), F.lit("unlisted_pollutant"))
+        .when(~F.coalesce(pollutants.is_studied(F.col("pollutant_name")), F.lit(False)), F.lit("unlisted_pollutant"))
     )
     return typed.withColumn("reason", reason)
 

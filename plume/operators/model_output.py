@@ -59,28 +59,22 @@ def tokenized(lines: DataFrame) -> DataFrame:
 def file_headers(tokens: DataFrame, measures=config.CHANNEL_MEASURES) -> DataFrame:
     """One row per path that has a header: the header's width and the position of every name.
 
-    Identical repeated headers count once. A path whose header lines differ is marked
-    `conflicting` and yields no data rows.
+    Repeated headers count once when they agree on the width and on every position that is read.
+    Otherwise the path is marked `conflicting`. It then yields no data rows, and neither does a file
+    whose header has no `yr`.
     """
+    positions = [F.array_position("tokens", name).cast("int").alias(f"pos_{name}") for name in (*_KEY_COLUMNS, *measures)]
     headers = (
         tokens.filter("is_header")
-        .select("path", F.concat_ws(" ", "tokens").alias("header"))
+        .select("path", F.struct(F.size("tokens").alias("width"), *positions).alias("layout"))
         .groupBy("path")
         .agg(
             F.count(F.lit(1)).alias("header_lines"),
-            F.countDistinct("header").alias("variants"),
-            F.min("header").alias("header"),
+            F.min("layout").alias("layout"),
+            F.max("layout").alias("other"),
         )
     )
-    names = F.split(F.col("header"), " ")
-    positions = [F.array_position(names, name).cast("int").alias(f"pos_{name}") for name in (*_KEY_COLUMNS, *measures)]
-    return headers.select(
-        "path",
-        "header_lines",
-        (F.col("variants") > 1).alias("conflicting"),
-        F.size(names).alias("width"),
-        *positions,
-    )
+    return headers.select("path", "header_lines", (F.col("layout") != F.col("other")).alias("conflicting"), "layout.*")
 
 
 def classified_lines(lines: DataFrame, measures=config.CHANNEL_MEASURES) -> DataFrame:
@@ -90,7 +84,7 @@ def classified_lines(lines: DataFrame, measures=config.CHANNEL_MEASURES) -> Data
     starts with a number but has another token count is damaged.
     """
     tokens = tokenized(lines)
-    headers = bounded(file_headers(tokens, measures).filter(~F.col("conflicting")))
+    headers = bounded(file_headers(tokens, measures).filter(~F.col("conflicting") & (F.col("pos_yr") > 0)))
     joined = tokens.join(headers, "path")
     size = F.size("tokens")
 
@@ -98,7 +92,7 @@ def classified_lines(lines: DataFrame, measures=config.CHANNEL_MEASURES) -> Data
         return F.when(position > 0, F.get(F.col("tokens"), position - 1))
 
     unit_ok = token(F.col("pos_unit")).rlike(parsing.INTEGER)
-    yr_ok = (F.col("pos_yr") == 0) | F.coalesce(token(F.col("pos_yr")).rlike(parsing.INTEGER), F.lit(False))
+    yr_ok = F.coalesce(token(F.col("pos_yr")).rlike(parsing.INTEGER), F.lit(False))
     first_is_number = F.coalesce(F.get(F.col("tokens"), 0).rlike(parsing.MODEL_NUMBER), F.lit(False))
     kind = (
         F.when(F.col("is_header"), F.lit("header"))
@@ -138,10 +132,11 @@ def token_flags(classified: DataFrame, measures=config.CHANNEL_MEASURES) -> Data
 
 
 def files_without_header(lines: DataFrame, measures=config.CHANNEL_MEASURES) -> DataFrame:
-    """Paths with no header line, or with header lines that disagree, and why."""
+    """Paths with no header line, with header lines that disagree, or without a year column, and why."""
     tokens = tokenized(lines)
     headers = file_headers(tokens, measures)
     paths = lines.select("path").distinct()
     missing = paths.join(headers.select("path"), "path", "left_anti").withColumn("problem", F.lit("no_header"))
     conflicting = headers.filter("conflicting").select("path", F.lit("conflicting_headers").alias("problem"))
-    return missing.unionByName(conflicting)
+    undated = headers.filter(~F.col("conflicting") & (F.col("pos_yr") == 0)).select("path", F.lit("no_year_column").alias("problem"))
+    return missing.unionByName(conflicting).unionByName(undated)

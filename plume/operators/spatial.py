@@ -8,8 +8,8 @@ Every edge is copied to the cells whose points cast a ray (towards +x) that may
 cells of its row band from the polygon's left edge up to the edge itself. A point falls in
 exactly one cell. After the equi-join each (point, polygon, part) counts its ray crossings and
 checks whether the point lies on an edge; an odd count in some part, or a point on an edge, is a
-match. Both aggregations run on the join's own partitioning, so no further shuffle occurs, and
-no candidate pair is ever tested by a nested loop.
+match. The counts are partially aggregated before their shuffle, and no candidate pair is ever
+tested by a nested loop.
 """
 
 from __future__ import annotations
@@ -209,15 +209,13 @@ def locate_points(points: DataFrame, catchments: DataFrame, cell_size: float | N
     candidates = keyed.join(cells, ["cell_x", "cell_y"], "left")
     x, y = F.col("x"), F.col("y")
     edge = (F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
-    per_part = candidates.groupBy("cell_x", "cell_y", "code", "x", "y", "cach_id", "part").agg(
+    # The cell is no grouping key, so the join's partitions may be split where a cell is crowded.
+    per_part = candidates.groupBy("code", "x", "y", "cach_id", "part").agg(
         F.max(G.on_edge(*edge, x, y)).alias("on_edge"),
         F.count_if(G.crosses_ray(*edge, x, y)).alias("crossings"),
     )
     inside = F.coalesce(F.col("on_edge") | (F.col("crossings") % 2 == 1), F.lit(False))
-    per_polygon = per_part.groupBy("cell_x", "cell_y", "code", "x", "y", "cach_id").agg(F.max(inside).alias("inside"))
-    per_point = per_polygon.groupBy("cell_x", "cell_y", "code", "x", "y").agg(
-        F.collect_list(F.when(F.col("inside"), F.col("cach_id"))).alias("cach_ids")
-    )
+    per_point = per_part.groupBy("code", "x", "y").agg(F.collect_set(F.when(inside, F.col("cach_id"))).alias("cach_ids"))
     matches = per_point.select("code", "x", "y", F.explode_outer("cach_ids").alias("cach_id"))
     fields = bounded(polygons.select(*CATCHMENT_FIELDS), store=False)
     return matches.join(fields, "cach_id", "left").select("code", "x", "y", *CATCHMENT_FIELDS)

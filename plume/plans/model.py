@@ -108,9 +108,9 @@ def missing_model_files(
     ignore: str = config.IGNORED_MISSING_PATTERN,
     root: str = config.MODEL_ROOT,
 ) -> DataFrame:
-    """Setups whose expected output file is absent, leaving out paths that contain the ignore text."""
+    """Setups whose expected output file is absent, leaving out those whose path or subbasin has the ignore text."""
     manifest = model_manifest(spark, tables, scenario, variant, root)
-    ignored = F.coalesce(F.col("path").contains(ignore), F.lit(False))
+    ignored = F.coalesce(F.col("path").contains(ignore), F.lit(False)) | F.coalesce(F.col("subbasin").contains(ignore), F.lit(False))
     return manifest.filter(~F.col("present") & ~ignored).select("subbasin", "setup_name", "path")
 
 
@@ -121,7 +121,7 @@ def _setup_lines(spark: SparkSession, tables: str, scenario: str, variant: str,
     lines are filtered to the wanted files before any parsing.
     """
     manifest = bounded(_manifest(spark, tables, scenario, variant, root).filter(F.col("path").isNotNull()), store=False)
-    return src.channel_lines(spark, tables).join(manifest, "path")
+    return src.channel_lines(spark, tables, scenario, variant).join(manifest, "path")
 
 
 def setup_rows(

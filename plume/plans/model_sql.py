@@ -15,7 +15,7 @@ PATH_FIELDS = """
 
 _HEADER_TEST = " AND ".join(["list_contains(tokens, 'unit')"] + [f"list_contains(tokens, '{m}')" for m in MEASURES])
 _POSITIONS = ",\n        ".join(
-    f"coalesce(list_position(string_split(header, ' '), '{n}'), 0) AS pos_{n}" for n in ("unit", "yr", *MEASURES)
+    f"coalesce(list_position(tokens, '{n}'), 0) AS pos_{n}" for n in ("unit", "yr", *MEASURES)
 )
 _VALUES = ",\n        ".join(
     f"CASE WHEN regexp_full_match(tokens[pos_{m}], '{NUMBER_RE}') THEN TRY_CAST(tokens[pos_{m}] AS DOUBLE) END AS {m}"
@@ -31,22 +31,20 @@ tokenized AS (
     FROM channel_files
 ),
 flagged AS (SELECT *, ({_HEADER_TEST}) AS is_header FROM tokenized),
-headers AS (
-    SELECT path, count(*) AS header_lines, count(DISTINCT array_to_string(tokens, ' ')) AS variants,
-           min(array_to_string(tokens, ' ')) AS header
-    FROM flagged WHERE is_header GROUP BY path
+layouts AS (
+    SELECT DISTINCT path, len(tokens) AS width,
+        {_POSITIONS}
+    FROM flagged WHERE is_header
 ),
 header_positions AS (
-    SELECT path, len(string_split(header, ' ')) AS width,
-        {_POSITIONS}
-    FROM headers WHERE variants = 1
+    SELECT * FROM layouts WHERE pos_yr > 0 QUALIFY count(*) OVER (PARTITION BY path) = 1
 ),
 classified AS (
     SELECT f.*, h.* EXCLUDE (path),
         CASE
             WHEN f.is_header THEN 'header'
             WHEN len(f.tokens) = h.width AND coalesce(regexp_full_match(f.tokens[h.pos_unit], '{INTEGER_RE}'), false)
-                 AND (h.pos_yr = 0 OR coalesce(regexp_full_match(f.tokens[h.pos_yr], '{INTEGER_RE}'), false)) THEN 'data'
+                 AND coalesce(regexp_full_match(f.tokens[h.pos_yr], '{INTEGER_RE}'), false) THEN 'data'
             WHEN coalesce(regexp_full_match(f.tokens[1], '{NUMBER_RE}'), false) AND len(f.tokens) <> h.width THEN 'damaged'
             ELSE 'other'
         END AS kind

@@ -125,7 +125,7 @@ SELECT code, register_year, submitted_at, x, y, wastewater_volume, start, "end",
         WHEN x IS NULL OR y IS NULL THEN 'bad_coordinates'
         WHEN start IS NULL OR "end" IS NULL THEN 'bad_period'
         WHEN raw_concentration IS NULL OR raw_concentration <= 0 THEN 'bad_concentration'
-        WHEN pollutant_name NOT IN ('BDS7', 'Amonio azotas (NH4-N)', 'Bendrasis azotas', 'Bendrasis fosforas',
+        WHEN pollutant_name IS NULL OR pollutant_name NOT IN ('BDS7', 'Amonio azotas (NH4-N)', 'Bendrasis azotas', 'Bendrasis fosforas',
                                     'Fosfatinis fosforas (PO4-P)', 'Nitratinis azotas (NO3-N)', 'Nitritinis azotas (NO2-N)')
             THEN 'unlisted_pollutant'
     END AS reason

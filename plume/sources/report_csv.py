@@ -14,21 +14,15 @@ def label_report(report: DataFrame, labels=config.REPORT_LABELS, columns=config.
     return report.select(*[F.col(c).alias(label) for c, label in zip(columns, labels)])
 
 
-# Rows per CSV part file: a report of up to this many rows is written as one file.
-ROWS_PER_FILE = 5_000_000
+def write_report_csv(report: DataFrame, path: str, files: int = 1) -> None:
+    """Write the labelled report as `files` CSV files under `path`, which must not exist yet.
 
-
-def write_report_csv(report: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the labelled report as CSV part files under `path`, which must not exist yet.
-
-    Fields with a comma or quote are quoted, nulls are written as NA and spaces are kept; every
-    part file starts with the header. The report is checkpointed to shared storage and counted
-    first, so it is computed once and written as one file per `rows_per_file` rows: a single
-    file at the study's size, and parallel writers for a larger one.
+    Fields with a comma, quote or line break are quoted, nulls are written as NA and spaces are kept;
+    every file starts with the header. The report is checkpointed to shared storage first, so only
+    the writing itself is bound to as many tasks as there are files.
     """
     checkpoint_root(report.sparkSession)
     labelled = label_report(report).checkpoint(eager=True)
-    files = max(1, -(-labelled.count() // rows_per_file))
     # Merging partitions needs no shuffle; spreading fewer partitions over more files does.
     current = labelled.rdd.getNumPartitions()
     parts = labelled.coalesce(files) if current >= files else labelled.repartition(files)
@@ -51,6 +45,7 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report back with working names and types."""
     raw = (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')

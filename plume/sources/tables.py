@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 REGISTER = "discharge_register"
 CATCHMENTS = "catchments"
@@ -47,9 +48,15 @@ def segments(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, SEGMENTS).select("id", "kadastroid", "wbriver_co", "wlake_wb")
 
 
-def channel_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Model output text as (path, line) rows."""
-    return spread(read_table(spark, root, CHANNEL_FILES).select("path", "line"))
+def channel_lines(spark: SparkSession, root: str, scenario: str | None = None, variant: str | None = None) -> DataFrame:
+    """Model output text as (path, line) rows, of one scenario and variant when they are given.
+
+    The filter on the path belongs to the scan, so lines of other files are never moved.
+    """
+    lines = read_table(spark, root, CHANNEL_FILES).select("path", "line")
+    if scenario is not None and variant is not None:
+        lines = lines.filter(F.col("path").endswith(f"/{scenario}/channel_sd_{variant}.txt"))
+    return spread(lines)
 
 
 def overrides(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Incremental model-load build over model output files as they arrive.
+"""Incremental model-load build over model output lines as they arrive.
 
-Arriving rows carry whole model files (a landed chunk holds every line of the files it names).
-Each micro-batch keeps only the files of the wanted scenario and variant that the catchment
-setups name and that were not processed before, averages their channels per file, and appends
-the per-file means and the processed paths to two append-only logs. It then upserts the model
-loads of just the setups those files belong to into a table bucketed by setup. A file that
-arrives again, or a batch replayed after a restart, is never counted twice, and a batch costs
-what its own files and setups hold, not what the whole history holds.
+The lines of one file may arrive in any order and over many micro-batches, data before their header. So
+every batch appends the lines of wanted files to a log, ordered by the bucket of their setup. It
+then recomputes the model loads of just the buckets it touched, from all lines that have arrived for
+them, and upserts those into a table with the same buckets. A batch replayed after a restart counts
+once, and a whole file that arrives again leaves its means unchanged.
 """
 
 from __future__ import annotations
@@ -27,29 +25,12 @@ from plume.streaming.impact_stream import MODEL_SCHEMA
 from plume.streaming.register_latest import touched_buckets
 from plume.streaming.sources import parquet_stream
 
-FILE_MEANS_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("subbasin", T.StringType()),
-        T.StructField("setup_name", T.StringType()),
-        T.StructField("scenario", T.StringType()),
-        T.StructField("variant", T.StringType()),
-        T.StructField("unit", T.LongType()),
-        *[T.StructField(m, T.DoubleType()) for m in config.CHANNEL_MEASURES],
-        T.StructField("years", T.LongType()),
-    ]
+LINES_SCHEMA = T.StructType(
+    [T.StructField("path", T.StringType()), T.StructField("line", T.StringType()), T.StructField("bucket", T.IntegerType())]
 )
-PROCESSED_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 SETUP_BUCKET_KEY = list(channels.SETUP_KEYS)
 
 
-def file_means(lines: DataFrame) -> DataFrame:
-    """Channel means per file and unit, tagged with the setup, scenario and variant of the path."""
-    rows = model_output.channel_rows(model_output.classified_lines(lines))
-    means = channels.channel_means(rows, ["path", "unit"])
-    return means.select("path", *model_output.path_fields(F.col("path")), "unit", *config.CHANNEL_MEASURES, "years")
-
-
 def expected_paths(spark: SparkSession, tables: str, scenario: str, variant: str, root: str) -> DataFrame:
     """The output file path of every setup the catchments name, for one scenario and variant."""
     setups = src.catchments(spark, tables).select(*channels.SETUP_KEYS).distinct()
@@ -67,29 +48,28 @@ def model_output_incremental(
     max_files_per_trigger: int | None = None,
     buckets: int = config.STREAM_BUCKETS,
 ) -> DataFrame:
-    """Process newly arrived model files and return the model loads of the catchment setups."""
+    """Process newly arrived model lines and return the model loads of the catchment setups."""
     path = source or src.table_path(tables, src.CHANNEL_FILES)
     origin = os.path.abspath(path) if "://" not in path else path
     state = state_folder(spark, "model_output_incremental", origin, tables, scenario, variant, root)
-    means_root, processed_root, loads_root = f"{state}/file_means", f"{state}/processed", f"{state}/model_loads"
+    lines_root, loads_root = f"{state}/lines", f"{state}/model_loads"
     wanted_paths = expected_paths(spark, tables, scenario, variant, root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        done = versions.read_appended(spark, processed_root, PROCESSED_SCHEMA, at_most=batch_id)
         wanted = bounded(wanted_paths, store=False)
-        fresh = batch.select("path", "line").join(wanted, "path", "left_semi").join(done, "path", "left_anti")
-        versions.write_version(file_means(fresh), means_root, version)
-        versions.write_version(fresh.select("path").distinct(), processed_root, version)
-        arrived = versions.read_appended(spark, processed_root, PROCESSED_SCHEMA, at_most=version, at_least=version)
-        setups = arrived.select(*model_output.path_fields(F.col("path"))[:2])
-        touched = touched_buckets(setups.withColumn("bucket", versions.bucket_of(SETUP_BUCKET_KEY, buckets)))
+        arrived = batch.select("path", "line").join(wanted, "path", "left_semi")
+        setup = arrived.select("*", *model_output.path_fields(F.col("path"))[:2])
+        keyed = setup.select("path", "line", versions.bucket_of(SETUP_BUCKET_KEY, buckets).alias("bucket"))
+        # Ordered files let a reader skip the row groups of other buckets.
+        versions.write_version(keyed.sortWithinPartitions("bucket"), lines_root, version)
+        touched = touched_buckets(versions.read_appended(spark, lines_root, LINES_SCHEMA, at_most=version, at_least=version))
         if not touched:
             return
-        stored = versions.read_appended(spark, means_root, FILE_MEANS_SCHEMA, at_most=version)
-        keyed = stored.withColumn("bucket", versions.bucket_of(SETUP_BUCKET_KEY, buckets))
-        means = keyed.filter(F.col("bucket").isin(touched)).drop("path", "scenario", "variant", "years", "bucket")
-        loads = channels.pollutant_table(means, channels.SETUP_KEYS)
+        lines = versions.read_appended(spark, lines_root, LINES_SCHEMA, at_most=version).filter(F.col("bucket").isin(touched))
+        rows = model_output.channel_rows(model_output.classified_lines(lines.select("path", "line")))
+        tagged = rows.select("*", *model_output.path_fields(F.col("path"))[:2])
+        loads = channels.pollutant_table(channels.channel_means(tagged, [*channels.SETUP_KEYS, "unit"]), channels.SETUP_KEYS)
         versions.write_buckets(
             loads.withColumn("bucket", versions.bucket_of(SETUP_BUCKET_KEY, buckets)), loads_root, version, touched, buckets
         )

@@ -169,10 +169,9 @@ def test_report_csv_splits_into_parts_with_headers(spark, tmp_path):
     folder = data_dir("sf0.01")
     rows = report.impact_report(spark, folder)
     target = str(tmp_path / "parts")
-    report_csv.write_report_csv(rows, target, rows_per_file=50)
+    report_csv.write_report_csv(rows, target, files=3)
     files = sorted(glob.glob(f"{target}/part-*.csv"))
-    total = rows.count()
-    assert len(files) == -(-total // 50)
+    assert len(files) == 3
     for name in files:
         with open(name, encoding="utf-8", newline="") as handle:
             assert tuple(next(csv.reader(handle))) == config.REPORT_LABELS
