@@ -25,9 +25,11 @@ from plume.llm.tables import read_table, stored
 # Labelled documents of each class that a model is fitted on, at most (about; chosen by a hash).
 TRAINING_DOCUMENTS = 5_000
 
-# Terms in a lexicon at most, and documents a term must occur in.
+# Terms in a lexicon at most, and toxic documents a term must occur in: a number, and a share of them, which
+# keeps out the chance words of texts that were copied with small changes.
 LEXICON_TERMS = 2_000
 LEAST_DOCUMENTS = 3
+LEAST_SHARE = 0.015
 LEAST_LOG_ODDS = 3.0
 
 # Terms shorter than this are matched exactly; longer ones with one edit.
@@ -222,7 +224,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
         sample.select("toxic", F.explode(_candidate_terms("text")).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .filter(F.col("in_toxic") >= LEAST_DOCUMENTS)
+        .filter(F.col("in_toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * (total["toxic"] or 0)))
     )
     odds = F.log((F.col("in_toxic") + 0.5) / ((total["toxic"] or 0) + 1)) - F.log((F.col("in_clean") + 0.5) / ((total["clean"] or 0) + 1))
     best = counts.withColumn("odds", odds).filter(F.col("odds") >= LEAST_LOG_ODDS)
@@ -253,8 +255,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_D
     empty and every text scores low.
     """
     known = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    # The sample has a bounded number of rows, so only those texts move.
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(_bounded_sample(known, per_class)), "doc_id"))
+    # The sample has a bounded number of rows, so only those texts move. Copies of a text count once.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(_bounded_sample(known, per_class)), "doc_id")
+    sample = stored(chosen.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
     # The lexicon and the logistic model see different halves, so that terms that mark a few
     # documents by chance get no undue trust.
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
