@@ -1,6 +1,7 @@
 """Command line: run the impact job, or any single query, over a folder of study tables.
 
     python -m plume job --tables /data/study --out /data/out
+    python -m plume files --register /data/register --model /data/Watersheds --tables /data/study --out /data/out
     python -m plume ingest --tables /data/study --out /data/register
     python -m plume upsert --batch /data/arrivals/2024-05.parquet --table /data/current_register
     python -m plume query impact_report --tables /data/study --out /data/out/impact_report
@@ -13,11 +14,11 @@ import json
 import logging
 
 from plume import config
-from plume.plans import history, jobs, located, model, register, report
+from plume.plans import file_job, history, jobs, located, model, register, report, revisions
 from plume.session import build_session
 from plume.streaming import impact_stream, model_incremental, register_latest
 
-QUERY_MODULES = (register, history, located, model, report, register_latest, model_incremental, impact_stream)
+QUERY_MODULES = (register, history, located, model, report, revisions, register_latest, model_incremental, impact_stream)
 
 
 def _find(name: str):
@@ -43,6 +44,11 @@ def main() -> None:
     job.add_argument("--load-divisor", type=float, default=config.STUDY_RULES.load_divisor)
     job.add_argument("--nh4-factor", type=float, default=config.STUDY_RULES.nh4_factor)
     job.add_argument("--bod7-factor", type=float, default=config.STUDY_RULES.bod7_factor)
+    files = sub.add_parser("files", help="write the reports of all years from register CSVs and model output files")
+    files.add_argument("--register", required=True, help="folder of CSV files named by year, such as 2023.csv")
+    files.add_argument("--model", required=True, help="folder of the model's subbasins")
+    files.add_argument("--tables", required=True)
+    files.add_argument("--out", required=True)
     ingest = sub.add_parser("ingest", help="write the typed register and its quarantine, all years")
     ingest.add_argument("--tables", required=True)
     ingest.add_argument("--out", required=True)
@@ -70,6 +76,8 @@ def main() -> None:
             spark, args.tables, args.out, args.year, args.scenario, args.variant, args.on_invalid, rules
         )
         print(json.dumps(counts))
+    elif args.command == "files":
+        print(json.dumps({"report_rows": file_job.report_from_files(spark, args.tables, args.register, args.model, args.out).count()}))
     elif args.command == "upsert":
         register_latest.upsert_register(spark, spark.read.parquet(args.batch), args.table)
         print(json.dumps({"rows": register_latest.read_register_table(spark, args.table).count()}))

@@ -91,10 +91,14 @@ def model_manifest(
     scenario: str = config.DEFAULT_SCENARIO,
     variant: str = config.DEFAULT_VARIANT,
     root: str = config.MODEL_ROOT,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Expected model output path of every setup named by the catchments, and whether it exists."""
+    """Expected model output path of every setup named by the catchments, and whether it exists.
+
+    `lines` (path, line) replaces the table of model output.
+    """
     manifest = _manifest(spark, tables, scenario, variant, root)
-    present = src.channel_lines(spark, tables).select("path").distinct().withColumn("present", F.lit(True))
+    present = (src.channel_lines(spark, tables) if lines is None else lines).select("path").distinct().withColumn("present", F.lit(True))
     return manifest.join(present, "path", "left").select(
         "subbasin", "setup_name", "path", F.coalesce(F.col("present"), F.lit(False)).alias("present")
     )
@@ -107,21 +111,25 @@ def missing_model_files(
     variant: str = config.DEFAULT_VARIANT,
     ignore: str = config.IGNORED_MISSING_PATTERN,
     root: str = config.MODEL_ROOT,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Setups whose expected output file is absent, leaving out those whose path or subbasin has the ignore text."""
-    manifest = model_manifest(spark, tables, scenario, variant, root)
+    manifest = model_manifest(spark, tables, scenario, variant, root, lines)
     ignored = F.coalesce(F.col("path").contains(ignore), F.lit(False)) | F.coalesce(F.col("subbasin").contains(ignore), F.lit(False))
     return manifest.filter(~F.col("present") & ~ignored).select("subbasin", "setup_name", "path")
 
 
-def _setup_lines(spark: SparkSession, tables: str, scenario: str, variant: str, root: str) -> DataFrame:
+def _setup_lines(
+    spark: SparkSession, tables: str, scenario: str, variant: str, root: str, lines: DataFrame | None = None
+) -> DataFrame:
     """Lines of the files the catchment setups name, tagged with the setup from the manifest.
 
     The manifest is one row per setup, so it is broadcast under a checked bound and the
     lines are filtered to the wanted files before any parsing.
     """
     manifest = bounded(_manifest(spark, tables, scenario, variant, root).filter(F.col("path").isNotNull()), store=False)
-    return src.channel_lines(spark, tables, scenario, variant).join(manifest, "path")
+    lines = src.channel_lines(spark, tables, scenario, variant) if lines is None else lines
+    return lines.join(manifest, "path")
 
 
 def setup_rows(
@@ -130,14 +138,15 @@ def setup_rows(
     scenario: str = config.DEFAULT_SCENARIO,
     variant: str = config.DEFAULT_VARIANT,
     root: str = config.MODEL_ROOT,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Typed data rows of the output files of the catchment setups, for one scenario and variant."""
-    classified = model_output.classified_lines(_setup_lines(spark, tables, scenario, variant, root))
+    classified = model_output.classified_lines(_setup_lines(spark, tables, scenario, variant, root, lines))
     return model_output.channel_rows(classified, keep=channels.SETUP_KEYS)
 
 
-def _setup_means(spark, tables, scenario, variant, root) -> DataFrame:
-    return channels.channel_means(setup_rows(spark, tables, scenario, variant, root), [*channels.SETUP_KEYS, "unit"])
+def _setup_means(spark, tables, scenario, variant, root, lines=None) -> DataFrame:
+    return channels.channel_means(setup_rows(spark, tables, scenario, variant, root, lines), [*channels.SETUP_KEYS, "unit"])
 
 
 def model_loads(
@@ -147,9 +156,13 @@ def model_loads(
     variant: str = config.DEFAULT_VARIANT,
     root: str = config.MODEL_ROOT,
     rules: config.StudyRules = config.STUDY_RULES,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Mean modelled load per setup, channel and studied pollutant for one scenario and variant."""
-    means = _setup_means(spark, tables, scenario, variant, root)
+    """Mean modelled load per setup, channel and studied pollutant for one scenario and variant.
+
+    `lines` (path, line) replaces the table of model output.
+    """
+    means = _setup_means(spark, tables, scenario, variant, root, lines)
     return channels.pollutant_table(means, channels.SETUP_KEYS, rules)
 
 
