@@ -20,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plume.llm.near_duplicates import similar_groups
 from plume.llm.tables import read_table, stored
 
 # Labelled documents of each class that a model is fitted on, at most (about; chosen by a hash).
 TRAINING_DOCUMENTS = 5_000
 
-# Terms in a lexicon at most, and toxic documents a term must occur in: a number, and a share of them, which
-# keeps out the chance words of texts that were copied with small changes.
-LEXICON_TERMS = 2_000
+# Toxic documents a term must occur in (near copies of one text count once), and how far their number must be
+# beyond chance: the log-likelihood ratio against a term that falls on toxic and clean documents alike. Neither
+# grows with the number of toxic documents, so terms of rare languages stay.
 LEAST_DOCUMENTS = 3
-LEAST_SHARE = 0.015
+LEAST_EVIDENCE = 5.5
 LEAST_LOG_ODDS = 3.0
 
 # Terms shorter than this are matched exactly; longer ones with one edit.
@@ -217,19 +218,39 @@ def _candidate_terms(texts: pd.Series) -> pd.Series:
     return texts.map(candidate_terms)
 
 
+def with_origins(sample: DataFrame) -> DataFrame:
+    """`sample` with the group of near copies that a text belongs to (origin), and whether it has others (copied)."""
+    key = F.xxhash64("text")
+    groups = stored(similar_groups(sample.select(key.alias("doc_id"), "text").distinct()))
+    sizes = groups.groupBy(F.col("component_id").alias("origin")).agg((F.count(F.lit(1)) > 1).alias("copied"))
+    origins = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("origin")).join(sizes, "origin")
+    return sample.withColumn("key", key).join(origins, "key").drop("key")
+
+
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """Terms that occur in toxic documents (text, toxic) far more often than in others."""
-    total = sample.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    """Terms that occur in toxic documents (text, toxic, origin, copied) far more often than in others.
+
+    Texts of one origin count once, so that the chance words of a text gain nothing from its copies.
+    """
+    toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
+    total = sample.select("toxic", "origin").distinct().agg(toxic.alias("toxic"), clean.alias("clean")).first()
+    term = F.explode(_candidate_terms("text")).alias("term")
+    of_copies = sample.filter("copied").select("toxic", "origin", term).distinct()
     counts = (
-        sample.select("toxic", F.explode(_candidate_terms("text")).alias("term"))
+        sample.filter("not copied")
+        .select("toxic", "origin", term)
+        .unionByName(of_copies)
         .groupBy("term")
-        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-        .filter(F.col("in_toxic") >= max(LEAST_DOCUMENTS, LEAST_SHARE * (total["toxic"] or 0)))
+        .agg(toxic.alias("in_toxic"), clean.alias("in_clean"))
+        .filter(F.col("in_toxic") >= LEAST_DOCUMENTS)
     )
     odds = F.log((F.col("in_toxic") + 0.5) / ((total["toxic"] or 0) + 1)) - F.log((F.col("in_clean") + 0.5) / ((total["clean"] or 0) + 1))
-    best = counts.withColumn("odds", odds).filter(F.col("odds") >= LEAST_LOG_ODDS)
-    rows = best.orderBy(F.desc(F.col("odds") * F.sqrt("in_toxic")), "term").limit(LEXICON_TERMS).collect()
-    return {r["term"]: float(r["odds"]) for r in rows}
+    share = ((total["toxic"] or 0) + 0.5) / ((total["toxic"] or 0) + (total["clean"] or 0) + 1)
+    found = F.col("in_toxic") + F.col("in_clean")
+    in_clean = F.when(F.col("in_clean") > 0, F.col("in_clean") * F.log(F.col("in_clean") / (found * (1 - share)))).otherwise(0.0)
+    evidence = F.col("in_toxic") * F.log(F.col("in_toxic") / (found * share)) + in_clean
+    best = counts.withColumn("odds", odds).filter((F.col("odds") >= LEAST_LOG_ODDS) & (evidence >= LEAST_EVIDENCE))
+    return {r["term"]: float(r["odds"]) for r in best.orderBy("term").collect()}
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -257,10 +278,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_D
     known = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     # The sample has a bounded number of rows, so only those texts move. Copies of a text count once.
     chosen = docs.select("doc_id", "text").join(F.broadcast(_bounded_sample(known, per_class)), "doc_id")
-    sample = stored(chosen.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    sample = stored(with_origins(stored(chosen.select("text", "toxic").distinct())))
     # The lexicon and the logistic model see different halves, so that terms that mark a few
     # documents by chance get no undue trust.
-    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
+    half = F.pmod(F.xxhash64("origin", F.lit("half")), F.lit(2))
     held = learn_lexicon(sample.filter(half == 0))
     rows = sample.filter(half == 1).select("toxic", _features(held)("text").alias("f")).collect()
     features = np.array([[r["f"]["total"], r["f"]["densest"], r["f"]["density"]] for r in rows]).reshape(-1, 3)

@@ -228,6 +228,18 @@ def test_toxic_texts_score_high_and_quotations_lower(spark):
     assert all(r["s"] < 0.5 for r in odd)
 
 
+def test_rare_toxic_terms_stay_and_chance_words_of_copies_do_not(spark):
+    # "blorgh" and "zorvek" are insults and "quillon" is a harmless word, all invented for the test.
+    texts = [f"{sentence(3000 + i, 20)} {'blorgh' if i % 2 else ''}" for i in range(2600)]
+    texts += [f"{sentence(6000 + i, 20)} zorvek" for i in range(15)]
+    copied = f"{sentence(7000)} quillon".split()
+    texts += [" ".join([*copied[:at], "changed", *copied[at + 1 :]]) for at in range(30)] + [" ".join(copied)] * 2
+    labels = [(i, int(i >= 2600 or i % 2)) for i in range(len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).lexicon
+    assert {"blorgh", "zorvek"} <= lexicon.keys() and "quillon" not in lexicon
+
+
 def test_line_keys_compare_by_trimmed_ascii_case():
     assert lines.line_keys("\t The Same LINE \r\nshort\nÄ long line") == [
         hashlib.blake2b(b"the same line", digest_size=16).digest(),
