@@ -50,7 +50,30 @@ REPORTING = frozenset(
 REMEMBERED = 500_000
 
 _WORD = re.compile(r"\w+")
-_QUOTED = re.compile(r"\"[^\"\n]{1,400}\"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“\n]{1,400}“")
+_MARK = re.compile(r"[\"“”«»„\n]")
+_CLOSING = {'"': '"', "“": "”", "«": "»", "„": "“"}
+
+
+def quoted_spans(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the quotations in a text, marks included; each lies within one line.
+
+    The marks are read once from the end, so that every opening mark knows the nearest one that closes it.
+    """
+    nearest: dict[str, int] = {}
+    pairs, spans = [], []
+    for found in reversed(list(_MARK.finditer(text))):
+        mark, start = found.group(), found.start()
+        if mark == "\n":
+            nearest = {}
+            continue
+        close = nearest.get(_CLOSING.get(mark, ""), 0)
+        if close > start + 1:
+            pairs.append((start, close + 1))
+        nearest[mark] = start
+    for start, end in reversed(pairs):
+        if not spans or start >= spans[-1][1]:
+            spans.append((start, end))
+    return spans
 
 
 class LexiconMatcher:
@@ -176,7 +199,7 @@ class TextJudge:
 
     def _in_context(self, text: str, words: list[str]) -> list[tuple[int, float]]:
         """(word number, weight) of every match, less where the context says that it is quoted."""
-        quoted = [m.span() for m in _QUOTED.finditer(text)]
+        quoted = quoted_spans(text)
         found, at = [], 0
         for number, place in enumerate(_WORD.finditer(text)):
             weight = self.weights.get(words[number])

@@ -240,6 +240,16 @@ def test_rare_toxic_terms_stay_and_chance_words_of_copies_do_not(spark):
     assert {"blorgh", "zorvek"} <= lexicon.keys() and "quillon" not in lexicon
 
 
+def test_quotations_of_any_length_are_paired():
+    long = '"' + "reed " * 200 + '"'
+    text = f'a {long} b "c" „d“ «e\n» "" “f”'
+    assert [text[start:end] for start, end in toxicity.quoted_spans(text)] == [long, '"c"', "„d“", "“f”"]
+    # "blorgh" is an insult invented for the test.
+    judge = toxicity.TextJudge({"blorgh": 4.0})
+    assert judge.features(f'{long} blorgh "reed"') == judge.features(f'{long} blorgh reed')
+    assert judge.features(f'"{"reed " * 200} blorgh"') < judge.features(f'{"reed " * 200} blorgh')
+
+
 def test_line_keys_compare_by_trimmed_ascii_case():
     assert lines.line_keys("\t The Same LINE \r\nshort\nÄ long line") == [
         hashlib.blake2b(b"the same line", digest_size=16).digest(),
