@@ -28,10 +28,15 @@ FORMATS = {
 }
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-# A label of one or two words that ends with a separator, and the value it introduces: six characters or
-# more with a digit or @. Without a separator, common words would pass for patterns.
-_VALUE = r"(?=[A-Za-z._%+()/-]{0,60}[0-9@])[A-Za-z0-9@._%+()/-]{6,80}"
-_INTRODUCED = rf"(?<!\p{{L}})(\p{{L}}{{2,24}}(?: \p{{L}}{{2,24}})? ?[=:#] ?[\"']?)({_VALUE})"
+# A label of one or two words that ends with a separator, and the value it introduces: groups of digits with
+# single spaces between them, six digits or more in all, or six characters or more with a digit or @. Without a
+# separator, common words would pass for patterns.
+_LABEL = r"(?<!\p{L})\p{L}{2,24}(?: \p{L}{2,24})? ?[=:#] ?[\"']?"
+_LABEL_CHARS = 54  # the longest label, and the character before it
+_GROUP = r"[+(]*+[0-9][0-9()./-]*+(?![A-Za-z@_%+])"
+_GROUPS = rf"(?=(?:[+()./-]*+ ?[+()./-]*+[0-9]){{6}}){_GROUP}(?: {_GROUP})++"
+_RUN = r"(?=[A-Za-z._%+()/-]*+[0-9@])[A-Za-z0-9@._%+()/-]{6,}+"
+_INTRODUCED = rf"({_LABEL})({_GROUPS}|{_RUN})"
 
 ROUNDS = 3
 LEAST_VALUES = 3
@@ -52,18 +57,19 @@ def _is_valid(kind: str, match: Column) -> Column:
 
 
 def _located(text: Column, pattern: str, wanted, group: int = 0) -> Column:
-    """(start, end, value) of the matches that `wanted` accepts, in characters, the end exclusive.
+    """(start, end, value, before) of the matches that `wanted` accepts, in characters, the end exclusive.
 
-    The text between matches gives the positions, so it is split only where a match is accepted.
+    `before` has the last characters in front of a match, as many as a label can have. The text between matches gives the positions, so it is split only where a match is accepted.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), matches.alias("match"))
-    none = F.array().cast("array<struct<start:long,end:long,value:string>>")
+    none = F.array().cast("array<struct<start:long,end:long,value:string,before:string>>")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["match"])
-        found = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("value"))
+        before = F.right(pair["before"], F.lit(_LABEL_CHARS))
+        found = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("value"), before.alias("before"))
         kept = F.when(pair["match"].isNotNull() & wanted(pair["match"]), F.concat(state["found"], F.array(found))).otherwise(state["found"])
         return F.struct(F.coalesce(end, start).alias("at"), kept.alias("found"))
 
@@ -72,17 +78,24 @@ def _located(text: Column, pattern: str, wanted, group: int = 0) -> Column:
 
 
 def _spans_of_kind(text: Column, kind: str) -> Column:
-    """Spans of one fixed format, with the kind's place in the order of kinds."""
+    """Spans of one fixed format, with the kind's place in the order of kinds, the label in front and the value."""
     place = F.lit(list(FORMATS).index(kind))
 
     def span(s: Column) -> Column:
-        return F.struct(s["start"].alias("start"), place.alias("place"), s["end"].alias("end"), F.lit(kind).alias("kind"))
+        return F.struct(
+            s["start"].alias("start"),
+            place.alias("place"),
+            s["end"].alias("end"),
+            F.lit(kind).alias("kind"),
+            F.lower(F.trim(F.regexp_extract(s["before"], rf"({_LABEL})\z", 1))).alias("pattern"),
+            s["value"].alias("value"),
+        )
 
     return F.transform(_located(text, FORMATS[kind], lambda match: _is_valid(kind, match)), span)
 
 
 def formatted_spans(text: Column) -> Column:
-    """Spans of all fixed formats in a text, by start and then in the order of the kinds."""
+    """Spans of all fixed formats in a text with the labels in front, by start and then in the order of the kinds."""
     return F.array_sort(F.concat(*(_spans_of_kind(text, kind) for kind in FORMATS)))
 
 
@@ -137,9 +150,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     scanned = stored(docs.select("doc_id", formatted_spans(text).alias("base"), introduced_values(text).alias("introduced")))
     overlapping = F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
-    mentions = scanned.select("doc_id", "base", F.explode("introduced").alias("m")).select(
+    introduced = scanned.select("doc_id", "base", F.explode("introduced").alias("m")).select(
         "doc_id", "m.*", F.get(overlapping, F.lit(0))["kind"].alias("kind")
     )
+    # Labels in front of fixed formats count in any case, also where the value has a form of its own; a value
+    # found both ways counts once.
+    labelled = scanned.select("doc_id", F.explode(F.filter("base", lambda b: b["pattern"] != "")).alias("b"))
+    seeds = labelled.select("doc_id", "b.start", "b.end", "b.pattern", "b.value", "b.kind")
+    found = introduced.unionByName(seeds).groupBy("doc_id", "start", "pattern").agg(F.max(F.struct("kind", "end", "value")).alias("m"))
+    mentions = stored(found.select("doc_id", "start", "pattern", "m.*"))
     patterns = trusted_patterns(mentions.select("pattern", "value", "kind"))
     place = F.array_position(F.array(*map(F.lit, FORMATS)), F.col("kind")).cast("int") - 1
     found = (
@@ -150,7 +169,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("start", place.alias("place"), "end", "kind")).alias("more"))
     )
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast(f"array<{SPAN}>"))))
-    return scanned.select("doc_id", "base").join(found, "doc_id", "left").select("doc_id", "base", spans.alias("spans"))
+    base = F.transform("base", lambda b: F.struct(*(b[name].alias(name) for name in ("start", "place", "end", "kind"))))
+    return scanned.select("doc_id", base.alias("base")).join(found, "doc_id", "left").select("doc_id", "base", spans.alias("spans"))
 
 
 def _listed(spans: str) -> Column:

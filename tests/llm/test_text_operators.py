@@ -163,6 +163,19 @@ def test_fixed_formats_and_labelled_values(spark):
     assert [found[i]["spans"] for i in (9, 10, 11)] == [[], [], []]
 
 
+def test_labels_of_spaced_and_long_values(spark):
+    # All of these identifiers are invented for the test.
+    texts = [f"phone: +1 (286) 555-510{i} or  key={'k' * 70}{i}@mail.example.org" for i in range(6)]
+    texts += ["1 phone: (286) 555 5136 2nd floor", f"key={'k9' * 90} end", "phone: +1  286  555  5137"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
+    spans = lambda row: [(s["kind"], texts[row][s["start"] : s["end"]]) for s in found[row]]
+    assert spans(0) == [("phone", "+1 (286) 555-5100"), ("email", f"{'k' * 70}0@mail.example.org")]
+    assert spans(6) == [("phone", "(286) 555 5136")]
+    assert spans(7) == [("email", "k9" * 90)]
+    assert spans(8) == [("phone", "+1  286  555  5137")]
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     # Two invented languages with endings of their own.
     texts = []
