@@ -58,6 +58,7 @@ def exact_groups(docs: DataFrame, hash_of=content_hash) -> DataFrame:
     are equal. Rows that repeat a doc_id and its text count each and share one decision. Other columns of
     `docs` are not used, and an empty table gives an empty table.
     """
+    docs = docs.select("doc_id", "text")
     hashed = stored(hashed_rows(docs, hash_of))
     repeated = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
     collisions = stored(colliding_hashes(docs, bounded(repeated), hash_of))
