@@ -1,21 +1,25 @@
 """Phrases whose words occur together more often than their parts suggest, for each language.
 
-Texts are coded once, in chunks that keep their own word numbers. Then one step is repeated: items that are
-frequent in the whole language are ranked by frequency, and neighbouring items are counted as pairs. The
-items are words at first. After that they are the frequent pairs themselves, which get ranks of their own;
-two neighbours that overlap in all but one word make a phrase that is one word longer. A phrase can only be
-frequent if both of its shorter parts are, so nothing is missed.
-
-Within a chunk, the table of all pairs is cut into square tiles of ranks. Tiles of common words fill up and
-are counted at their direct address; the other pairs are sorted and counted as coordinates.
+Texts are coded once, in chunks of words. Then one step is repeated. Items that are frequent in the whole
+language have ranks, the most frequent ones first, and neighbouring items are counted as pairs. The items are
+words at first. After that they are the frequent pairs themselves, ranked anew; two neighbours
+overlap in all but one word, so their pair is a phrase that is one word longer. A phrase can only be frequent
+if both of its shorter parts are, so nothing is missed.
+
+The table of all pairs is cut into tiles, narrow where ranks are low and wide where words are rare, so that
+tiles hold about equally many pairs. A chunk sends each tile the pairs that it has there. The tile
+counts them at direct addresses, or as sorted coordinates where it is mostly empty, and tells every chunk
+which of its pairs are frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,11 +38,13 @@ SCORE_SCALE = 2_000_000
 # Words of the chunks that a task holds open at once.
 CHUNK_WORDS = 1_500_000
 
-# Ranks along a tile's side, tiles along each side of the part of the table that may be dense, and the
-# occurrences from which a tile is counted at direct addresses.
-TILE = 1_024
-DENSE_TILES = 16
-DENSE_OCCURRENCES = TILE * TILE // 16
+# Words of the corpus for each tile, about; the size of ranks that most words lie below, and of the highest rank.
+TILE_WORDS = 1_000_000
+COMMON_RANK_BITS = 20
+MOST_RANKS = 1 << 40
+
+# A tile is counted at direct addresses if it has at most this many of them for each pair it receives.
+DENSE_ADDRESSES = 8
 
 # Groups in which the best phrases of a language are looked for before they are ranked together.
 RANKING_GROUPS = 32
@@ -49,6 +55,15 @@ _FOLDED = bytes.maketrans(
 )
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers."""
+    return zstandard.compress(values.astype("<i8").tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), dtype="<i8")
+
+
 class _Numbers(dict):
     """Numbers for words in the order in which they are first looked up; 0 ends a piece of text."""
 
@@ -63,7 +78,7 @@ class _Numbers(dict):
 def coded_chunks(docs: DataFrame) -> DataFrame:
     """Texts as chunks of word numbers: (lang, chunk, codes, word, n).
 
-    `codes` holds 32-bit numbers, 0 between pieces; number i + 1 stands for word[i], which occurs n[i] times.
+    The packed `codes` are -1 between pieces; number i stands for word[i], which occurs n[i] times.
     A null text has no words, and a null language becomes `und`.
     """
 
@@ -78,9 +93,9 @@ def coded_chunks(docs: DataFrame) -> DataFrame:
             for lang, parts in coded.items():
                 codes = np.concatenate(parts)
                 codes = codes[codes != 1]
-                codes -= codes > 0  # number 1 stood for blanks
-                counts = np.bincount(codes, minlength=len(numbers[lang]) - 1)
-                rows.append((lang, part << 32 | made, codes.tobytes(), list(numbers[lang])[2:], counts[1:]))
+                counts = np.bincount(codes, minlength=len(numbers[lang]))[2:]
+                codes = np.where(codes, codes - 2, -1)
+                rows.append((lang, part << 32 | made, _packed(codes), list(numbers[lang])[2:], counts))
                 made += 1
             numbers.clear()
             coded.clear()
@@ -106,110 +121,196 @@ def coded_chunks(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(code, "lang string, chunk long, codes binary, word array<binary>, n array<long>")
 
 
-def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of ranks (as first << 32 | second), their counts, and every occurrence's place among them."""
-    first, second = first.astype(np.int64), second.astype(np.int64)
-    places = np.empty(len(first), dtype=np.int64)
-    pairs, counts, found = [], [], 0
-    sparse = np.ones(len(first), dtype=bool)
-    near = np.flatnonzero((first | second) < TILE * DENSE_TILES)
-    tiles = first[near] // TILE * DENSE_TILES + second[near] // TILE
-    for tile in np.flatnonzero(np.bincount(tiles) >= DENSE_OCCURRENCES):
-        inside = near[tiles == tile]
-        address = first[inside] % TILE * TILE + second[inside] % TILE
-        dense = np.bincount(address, minlength=TILE * TILE)
-        filled = np.flatnonzero(dense)
-        row, column = filled // TILE + tile // DENSE_TILES * TILE, filled % TILE + tile % DENSE_TILES * TILE
-        places[inside] = found + np.cumsum(dense > 0)[address] - 1
-        sparse[inside] = False
-        pairs.append(row << 32 | column)
-        counts.append(dense[filled])
-        found += len(filled)
-    rest, at, times = np.unique(first[sparse] << 32 | second[sparse], return_inverse=True, return_counts=True)
-    places[sparse] = found + at
-    return np.concatenate([*pairs, rest]), np.concatenate([*counts, times]), places
-
-
-def _items(chunks: DataFrame, keys: list[str]) -> DataFrame:
-    """One row for each chunk and item: (lang, chunk, number, keys, n)."""
-    items = F.posexplode(F.arrays_zip(*keys, "n")).alias("number", "item")
-    return chunks.select("lang", "chunk", items).select("lang", "chunk", "number", *(f"item.{k}" for k in [*keys, "n"]))
-
-
-def ranked_items(chunks: DataFrame, keys: list[str], min_count: int = MIN_COUNT) -> DataFrame:
-    """Items with at least `min_count` occurrences in their language: (lang, keys, n, rank).
-
-    Ranks start at 0 in each language with the most frequent item. They come from one distributed sort: an
-    item's rank is its place in its partition plus the sizes of the partitions before.
+def _words(chunks: DataFrame) -> DataFrame:
+    """One row for each chunk and word: (lang, chunk, number, word, n)."""
+    items = F.posexplode(F.arrays_zip("word", "n")).alias("number", "item")
+    return chunks.select("lang", "chunk", items).select("lang", "chunk", "number", "item.word", "item.n")
+
+
+def ranked_words(chunks: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """Words with at least `min_count` occurrences in their language: (lang, word, n, rank).
+
+    Ranks start at 0 in each language with the most frequent word. They come from one distributed sort: a
+    word's rank is its place in its partition plus the sizes of the partitions before.
     """
-    counted = _items(chunks, keys).groupBy("lang", *keys).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    ordered = stored(counted.orderBy("lang", F.desc("n"), *keys).withColumn("__place", F.monotonically_increasing_id()))
-    part = F.shiftright("__place", 33)
-    sizes = ordered.groupBy("lang", part.alias("part")).agg(F.count(F.lit(1)).alias("size"), F.min("__place").alias("start"))
+    counted = _words(chunks).groupBy("lang", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    ordered = stored(counted.orderBy("lang", F.desc("n"), "word").withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33)
+    sizes = ordered.groupBy("lang", part.alias("part")).agg(F.count(F.lit(1)).alias("size"), F.min("place").alias("start"))
     before = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each language and partition of the sort.
     starts = sizes.select("lang", "part", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("start")).alias("shift"))
     return (
         ordered.withColumn("part", part)
         .join(F.broadcast(starts), ["lang", "part"])
-        .select("lang", *keys, "n", (F.col("__place") + F.col("shift")).alias("rank"))
+        .select("lang", "word", "n", (F.col("place") + F.col("shift")).alias("rank"))
     )
 
 
-def paired_chunks(chunks: DataFrame, ranked: DataFrame, keys: list[str]) -> DataFrame:
-    """Chunks whose items are the pairs of neighbouring frequent items: (lang, chunk, codes, first, second, n).
+def ranked_chunks(chunks: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Chunks with the ranks of frequent words, and -1 for all others: (lang, chunk, ranks).
 
-    `first` and `second` are ranks. A chunk gets the ranks of its own items only.
+    A chunk gets the ranks of its own words only.
     """
 
-    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for lang, chunk, codes, numbers, ranks in zip(*(batch[c] for c in batch)):
-                order = np.argsort(ranks)
-                ranks = np.asarray(ranks)[order]
-                codes = np.frombuffer(codes, dtype=np.int32)
-                near = np.full(int(codes.max(initial=0)) + 1, -1, dtype=np.int64)
-                near[np.asarray(numbers)[order] + 1] = np.arange(len(ranks))  # ranks among the chunk's own items
-                near = near[codes]
-                both = np.flatnonzero((near[:-1] >= 0) & (near[1:] >= 0))
-                pairs, counts, places = count_pairs(near[both], near[both + 1])
-                codes = np.zeros(max(0, len(codes) - 1), dtype=np.int32)
-                codes[both] = places + 1
-                rows.append((lang, chunk, codes.tobytes(), ranks[pairs >> 32], ranks[pairs & 0xFFFFFFFF], counts))
-            yield pd.DataFrame(rows, columns=["lang", "chunk", "codes", "first", "second", "n"])
+            ranks = []
+            for codes, numbers, own in zip(batch["codes"], batch["number"], batch["rank"]):
+                codes = _unpacked(codes)
+                rank_of = np.full(codes.max(initial=0) + 2, -1)  # the last one serves as number -1
+                rank_of[numbers] = own
+                ranks.append(_packed(rank_of[codes]))
+            yield pd.DataFrame({"lang": batch["lang"], "chunk": batch["chunk"], "ranks": ranks})
 
     own = (
-        _items(chunks, keys)
-        .join(ranked.drop("n"), ["lang", *keys])
+        _words(chunks)
+        .join(ranked.drop("n"), ["lang", "word"])
         .groupBy("chunk")
-        .agg(F.collect_list(F.struct("number", "rank")).alias("own"))
+        .agg(F.collect_list("number").alias("number"), F.collect_list("rank").alias("rank"))
     )
     joined = chunks.select("lang", "chunk", "codes").join(own, "chunk")
-    return joined.select("lang", "chunk", "codes", "own.number", "own.rank").mapInPandas(
-        pair, "lang string, chunk long, codes binary, first array<long>, second array<long>, n array<long>"
-    )
+    return joined.mapInPandas(rank, "lang string, chunk long, ranks binary")
+
+
+@lru_cache(maxsize=4)
+def tile_edges(growth: float) -> np.ndarray:
+    """The first rank of every row of tiles; each is about `growth` times the one before."""
+    edges = [0]
+    while edges[-1] < MOST_RANKS:
+        edges.append(1 + int(edges[-1] * growth))
+    return np.array(edges)
+
+
+class ChunkPairs:
+    """The pairs of neighbouring frequent items in a chunk, in the order of their tiles."""
+
+    def __init__(self, ranks: np.ndarray, edges: np.ndarray):
+        self.length = len(ranks)
+        self.at = np.flatnonzero((ranks[:-1] >= 0) & (ranks[1:] >= 0))
+        own, local = np.unique(ranks, return_inverse=True)
+        pairs, self.places, self.counts = np.unique(
+            local[self.at] << 32 | local[self.at + 1], return_inverse=True, return_counts=True
+        )
+        first, second = own[pairs >> 32], own[pairs & 0xFFFFFFFF]
+        row, column = (np.searchsorted(edges, x, "right") - 1 for x in (first, second))
+        self.address = (first - edges[row]) * (edges[column + 1] - edges[column]) + second - edges[column]
+        tiles = row << 32 | column
+        self.order = np.argsort(tiles, kind="stable")
+        self.tiles, starts = np.unique(tiles[self.order], return_index=True)
+        self.slices = dict(zip(self.tiles.tolist(), np.split(self.order, starts[1:])))
+
+
+def tile_requests(chunks: DataFrame, growth: float) -> DataFrame:
+    """What every chunk has in each tile: (lang, tile, chunk, address, n), the last two packed."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, chunk, ranks in zip(batch["lang"], batch["chunk"], batch["ranks"]):
+                pairs = ChunkPairs(_unpacked(ranks), tile_edges(growth))
+                rows = [
+                    (lang, tile, chunk, _packed(np.diff(pairs.address[own], prepend=0)), _packed(pairs.counts[own]))
+                    for tile, own in pairs.slices.items()
+                ]
+                yield pd.DataFrame(rows, columns=["lang", "tile", "chunk", "address", "n"])
+
+    return chunks.mapInPandas(split, "lang string, tile long, chunk long, address binary, n binary")
+
+
+def count_tile(addresses: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct addresses of a tile with `size` of them, their total counts, and the place of every given address."""
+    if size <= DENSE_ADDRESSES * len(addresses):
+        totals = np.bincount(addresses, weights=counts, minlength=size)
+        return np.arange(size), totals.astype(np.int64), addresses
+    distinct, places = np.unique(addresses, return_inverse=True)
+    return distinct, np.bincount(places, weights=counts, minlength=len(distinct)).astype(np.int64), places
+
+
+def counted_tiles(requests: DataFrame, growth: float, min_count: int = MIN_COUNT) -> DataFrame:
+    """The frequent pairs of every tile, and which of them each chunk has.
+
+    A row with a null chunk lists the tile's frequent pairs, the most frequent first: (lang, tile, first,
+    second, n). The others answer a chunk: (lang, tile, chunk, found), where the packed `found` has the place in
+    that list for each pair that the chunk asked about, or -1.
+    """
+    columns = ["lang", "tile", "chunk", "found", "first", "second", "n"]
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        lang, tile, edges = group["lang"].iloc[0], int(group["tile"].iloc[0]), tile_edges(growth)
+        row, column = tile >> 32, tile & 0xFFFFFFFF
+        width = int(edges[column + 1] - edges[column])
+        asked = [np.cumsum(_unpacked(a)) for a in group["address"]]
+        counts = np.concatenate([_unpacked(n) for n in group["n"]])
+        distinct, totals, places = count_tile(np.concatenate(asked), counts, width * int(edges[row + 1] - edges[row]))
+        frequent = np.flatnonzero(totals >= min_count)
+        frequent = frequent[np.argsort(-totals[frequent], kind="stable")]
+        if not len(frequent):
+            return pd.DataFrame(columns=columns)
+        listed = np.full(len(totals), -1)
+        listed[frequent] = np.arange(len(frequent))
+        answers = np.split(listed[places], np.cumsum([len(a) for a in asked])[:-1])
+        rows = [(lang, tile, c, _packed(f), None, None, None) for c, f in zip(group["chunk"], answers) if f.max() >= 0]
+        pairs = distinct[frequent]
+        rows.append((lang, tile, None, None, edges[row] + pairs // width, edges[column] + pairs % width, totals[frequent]))
+        return pd.DataFrame(rows, columns=columns).astype({"chunk": "Int64"})
+
+    schema = "lang string, tile long, chunk long, found binary, first array<long>, second array<long>, n array<long>"
+    return requests.groupBy("lang", "tile").applyInPandas(count, schema)
+
+
+def paired_chunks(chunks: DataFrame, answers: DataFrame, growth: float) -> DataFrame:
+    """Chunks with the ranks of frequent pairs: (lang, chunk, ranks). A pair stands where its first item stood.
+
+    `answers` (chunk, tile, start, found) holds the rank at which each tile's list of pairs starts.
+    """
+
+    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            made = []
+            for ranks, answers in zip(batch["ranks"], batch["answers"]):
+                pairs = ChunkPairs(_unpacked(ranks), tile_edges(growth))
+                rank_of = np.full(len(pairs.counts), -1)
+                for answer in answers:
+                    found = _unpacked(answer["found"])
+                    rank_of[pairs.slices[answer["tile"]]] = np.where(found >= 0, found + answer["start"], -1)
+                ranks = np.full(pairs.length, -1)
+                ranks[pairs.at] = rank_of[pairs.places]
+                made.append(_packed(ranks))
+            yield pd.DataFrame({"lang": batch["lang"], "chunk": batch["chunk"], "ranks": made})
+
+    own = answers.groupBy("chunk").agg(F.collect_list(F.struct("tile", "start", "found")).alias("answers"))
+    return chunks.join(own, "chunk").mapInPandas(rank, "lang string, chunk long, ranks binary")
 
 
 def frequent_phrases(chunks: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
     """Phrases of one to `max_words` words with at least `min_count` occurrences: (lang, phrase, n_words, n)."""
-    keys = ["word"]
-    ranked = stored(ranked_items(chunks, keys, min_count))
+    ranked = stored(ranked_words(chunks, min_count))
     word = F.col("word").cast("string")
     named = ranked.select("lang", "rank", "n", word.alias("phrase"), word.alias("last"))
     found = named.select("lang", "phrase", F.lit(1).alias("n_words"), "n")
+    # Ranks from r to r times a constant cover about as many words whatever r is, so rows of tiles grow evenly.
+    words = ranked.agg(F.sum("n")).first()[0] or 0
+    growth = 2 ** (COMMON_RANK_BITS / max(1.0, (words / TILE_WORDS) ** 0.5))
+    chunks = stored(ranked_chunks(chunks, ranked))
     for n_words in range(2, max_words + 1):
-        chunks = stored(paired_chunks(chunks, ranked, keys))
-        keys = ["first", "second"]
-        ranked = stored(ranked_items(chunks, keys, min_count))
+        tiles = stored(counted_tiles(tile_requests(chunks, growth), growth, min_count))
+        lists = tiles.filter("chunk is null")
+        before = Window.partitionBy("lang").orderBy(F.desc(F.col("n")[0]), "tile").rowsBetween(Window.unboundedPreceding, -1)
+        starts = lists.select("lang", "tile", F.coalesce(F.sum(F.size("n")).over(before), F.lit(0)).alias("start"))
+        pairs = F.posexplode(F.arrays_zip("first", "second", "n")).alias("place", "pair")
+        ranked = lists.select("lang", "tile", pairs).join(starts, ["lang", "tile"])
         heads = named.select("lang", F.col("rank").alias("first"), "phrase")
         tails = named.select("lang", F.col("rank").alias("second"), "last")
         named = stored(
-            ranked.join(heads, ["lang", "first"])
+            ranked.select("lang", (F.col("start") + F.col("place")).alias("rank"), "pair.*")
+            .join(heads, ["lang", "first"])
             .join(tails, ["lang", "second"])
             .select("lang", "rank", "n", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last")
         )
         found = found.unionByName(named.select("lang", "phrase", F.lit(n_words).alias("n_words"), "n"))
+        if n_words < max_words:
+            answers = tiles.filter("chunk is not null").join(starts, ["lang", "tile"])
+            chunks = stored(paired_chunks(chunks, answers.select("chunk", "tile", "start", "found"), growth))
     return found
 
 
@@ -256,7 +357,7 @@ def mine_collocations(docs: DataFrame, top: int = TOP_PHRASES, min_count: int =
     """
     chunks = stored(coded_chunks(docs))
     totals = chunks.groupBy("lang").agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
-    scored = score_phrases(frequent_phrases(chunks, min_count))
+    scored = score_phrases(stored(frequent_phrases(chunks, min_count)))
     order = (F.desc("score"), F.desc("a"), "phrase")
     # The best of each group first, so that no task orders all phrases of a language.
     within = Window.partitionBy("lang", "group").orderBy(*order)

@@ -97,6 +97,7 @@ def _expected_collocations(rows, top, least):
 @pytest.mark.parametrize("top, chunk_words", [(2_000, 1_500_000), (25, 300)])
 def test_collocations_equal_counting_every_phrase(docs, monkeypatch, top, chunk_words):
     monkeypatch.setattr(collocations, "CHUNK_WORDS", chunk_words)
+    monkeypatch.setattr(collocations, "TILE_WORDS", chunk_words)
     expected = _expected_collocations([(r["text"], r["lang"]) for r in docs.collect()], top, 5)
     assert len(expected) >= 2 * min(top, 50)
     assert sorted(map(tuple, collocations.mine_collocations(docs, top, 5).collect())) == expected
@@ -107,14 +108,16 @@ def test_collocations_of_texts_without_phrases(docs):
     assert collocations.mine_collocations(docs.filter("text is null")).count() == 0
 
 
-def test_pairs_are_counted_alike_in_dense_and_sparse_tiles():
+def test_tiles_are_counted_alike_dense_and_sparse():
     rng = np.random.default_rng(3)
-    common = rng.integers(1_000, 1_100, (2, 200_000))
-    rare = rng.integers(0, 1 << 31, (2, 5_000))
-    first, second = np.concatenate([common, rare, rare[:, :50]], axis=1)
-    pairs, counts, places = collocations.count_pairs(first, second)
-    assert dict(zip(pairs.tolist(), counts.tolist())) == Counter((first << 32 | second).tolist())
-    assert (pairs[places] == first << 32 | second).all()
+    addresses, counts = rng.integers(0, 500, 2_000), rng.integers(1, 9, 2_000)
+    expected = Counter()
+    for address, n in zip(addresses.tolist(), counts.tolist()):
+        expected[address] += n
+    for size in (500, 1 << 50):
+        distinct, totals, places = collocations.count_tile(addresses, counts, size)
+        assert {a: n for a, n in zip(distinct.tolist(), totals.tolist()) if n} == expected
+        assert (distinct[places] == addresses).all()
 
 
 def _expected_divergence(rows, top):
