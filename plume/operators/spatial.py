@@ -198,10 +198,19 @@ def locate_points(points: DataFrame, catchments: DataFrame, cell_size: float | N
     `points` needs `code`, `x` and `y` (not null); points in no catchment keep null catchment
     fields. The result does not depend on the cell size, only the amount of work does.
     """
+    edges, polygons = stored_polygons(catchments)
+    return match_points(points, edges, polygons, cell_size or typical_cell_size(polygons))
+
+
+def stored_polygons(catchments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges and measures of catchments, parsed once and kept in the shared checkpoint folder."""
     checkpoint_root(catchments.sparkSession)
     edges = catchment_edges(catchments).checkpoint(eager=True)
-    polygons = polygon_measures(edges).checkpoint(eager=True)
-    size = cell_size or typical_cell_size(polygons)
+    return edges, polygon_measures(edges).checkpoint(eager=True)
+
+
+def match_points(points: DataFrame, edges: DataFrame, polygons: DataFrame, size: float) -> DataFrame:
+    """`locate_points` on parsed polygons, with grid cells of side `size`."""
     cells = edge_cells(edges, polygons, size)
     keyed = points.select(
         "code", "x", "y", F.floor(F.col("x") / size).alias("cell_x"), F.floor(F.col("y") / size).alias("cell_y")

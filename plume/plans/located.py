@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plume import config
-from plume.operators import discharges, overlaps, spatial
+from plume.operators import discharges, nearest_border, overlaps, spatial
 from plume.operators.joins import bounded
 from plume.sources import tables as src
 
@@ -124,6 +124,30 @@ def unlocated_outlets(spark: SparkSession, tables: str, year: int = config.DEFAU
     return per_code.join(placed, "code", "left_anti")
 
 
+def override_suggestions(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
+    """The nearest catchment of every outlet location that lies in none, as a candidate for the override table.
+
+    Only catchments that the report can use count: with a valid polygon and a subbasin. Outlets with a usable
+    override are left out. `distance_m` is the distance to the catchment's border and `records` the number of
+    the location's discharge records.
+    """
+    catchments = src.catchments(spark, tables).filter(F.col("subbasin").isNotNull())
+    overridden = spatial.override_rows(src.overrides(spark, tables)).select("code")
+    records = year_discharges(spark, tables, year).join(bounded(overridden, store=False), "code", "left_anti")
+    points = records.groupBy("code", "x", "y").agg(F.count(F.lit(1)).alias("records"))
+    edges, polygons = spatial.stored_polygons(catchments)
+    size = spatial.typical_cell_size(polygons)
+    outside = spatial.match_points(points, edges, polygons, size).filter(F.col("cach_id").isNull())
+    outside = outside.select("code", "x", "y").join(points, ["code", "x", "y"]).checkpoint(eager=True)
+    usable = polygons.filter("valid").select(*spatial.CATCHMENT_FIELDS)
+    nearest = nearest_border.nearest_borders(outside, edges.join(usable.select("cach_id"), "cach_id", "left_semi"), size)
+    return (
+        nearest.join(bounded(usable, store=False), "cach_id")
+        .join(outside, ["code", "x", "y"])
+        .select("code", "x", "y", *spatial.CATCHMENT_FIELDS, "distance_m", "records")
+    )
+
+
 def border_outlets(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
     """Outlet locations inside more than one catchment (on shared borders or corners)."""
     matches = outlet_catchments(spark, tables, year).filter(F.col("cach_id").isNotNull())

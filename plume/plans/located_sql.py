@@ -172,6 +172,33 @@ SELECT code, count(*) AS records, count(DISTINCT (x, y)) AS locations
 FROM year_records WHERE code NOT IN (SELECT code FROM placed) GROUP BY code
 """
 
+# Every unplaced location against every edge; the nearest border wins, of equally near ones the lowest id.
+OVERRIDE_SUGGESTIONS = "WITH " + OUTLET_MATCHES_CTE + """,
+outside AS (
+    SELECT code, x, y, count(*) AS records FROM year_records r
+    WHERE code NOT IN (SELECT code FROM usable_overrides)
+      AND NOT EXISTS (SELECT 1 FROM outlet_matches m WHERE m.code = r.code AND m.x = r.x AND m.y = r.y AND m.subbasin IS NOT NULL)
+    GROUP BY code, x, y
+),
+along AS (
+    SELECT o.*, e.cach_id, e.x1, e.y1, e.x2 - e.x1 AS dx, e.y2 - e.y1 AS dy,
+        CASE WHEN e.x1 = e.x2 AND e.y1 = e.y2 THEN 0.0
+             ELSE greatest(0.0, least(1.0, ((o.x - x1) * (x2 - x1) + (o.y - y1) * (y2 - y1))
+                  / ((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) END AS t
+    FROM outside o, edges e JOIN polygon_measures m ON e.cach_id = m.cach_id AND m.valid AND m.subbasin IS NOT NULL
+),
+distances AS (
+    SELECT code, x, y, records, cach_id, min(sqrt((x - x1 - t * dx) ** 2 + (y - y1 - t * dy) ** 2)) AS distance_m
+    FROM along GROUP BY ALL
+),
+ties AS (
+    SELECT * FROM distances QUALIFY distance_m <= min(distance_m) OVER (PARTITION BY code, x, y) + 0.001
+)
+SELECT t.code, t.x, t.y, t.cach_id, c.subbasin, c.setup_name, c.gridcode, t.distance_m, t.records
+FROM (SELECT * FROM ties QUALIFY row_number() OVER (PARTITION BY code, x, y ORDER BY cach_id) = 1) t
+JOIN catchments c ON t.cach_id = c.cach_id
+"""
+
 BORDER_OUTLETS = "WITH " + OUTLET_MATCHES_CTE + """
 SELECT code, x, y, count(*) AS matches, list_sort(list(cach_id)) AS cach_ids
 FROM outlet_matches WHERE cach_id IS NOT NULL GROUP BY code, x, y HAVING count(*) >= 2

@@ -19,6 +19,7 @@ CASES = [
     ("located_loads", located.located_loads, located_sql.LOCATED_LOADS, ()),
     ("attach_basins", located.attach_basins, located_sql.ATTACH_BASINS, ()),
     ("unlocated_outlets", located.unlocated_outlets, located_sql.UNLOCATED_OUTLETS, ()),
+    ("override_suggestions", located.override_suggestions, located_sql.OVERRIDE_SUGGESTIONS, ()),
     ("border_outlets", located.border_outlets, located_sql.BORDER_OUTLETS, ()),
     ("catchment_discharge_summary", located.catchment_discharge_summary, located_sql.CATCHMENT_DISCHARGE_SUMMARY, ()),
     ("segment_lookup", located.segment_lookup, located_sql.SEGMENT_LOOKUP, ()),
