@@ -25,6 +25,25 @@ def channel_means(rows: DataFrame, keys: Sequence[str], measures=config.CHANNEL_
     )
 
 
+def channel_sums(rows: DataFrame, keys: Sequence[str], measures=config.CHANNEL_MEASURES) -> DataFrame:
+    """What the means of `channel_means` are made of: a sum and a count of values for each measure, and `years`."""
+    return rows.groupBy(*keys).agg(
+        *[F.sum(m).alias(f"sum_{m}") for m in measures],
+        *[F.count(m).alias(f"count_{m}") for m in measures],
+        F.count(F.lit(1)).alias("years"),
+    )
+
+
+def added_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial sums of the same groups added up."""
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in keys])
+
+
+def means_of_sums(sums: DataFrame, keys: Sequence[str], measures=config.CHANNEL_MEASURES) -> DataFrame:
+    """The rows of `channel_means` from complete sums."""
+    return sums.select(*keys, *[F.try_divide(f"sum_{m}", f"count_{m}").alias(m) for m in measures], "years")
+
+
 def with_nutrient_totals(means: DataFrame, rules: config.StudyRules = config.STUDY_RULES) -> DataFrame:
     """Add total N and P (sums of means), BOD7 and ammonium."""
     return means.withColumns(

@@ -77,15 +77,35 @@ def file_headers(tokens: DataFrame, measures=config.CHANNEL_MEASURES) -> DataFra
     return headers.select("path", "header_lines", (F.col("layout") != F.col("other")).alias("conflicting"), "layout.*")
 
 
-def classified_lines(lines: DataFrame, measures=config.CHANNEL_MEASURES) -> DataFrame:
+def merged_headers(headers: DataFrame) -> DataFrame:
+    """Rows of `file_headers` made from different lines of the same files, put together by the same rule."""
+    layout = F.struct(*[c for c in headers.columns if c not in ("path", "header_lines", "conflicting")])
+    merged = headers.groupBy("path").agg(
+        F.sum("header_lines").alias("header_lines"),
+        F.max("conflicting").alias("conflicting"),
+        F.min(layout).alias("layout"),
+        F.max(layout).alias("other"),
+    )
+    conflicting = (F.col("conflicting") | (F.col("layout") != F.col("other"))).alias("conflicting")
+    return merged.select("path", "header_lines", conflicting, "layout.*")
+
+
+def usable_headers(headers: DataFrame) -> DataFrame:
+    """Headers of the files that give data rows."""
+    return headers.filter(~F.col("conflicting") & (F.col("pos_yr") > 0))
+
+
+def classified_lines(lines: DataFrame, measures=config.CHANNEL_MEASURES, headers: DataFrame | None = None) -> DataFrame:
     """Lines of files with a usable header, with `kind` one of header, data, damaged or other.
 
+    `headers` (rows of `file_headers`) serve when the files' headers are not among `lines`.
+
     A data line has as many tokens as its header and integers under unit and yr; a line that
     starts with a number but has another token count is damaged.
     """
     tokens = tokenized(lines)
-    headers = bounded(file_headers(tokens, measures).filter(~F.col("conflicting") & (F.col("pos_yr") > 0)))
-    joined = tokens.join(headers, "path")
+    usable = bounded(usable_headers(file_headers(tokens, measures) if headers is None else headers))
+    joined = tokens.join(usable, "path")
     size = F.size("tokens")
 
     def token(position: Column) -> Column:

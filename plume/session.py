@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 # Version of the layout jobs keep in their state folders; state of another layout is not reused.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 
 def state_folder(spark: SparkSession, job: str, *inputs: str) -> str:

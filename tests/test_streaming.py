@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from plume import config
 from plume.plans import model_sql, register_sql, report
-from plume.streaming import impact_stream, model_incremental, register_latest
+from plume.session import state_folder
+from plume.streaming import impact_stream, model_incremental, register_latest, versions
 
 from .compare import assert_same_rows, compare_query
 from .conftest import data_dir, duck
@@ -43,8 +46,6 @@ def test_model_stream_counts_each_file_once(spark, tmp_path):
     paths = sorted(set(lines.column("path").to_pylist()))
     source = tmp_path / "model_files"
     source.mkdir()
-    import pyarrow.compute as pc
-
     halves = [paths[: len(paths) // 2], paths[len(paths) // 2 :]]
     first = lines.filter(pc.is_in(lines.column("path"), value_set=__import__("pyarrow").array(halves[0])))
     second = lines.filter(pc.is_in(lines.column("path"), value_set=__import__("pyarrow").array(halves[1])))
@@ -56,6 +57,29 @@ def test_model_stream_counts_each_file_once(spark, tmp_path):
     compare_query(result, duck(folder), model_sql.MODEL_LOADS)
 
 
+def test_model_stream_adds_to_sums_without_reading_earlier_lines(spark, tmp_path):
+    """Lines in random order over three batches, most data lines before their header; then all files again."""
+    folder = data_dir("sf0.01")
+    lines = pq.read_table(f"{folder}/channel_files.parquet")
+    headers = lines.filter(pc.match_substring(lines.column("line"), "flo_out"))
+    rest = _chunks(lines.filter(pc.invert(pc.match_substring(lines.column("line"), "flo_out"))), 2)
+    source = tmp_path / "model_lines"
+    source.mkdir()
+    for name, part in (("a", rest[0]), ("b", headers), ("c", rest[1])):
+        _land(source, f"{name}.parquet", part)
+        result = model_incremental.model_output_incremental(spark, folder, source=str(source))
+        if name == "a":
+            assert result.count() == 0
+    compare_query(result, duck(folder), model_sql.MODEL_LOADS)
+    state = state_folder(
+        spark, "model_output_incremental", str(source), folder, config.DEFAULT_SCENARIO, config.DEFAULT_VARIANT, config.MODEL_ROOT
+    )
+    assert versions.read_buckets(spark, f"{state}/waiting", model_incremental.WAITING_SCHEMA).count() == 0
+    _land(source, "again.parquet", lines)
+    result = model_incremental.model_output_incremental(spark, folder, source=str(source))
+    compare_query(result, duck(folder), model_sql.MODEL_LOADS)
+
+
 def test_impact_stream_equals_report_on_latest_register(spark, tmp_path):
     folder = data_dir("sf0.01")
     register = pq.read_table(f"{folder}/discharge_register.parquet")
@@ -133,13 +157,8 @@ def test_register_upsert_table_is_order_free_and_rerun_safe(spark, tmp_path):
 
 def test_model_stream_upserts_only_the_arriving_setup(spark, tmp_path):
     import pyarrow as pa
-    import pyarrow.compute as pc
     from pyspark.sql import functions as F
 
-    from plume import config
-    from plume.session import state_folder
-    from plume.streaming import versions
-
     folder = data_dir("sf0.01")
     lines = pq.read_table(f"{folder}/channel_files.parquet")
     wanted = model_incremental.expected_paths(spark, folder, config.DEFAULT_SCENARIO, config.DEFAULT_VARIANT, config.MODEL_ROOT)
