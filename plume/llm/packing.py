@@ -17,7 +17,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,9 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words whose ids a Python worker remembers.
-CACHED_WORDS = 700_000
+# Memory for the words whose ids a Python worker remembers, and about what a word takes besides its text and ids.
+CACHED_BYTES = 48 << 20
+WORD_OVERHEAD = 190
 
 # Pieces of one length that are numbered together.
 PIECES_PER_GROUP = 2_000
@@ -48,6 +49,7 @@ class WordEncoder:
     def __init__(self, tokenizer_path: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.known: dict[str, bytes] = {}
+        self.held = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -57,34 +59,45 @@ class WordEncoder:
         words = _folded(text or "").replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {}
+            if self.held > CACHED_BYTES:
+                self.known, self.held = {}, 0
                 new = set(words)
             self._learn(new)
+            self.held += sum(5 * len(word) + WORD_OVERHEAD for word in new)
         return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
         # A comma or full stop after a letter or digit is always a token of its own.
-        closed = [w for w in words if w[-1:] in (",", ".") and w[-2:-1].isalnum()]
+        closed = [w for w in words if w[-1:] in (",", ".") and _ends_in_letter_or_digit(w[:-1])]
         plain = words.difference(closed).union(w[:-1] for w in closed).difference(self.known)
         letters = [w for w in plain if w.isalpha()]
         others = [*plain.difference(letters), ",", "."]
-        for word, made in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = np.array(made.ids, dtype="<u4").tobytes()
-        # Words of letters only are encoded together; each ends at a token with an end-of-word mark.
+        # Words of letters only are encoded together; nearly all of them end at their only end-of-word mark.
         groups = [letters[at : at + 64] for at in range(0, len(letters), 64)]
         joined = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
         for group, made in zip(groups, joined):
             ids = np.array(made.ids, dtype="<u4")
             ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
-            self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+            if len(ends) == len(group):
+                self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, [0, *ends[:-1]], ends))))
+            else:  # a letter came apart into a letter and a mark, which is a word to the tokenizer
+                others += group
+        for word, made in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(made.ids, dtype="<u4").tobytes()
         for word in closed:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
 
+def _ends_in_letter_or_digit(word: str) -> bool:
+    """Whether it does in the form that the tokenizer splits, where some letters are a letter and a mark."""
+    return word[-1:].isalnum() and (word.isascii() or normalize("NFC", word).lower()[-1:].isalnum())
+
+
 def _folded(text: str) -> str:
     """The text in lower case, or unchanged where folding it before normalisation could change its tokens."""
     lower = text.lower()
+    if "<|" in lower:  # special tokens are found before the tokenizer folds the text
+        return text
     if text.isascii() or "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
         return lower
     return text

@@ -46,8 +46,10 @@ REPORTING = frozenset(
     "said says wrote writes called quoted reported dit écrit selon sagte schrieb laut dijo escribió según".split()
 )
 
-# Automaton moves and judged words that a Python worker remembers.
-REMEMBERED = 500_000
+# Automaton moves and judged words that a task remembers, and the letters of the longest word among them.
+REMEMBERED_MOVES = 200_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_LETTERS = 40
 
 _WORD = re.compile(r"\w+")
 _MARK = re.compile(r"[\"“”«»„\n]")
@@ -151,7 +153,7 @@ class LexiconMatcher:
     def match(self, word: str) -> float:
         """Weight of the best matching term, halved for an edit; 0 without a match."""
         stem = max((self.stems.get(word[:size], 0.0) for size in self.stem_lengths if len(word) > size), default=0.0)
-        if len(self.moves) > REMEMBERED:
+        if len(self.moves) > REMEMBERED_MOVES:
             self._forget()
         state = 1
         for letter in word:
@@ -177,13 +179,14 @@ class TextJudge:
         text = (text or "").lower()
         words = _WORD.findall(text)
         distinct = set(words)
-        if len(self.judged) > REMEMBERED:
+        if len(self.judged) > REMEMBERED_WORDS:
             self.judged, self.weights = set(), {}
-        for word in distinct - self.judged:
+        new = distinct - self.judged
+        for word in new:
             weight = self.matcher.match(word)
             if weight:
                 self.weights[word] = weight
-        self.judged |= distinct
+        self.judged.update(word for word in new if len(word) <= REMEMBERED_LETTERS)
         if self.weights.keys().isdisjoint(distinct):
             return 0.0, 0.0, 0.0
         matches = self._in_context(text, words)

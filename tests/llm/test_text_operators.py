@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -133,6 +134,21 @@ def test_packing_keeps_every_token_in_place(docs, monkeypatch):
     assert packing.pack_pieces(packing.token_pieces(docs.limit(0), path)).count() == 0
 
 
+def test_word_encoder_equals_the_tokenizer(monkeypatch):
+    """Every letter and mark within and at the end of words, and random mixtures of characters that change when folded."""
+    monkeypatch.setattr(packing, "CACHED_BYTES", 200_000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    encoder, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    every = [chr(c) for c in range(0x20, 0x1F000) if unicodedata.category(chr(c))[0] in "LMN"]
+    texts = [" ".join(f"a{c}b x{c}, {c}." for c in every[at : at + 50]) for at in range(0, len(every), 50)]
+    rng = random.Random(8)
+    odd = [*"İΣσςß,.'½Ⅷ٣\u0307\u0301\u0958\u095c\u09df\u212b\n\t\xa0 aB1", "e\u0301", " ", " ", "হয়", "सड़क", "<|endoftext|>", "<|EndOfText|>", "'S"]
+    texts += ["".join(rng.choices(odd, k=30)) for _ in range(4_000)]
+    for text in texts:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == expected, repr(text)
+
+
 def test_packing_plan_is_close_to_full():
     rng = random.Random(5)
     counts = {n: rng.randrange(1, 40) for n in range(1, 2049, 7)}
