@@ -11,6 +11,7 @@ model turns these figures into a score.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plume.llm.near_duplicates import similar_groups
+from plume.llm.near_duplicates import BITS, MINIMA, SIMILAR_PERCENT, signatures
 from plume.llm.tables import read_table, stored
 
 # Labelled documents of each class that a model is fitted on, at most (about; chosen by a hash).
@@ -244,13 +245,43 @@ def _candidate_terms(texts: pd.Series) -> pd.Series:
     return texts.map(candidate_terms)
 
 
+def copy_groups(sketches: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """A group number for each text of a sample; near copies, by the estimate of their sketches, share one.
+
+    Row i of `sketches` and `bands` belongs to text i. Only texts that agree in a band are compared.
+    """
+    planes = sketches.view(np.uint64).reshape(len(sketches), BITS, -1)
+    most = (1 - 1 / 2**BITS) * (1 - SIMILAR_PERCENT / 100) * MINIMA
+    group = np.arange(len(sketches))
+    order = np.argsort(bands, axis=None, kind="stable")
+    starts = np.flatnonzero(np.diff(bands.ravel()[order], prepend=0))
+    for bucket in np.split(order // bands.shape[1], starts[starts > 0]):
+        for text in bucket:
+            other = bucket[group[bucket] != group[text]]
+            if not len(other):
+                continue
+            differ = np.bitwise_or.reduce(planes[other] ^ planes[text], axis=1)
+            near = other[np.bitwise_count(differ).sum(axis=1) <= most]
+            group[np.isin(group, group[near])] = group[text]
+    return group
+
+
 def with_origins(sample: DataFrame) -> DataFrame:
-    """`sample` with the group of near copies that a text belongs to (origin), and whether it has others (copied)."""
+    """`sample` with the group of near copies that a text belongs to (origin), and whether it has others (copied).
+
+    The sample has a bounded number of texts, so their sketches are grouped in one place. A text without
+    words is a group of its own.
+    """
     key = F.xxhash64("text")
-    groups = stored(similar_groups(sample.select(key.alias("doc_id"), "text").distinct()))
-    sizes = groups.groupBy(F.col("component_id").alias("origin")).agg((F.count(F.lit(1)) > 1).alias("copied"))
-    origins = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("origin")).join(sizes, "origin")
-    return sample.withColumn("key", key).join(origins, "key").drop("key")
+    rows = signatures(sample.select(key.alias("doc_id"), "text").distinct()).filter("bands is not null").collect()
+    width = MINIMA * BITS // 64
+    sketches = np.array([r["sketch"] for r in rows], dtype=np.int64).reshape(-1, width)
+    groups = copy_groups(sketches, np.array([r["bands"] for r in rows], dtype=np.int64).reshape(len(rows), -1)) if rows else []
+    sizes = Counter(int(g) for g in groups)
+    origins = [(r["doc_id"], rows[g]["doc_id"], sizes[int(g)] > 1) for r, g in zip(rows, groups)]
+    known = sample.sparkSession.createDataFrame(origins, "key long, origin long, copied boolean")
+    joined = sample.withColumn("key", key).join(F.broadcast(known), "key", "left")
+    return joined.withColumns({"origin": F.coalesce("origin", "key"), "copied": F.coalesce("copied", F.lit(False))}).drop("key")
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:

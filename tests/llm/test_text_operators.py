@@ -285,3 +285,15 @@ def test_line_keys_compare_by_trimmed_ascii_case():
         None,
         hashlib.blake2b("Ä long line".encode(), digest_size=16).digest(),
     ]
+
+
+def test_copies_in_the_toxicity_sample_share_an_origin(spark):
+    base = sentence(1, 400).split()
+    copies = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 200, 4)]
+    texts = [*copies, *(sentence(i, 80) for i in range(300, 340)), " ".join(base[:200]), None, "", "one"]
+    sample = spark.createDataFrame([(text, 0) for text in texts], "text string, toxic int")
+    found = {r["text"]: (r["origin"], r["copied"]) for r in toxicity.with_origins(sample).collect()}
+    assert len(found) == len(texts)
+    assert len({found[text] for text in copies}) == 1 and found[copies[0]][1]
+    others = [found[text] for text in texts if text not in copies]
+    assert len({origin for origin, _ in others}) == len(others) and not any(copied for _, copied in others)
