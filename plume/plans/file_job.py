@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,8 @@ def report_from_files(
 ) -> DataFrame:
     """The impact report of every year that has a register file, with the year in `register_year`.
 
-    Catchments, segments and overrides come from `tables`. Every year has its own longest period and outlets.
+    Catchments, segments and overrides come from `tables`. Every year has its own longest period and outlet
+    locations, but all years are located and matched together.
     These folders are written under `out` and must not exist yet:
 
     - `point_source_loads/{year}/`: the year's report as a CSV with the presentation headers
@@ -49,9 +49,8 @@ def report_from_files(
     checked = discharges.rejection_reason(discharges.typed_register(register))
     checked.filter("reason is not null").write.parquet(f"{out}/register_quarantine")
 
-    reports = []
+    reports = report.build_yearly_reports(spark, tables, register, loads).checkpoint()
     for year in register_files(spark, register_folder):
-        impact = report.build_impact_report(spark, tables, year=year, register=register, model=loads).checkpoint()
-        report_csv.write_report_csv(impact, f"{out}/point_source_loads/{year}")
-        reports.append(impact.select(F.lit(year).alias("register_year"), "*"))
-    return reduce(DataFrame.unionByName, reports)
+        of_year = reports.filter(F.col("register_year") == year).drop("register_year")
+        report_csv.write_report_csv(of_year, f"{out}/point_source_loads/{year}")
+    return reports

@@ -74,6 +74,25 @@ def located_records(
     return attach_matches(records, placed_matches(spark, tables, records), rules.match)
 
 
+def located_years(
+    spark: SparkSession, tables: str, register: DataFrame, rules: config.StudyRules = config.STUDY_RULES
+) -> DataFrame:
+    """`located_records` of every register year in one plan, with the year in `register_year`.
+
+    The outlet locations of all years are placed in one join. A record takes the matches of the locations that
+    its outlet reported in the same year, so every year comes out as if it were reported alone.
+    """
+    records = discharges.located(discharges.discharge_records(register, None, rules=rules))
+    locations = records.select("register_year", "code", "x", "y").distinct()
+    placed = locations.join(placed_matches(spark, tables, records), ["code", "x", "y"])
+    keys = ["register_year", "code"]
+    if rules.match == "code_and_location":
+        keys += ["x", "y"]
+        lowest = placed.groupBy(*keys).agg(F.min(F.struct(*spatial.CATCHMENT_FIELDS)).alias("m"))
+        placed = lowest.select(*keys, "m.*")
+    return records.join(bounded(placed.select(*keys, *spatial.CATCHMENT_FIELDS)), keys).select("register_year", *LOCATED_COLUMNS)
+
+
 def outlet_catchments(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
     """Point-in-polygon match of each distinct outlet location to all catchments containing it."""
     return outlet_matches(spark, tables, year_discharges(spark, tables, year))

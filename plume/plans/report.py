@@ -60,6 +60,15 @@ def build_impact_report(
     return with_codes.select(*config.REPORT_COLUMNS)
 
 
+def build_yearly_reports(
+    spark: SparkSession, tables: str, register: DataFrame, model: DataFrame, rules: config.StudyRules = config.STUDY_RULES
+) -> DataFrame:
+    """The impact report of every year in `register`, in one plan, with the year in `register_year`."""
+    located = located_plans.located_years(spark, tables, register, rules)
+    shared = report.with_share(report.attach_model_loads(located, model))
+    return report.attach_segments(shared, src.segments(spark, tables)).select("register_year", *config.REPORT_COLUMNS)
+
+
 def impact_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each located discharge record's share of the modelled load in its channel, with segment codes."""
     return build_impact_report(spark, tables)
