@@ -3,10 +3,12 @@
 Catchments are read from WKT into a table of ring edges, one row per edge, hash-partitioned by
 `cach_id`; polygon measures are then aggregations that need no further shuffle.
 
-Spark has no spatial predicate, so the point-in-polygon join is an equi-join on grid cells.
+Spark has no spatial predicate, so the point-in-polygon join is an equi-join on grid cells. The
+grid has several layers, each with cells four times as wide as the layer below, and every polygon
+uses the layer that fits its own size. So a very wide polygon covers no more cells than a small one.
 Every edge is copied to the cells whose points cast a ray (towards +x) that may cross it: the
 cells of its row band from the polygon's left edge up to the edge itself. A point falls in
-exactly one cell. After the equi-join each (point, polygon, part) counts its ray crossings and
+exactly one cell of every layer in use. After the equi-join each (point, polygon, part) counts its ray crossings and
 checks whether the point lies on an edge; an odd count in some part, or a point on an edge, is a
 match. The counts are partially aggregated before their shuffle, and no candidate pair is ever
 tested by a nested loop.
@@ -14,7 +16,9 @@ tested by a nested loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plume.functions import geometry as G
@@ -26,6 +30,9 @@ CATCHMENT_FIELDS = ("cach_id", "subbasin", "setup_name", "gridcode")
 # Cell bounds are widened by this fraction of the cell size, so rounding never drops a needed edge.
 _CELL_MARGIN = 1e-9
 
+# The cells of a grid layer are this many times as wide as those of the layer below.
+_LAYER_FACTOR = 4.0
+
 
 def catchment_edges(catchments: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per ring edge of each catchment, hash-partitioned by `cach_id` into `partitions`
@@ -145,61 +152,72 @@ def catchment_geometry(catchments: DataFrame) -> DataFrame:
     return measures.join(catchments.select("cach_id", "wkt"), "cach_id")
 
 
-def typical_cell_size(polygons: DataFrame, default: float = 1000.0) -> float:
-    """Grid cell size from the data: the approximate median of the polygons' larger box side.
+def extent(polygons: DataFrame) -> Column:
+    """The larger side of a polygon's bounding box."""
+    return F.greatest(polygons["max_x"] - polygons["min_x"], polygons["max_y"] - polygons["min_y"])
 
-    With cells about as large as a typical polygon, each polygon covers a handful of cells and
-    each cell holds a handful of polygons, whatever the scale of the layer.
-    """
-    extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    value = polygons.filter("valid").select(F.percentile_approx(extent, 0.5).alias("size")).first()["size"]
+
+def typical_cell_size(polygons: DataFrame, default: float = 1000.0) -> float:
+    """Grid cell size from the data: the approximate median extent of the polygons."""
+    value = polygons.filter("valid").select(F.percentile_approx(extent(polygons), 0.5).alias("size")).first()["size"]
     return float(value) if value and value > 0 else default
 
 
-def ray_cells(edges: DataFrame, cell_size: float, columns=("cach_id", "part", "x1", "y1", "x2", "y2")) -> DataFrame:
-    """Copy each edge to every grid cell whose rightward rays may meet it.
+def grid_layer(width: Column, cell_size: float = 1.0) -> Column:
+    """The grid layer whose cells are about `width` wide, where those of layer 0 are `cell_size` wide."""
+    ratio = F.greatest(width / F.lit(float(cell_size)), F.lit(1e-6))
+    return F.round(F.log(ratio) / F.lit(math.log(_LAYER_FACTOR))).cast("int")
+
+
+def layer_size(layer: Column, cell_size: float = 1.0) -> Column:
+    """Side of the cells of a grid layer."""
+    return F.pow(F.lit(_LAYER_FACTOR), layer) * F.lit(float(cell_size))
+
 
-    `edges` needs `poly_min_x`, the left side of the edge's polygon. The cells are those of the
-    edge's row band from the polygon's leftmost column to the edge's rightmost one.
+def used_layers(polygons: DataFrame) -> list[int]:
+    """The grid layers in `layer`: a handful, since every layer stands for a range of polygon sizes."""
+    return sorted(r["layer"] for r in polygons.select("layer").distinct().collect()) or [0]
+
+
+def point_cells(points: DataFrame, layers: list[int], cell_size: float = 1.0, x: str = "x", y: str = "y") -> DataFrame:
+    """Every point once for each layer, with the cell (layer, cell_x, cell_y) that it falls in."""
+    size = layer_size(F.col("layer"), cell_size)
+    return points.withColumn("layer", F.explode(F.array(*map(F.lit, layers)))).withColumns(
+        {"cell_x": F.floor(F.col(x) / size), "cell_y": F.floor(F.col(y) / size)}
+    )
+
+
+def ray_cells(edges: DataFrame, columns: tuple[str, ...], cell_size: float = 1.0) -> DataFrame:
+    """Copy each edge to every grid cell of its layer whose rightward rays may meet it.
+
+    `edges` needs `layer` and `poly_min_x`, the left side of the edge's polygon. The cells are those of
+    the edge's row band from the polygon's leftmost column to the edge's rightmost one.
     """
-    size = float(cell_size)
+    size = layer_size(F.col("layer"), cell_size)
     margin = size * _CELL_MARGIN
-    rows = edges.select(
-        *columns,
-        "poly_min_x",
-        F.explode(
-            F.sequence(
-                F.floor((F.least("y1", "y2") - margin) / size), F.floor((F.greatest("y1", "y2") + margin) / size)
-            )
-        ).alias("cell_y"),
-    )
-    return rows.select(
-        F.explode(
-            F.sequence(F.floor(F.col("poly_min_x") / size), F.floor((F.greatest("x1", "x2") + margin) / size))
-        ).alias("cell_x"),
-        "cell_y",
-        *columns,
-    )
+    rows = F.sequence(F.floor((F.least("y1", "y2") - margin) / size), F.floor((F.greatest("y1", "y2") + margin) / size))
+    banded = edges.select(*columns, "layer", "poly_min_x", F.explode(rows).alias("cell_y"))
+    cells = F.sequence(F.floor((F.col("poly_min_x") - margin) / size), F.floor((F.greatest("x1", "x2") + margin) / size))
+    return banded.select("layer", F.explode(cells).alias("cell_x"), "cell_y", *columns)
 
 
-def edge_cells(edges: DataFrame, polygons: DataFrame, cell_size: float) -> DataFrame:
+def edge_cells(edges: DataFrame, polygons: DataFrame, cell_size: float = 1.0) -> DataFrame:
     """Edges of valid polygons copied to every grid cell whose rightward rays may meet them.
 
-    Rows (cell_x, cell_y, cach_id, part, x1, y1, x2, y2).
+    `polygons` needs `layer`. Rows (layer, cell_x, cell_y, cach_id, part, x1, y1, x2, y2).
     """
-    boxes = polygons.filter("valid").select("cach_id", F.col("min_x").alias("poly_min_x"))
-    usable = edges.join(boxes, "cach_id").select("cach_id", "part", "x1", "y1", "x2", "y2", "poly_min_x")
-    return ray_cells(usable, cell_size)
+    boxes = polygons.filter("valid").select("cach_id", "layer", F.col("min_x").alias("poly_min_x"))
+    usable = edges.join(boxes, "cach_id").select("cach_id", "part", "x1", "y1", "x2", "y2", "layer", "poly_min_x")
+    return ray_cells(usable, ("cach_id", "part", "x1", "y1", "x2", "y2"), cell_size)
 
 
-def locate_points(points: DataFrame, catchments: DataFrame, cell_size: float | None = None) -> DataFrame:
+def locate_points(points: DataFrame, catchments: DataFrame, cell_size: float = 1.0) -> DataFrame:
     """Left point-in-polygon join: every point with each catchment containing it, boundary included.
 
     `points` needs `code`, `x` and `y` (not null); points in no catchment keep null catchment
     fields. The result does not depend on the cell size, only the amount of work does.
     """
-    edges, polygons = stored_polygons(catchments)
-    return match_points(points, edges, polygons, cell_size or typical_cell_size(polygons))
+    return match_points(points, *stored_polygons(catchments), cell_size)
 
 
 def stored_polygons(catchments: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -209,13 +227,11 @@ def stored_polygons(catchments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, polygon_measures(edges).checkpoint(eager=True)
 
 
-def match_points(points: DataFrame, edges: DataFrame, polygons: DataFrame, size: float) -> DataFrame:
-    """`locate_points` on parsed polygons, with grid cells of side `size`."""
-    cells = edge_cells(edges, polygons, size)
-    keyed = points.select(
-        "code", "x", "y", F.floor(F.col("x") / size).alias("cell_x"), F.floor(F.col("y") / size).alias("cell_y")
-    )
-    candidates = keyed.join(cells, ["cell_x", "cell_y"], "left")
+def match_points(points: DataFrame, edges: DataFrame, polygons: DataFrame, cell_size: float = 1.0) -> DataFrame:
+    """`locate_points` on parsed polygons; the cells of grid layer 0 are `cell_size` wide."""
+    layered = polygons.withColumn("layer", grid_layer(extent(polygons), cell_size))
+    keyed = point_cells(points.select("code", "x", "y"), used_layers(layered.filter("valid")), cell_size)
+    candidates = keyed.join(edge_cells(edges, layered, cell_size), ["layer", "cell_x", "cell_y"], "left")
     x, y = F.col("x"), F.col("y")
     edge = (F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"))
     # The cell is no grouping key, so the join's partitions may be split where a cell is crowded.

@@ -155,11 +155,10 @@ def override_suggestions(spark: SparkSession, tables: str, year: int = config.DE
     records = year_discharges(spark, tables, year).join(bounded(overridden, store=False), "code", "left_anti")
     points = records.groupBy("code", "x", "y").agg(F.count(F.lit(1)).alias("records"))
     edges, polygons = spatial.stored_polygons(catchments)
-    size = spatial.typical_cell_size(polygons)
-    outside = spatial.match_points(points, edges, polygons, size).filter(F.col("cach_id").isNull())
+    outside = spatial.match_points(points, edges, polygons).filter(F.col("cach_id").isNull())
     outside = outside.select("code", "x", "y").join(points, ["code", "x", "y"]).checkpoint(eager=True)
     usable = polygons.filter("valid").select(*spatial.CATCHMENT_FIELDS)
-    nearest = nearest_border.nearest_borders(outside, edges.join(usable.select("cach_id"), "cach_id", "left_semi"), size)
+    nearest = nearest_border.nearest_borders(outside, edges.join(usable.select("cach_id"), "cach_id", "left_semi"), spatial.typical_cell_size(polygons))
     return (
         nearest.join(bounded(usable, store=False), "cach_id")
         .join(outside, ["code", "x", "y"])

@@ -9,13 +9,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plume import config
-from plume.operators import report, upsert
+from plume.operators import report, spatial, upsert
+from plume.operators.joins import bounded
 from plume.plans import located as located_plans
 from plume.plans import model as model_plans
 from plume.session import state_folder
-from plume.sources import report_csv
+from plume.sources import map_layer, report_csv
 from plume.sources import tables as src
 
+# What names a channel of the watershed model.
+CHANNEL = ("subbasin", "setup_name", "gridcode")
+
+# Shares this close, relative to the largest, count as equal.
+EQUAL_SHARES = 1e-9
+
 
 def _matched(
     spark,
@@ -117,9 +124,12 @@ def report_export(spark: SparkSession, tables: str, out: str | None = None) -> D
 
 def channel_point_source_totals(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
     """Summed located point-source load per channel and pollutant against the channel's modelled load."""
-    matched = _matched(spark, tables, year, config.DEFAULT_SCENARIO, config.DEFAULT_VARIANT)
-    keys = ["subbasin", "setup_name", "gridcode", "pollutant_name"]
-    totals = matched.groupBy(*keys).agg(
+    return channel_totals(_matched(spark, tables, year, config.DEFAULT_SCENARIO, config.DEFAULT_VARIANT))
+
+
+def channel_totals(matched: DataFrame) -> DataFrame:
+    """`channel_point_source_totals` of located records with their modelled load."""
+    totals = matched.groupBy(*CHANNEL, "pollutant_name").agg(
         F.sum("load").alias("point_load"),
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("code").alias("outlets"),
@@ -129,6 +139,37 @@ def channel_point_source_totals(spark: SparkSession, tables: str, year: int = co
     return totals.withColumn("share", share)
 
 
+def channel_impact_map(spark: SparkSession, tables: str, out: str | None = None, year: int = config.DEFAULT_YEAR) -> DataFrame:
+    """Every catchment with its channel's outlets and largest point-source share, also written as a map layer.
+
+    The layer goes to `out`, which must not exist yet, or to a new folder under the shared checkpoint folder.
+    Catchments whose polygon is invalid are in the result but not in the layer. Of pollutants with equal shares
+    (to one part in 10^9) the first name is taken.
+    """
+    matched = _matched(spark, tables, year, config.DEFAULT_SCENARIO, config.DEFAULT_VARIANT)
+    matched = matched.select("code", *CHANNEL, "pollutant_name", "load", "load_kg_y").checkpoint(eager=True)
+    # One entry for each studied pollutant at most.
+    shares = channel_totals(matched).filter(F.col("share").isNotNull()).groupBy(*CHANNEL).agg(
+        F.max("share").alias("top_share"), F.collect_list(F.struct("share", "pollutant_name")).alias("shares")
+    )
+    equal = F.filter("shares", lambda s: s["share"] >= F.col("top_share") - F.abs("top_share") * EQUAL_SHARES)
+    top = shares.select(*CHANNEL, "top_share", F.array_min(F.transform(equal, lambda s: s["pollutant_name"])).alias("top_pollutant"))
+    outlets = matched.groupBy(*CHANNEL).agg(F.countDistinct("code").alias("outlets"))
+
+    catchments = src.catchments(spark, tables)
+    for side in (outlets, top):
+        named = bounded(side.select(*(F.col(c).alias(f"of_{c}") for c in CHANNEL), *side.columns[len(CHANNEL) :]))
+        same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in CHANNEL]
+        catchments = catchments.join(named, same, "left").drop(*(f"of_{c}" for c in CHANNEL))
+    result = catchments.select(
+        "cach_id", *CHANNEL, F.coalesce("outlets", F.lit(0)).cast("long").alias("outlets"), "top_share", "top_pollutant", "wkt"
+    ).checkpoint(eager=True)
+    valid = spatial.catchment_geometry(result).filter("valid").select("cach_id")
+    target = out or f"{state_folder(spark, 'channel_impact_map', os.path.abspath(tables))}/{uuid.uuid4().hex}/layer"
+    map_layer.write_map_layer(result.join(valid, "cach_id", "left_semi"), target, "channel_impact")
+    return result
+
+
 def top_outlets_by_share(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The k records with the largest share of their channel's modelled load, per pollutant.
 
@@ -180,5 +221,3 @@ def share_quantiles_approx(spark: SparkSession, tables: str, accuracy: int = 100
         F.col("q")[2].alias("p75"),
         F.col("q")[3].alias("p95"),
     )
-
-

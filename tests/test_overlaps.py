@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from plume.operators import overlaps
+from plume.operators.nearest_border import border_cells
 from plume.plans import located
 
 from .conftest import data_dir
@@ -36,6 +37,31 @@ def test_overlap_areas(spark, cell_size):
         assert abs(area - want) < 1e-6
 
 
+def test_overlaps_within_a_setup(spark):
+    setups = [(i, "A", "S" if i in (1, 2, 5) else None, g, w) for i, _, _, g, w in POLYGONS]
+    df = spark.createDataFrame(setups, "cach_id bigint, subbasin string, setup_name string, gridcode bigint, wkt string")
+    got = sorted((r["cach_a"], r["cach_b"]) for r in overlaps.overlap_areas(df, within="setup_name").collect())
+    assert got == [(1, 2), (4, 8)]
+
+
+def _edge_pairs(spark, corners):
+    """Cells that edges of two made-up round polygons are copied to, and pairs of edges that share one."""
+    angles = np.linspace(0, 2 * np.pi, corners, endpoint=False)
+    x, y = 1000 * np.cos(angles), 1000 * np.sin(angles)
+    rows = [
+        (p, 0, 0, i, float(x[i] + 500 * p), float(y[i]), float(x[(i + 1) % corners] + 500 * p), float(y[(i + 1) % corners]))
+        for p in (0, 1)
+        for i in range(corners)
+    ]
+    edges = spark.createDataFrame(rows, "cach_id long, part int, ring int, i int, x1 double, y1 double, x2 double, y2 double")
+    cells = border_cells(edges, overlaps.mean_length(edges), overlaps.EDGE_KEYS)
+    return cells.groupBy("cell_x", "cell_y").count().selectExpr("sum(count * count)").first()[0]
+
+
+def test_edge_pairs_grow_with_the_edges_and_not_their_square(spark):
+    assert _edge_pairs(spark, 2000) < 12 * _edge_pairs(spark, 200)
+
+
 def test_neighbours_sharing_borders_do_not_overlap(spark):
     result = located.catchment_overlaps(spark, data_dir("sf0.01"))
     assert result.columns == ["cach_a", "cach_b", "overlap_area"]

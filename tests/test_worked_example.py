@@ -161,6 +161,22 @@ def test_join_does_not_depend_on_cell_size(spark, area, cell_size):
     assert (1006, 301) in located
 
 
+def test_wide_polygon_covers_few_cells(spark):
+    # Made-up catchments: many small squares and one that is as wide as all of them together.
+    squares = [(i, 0, 1000 * i, 1000) for i in range(300)] + [(300, 0, 0, 300_000)]
+    shapes = [
+        (i, "A", "S", i, f"POLYGON(({x} {y},{x + w} {y},{x + w} {y + w},{x} {y + w},{x} {y}))") for i, y, x, w in squares
+    ]
+    catchments = spark.createDataFrame(shapes, "cach_id long, subbasin string, setup_name string, gridcode long, wkt string")
+    edges, polygons = spatial.stored_polygons(catchments)
+    layered = polygons.withColumn("layer", spatial.grid_layer(spatial.extent(polygons)))
+    copies = spatial.edge_cells(edges, layered).groupBy("cach_id").count().agg({"count": "max"}).first()[0]
+    assert copies <= 40
+    points = spark.createDataFrame([(1, 5_500.0, 500.0), (2, 7_000.0, 200_000.0), (3, -1.0, 0.0)], "code long, x double, y double")
+    found = sorted((r["code"], -1 if r["cach_id"] is None else r["cach_id"]) for r in spatial.locate_points(points, catchments).collect())
+    assert found == [(1, 5), (1, 300), (2, 300), (3, -1)]
+
+
 def test_join_does_not_depend_on_ring_direction(spark, area):
     catchments = spark.read.parquet(f"{area}/catchments.parquet")
 
