@@ -31,7 +31,7 @@ _NORMAL = bytes(
 )
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-HITS = "array<struct<start_word:int,end_word:int,item_id:long>>"
+PASSAGES = "array<struct<start_word:int,end_word:int,start:int,end:int>>"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -42,9 +42,10 @@ def words_of(text: str | None) -> list[bytes]:
 def build_automaton(items: list[tuple[int, str]], window: int = WINDOW_WORDS) -> ahocorasick.Automaton | None:
     """One automaton over the windows of all items; None if no item has a word.
 
-    A pattern is the window's words between single spaces, so it only matches whole words.
+    A pattern is the window's words between single spaces, so it only matches whole words. It leads to the
+    ids of all items that hold it, kept once for each distinct window.
     """
-    owners: dict[str, set[int]] = defaultdict(set)
+    owners: dict[str, set[int | None]] = defaultdict(set)
     length: dict[str, int] = {}
     for item_id, text in items:
         words = words_of(text)
@@ -57,37 +58,35 @@ def build_automaton(items: list[tuple[int, str]], window: int = WINDOW_WORDS) ->
         return None
     automaton = ahocorasick.Automaton()
     for pattern, ids in owners.items():
-        automaton.add_word(pattern, (len(pattern), length[pattern], sorted(ids)))
+        automaton.add_word(pattern, (len(pattern), length[pattern], tuple(ids)))
     automaton.make_automaton()
     return automaton
 
 
-def find_windows(text: str | None, automaton: ahocorasick.Automaton | None) -> tuple[int, list[tuple[int, int, int]]]:
-    """Word count of a text and every window occurrence as (first word, end word, item_id)."""
+def find_windows(
+    text: str | None, automaton: ahocorasick.Automaton | None
+) -> tuple[int, list[tuple[int, int]], set[int | None]]:
+    """Word count of a text, every window occurrence as (first word, end word), and the items that hold one."""
     words = words_of(text)
-    hits: list[tuple[int, int, int]] = []
+    hits: list[tuple[int, int]] = []
+    found: dict[int, tuple] = {}
     if automaton is not None and words:
         normal = (b" " + b" ".join(words) + b" ").decode("latin-1")
         counted, place = 0, 0
-        for end, (size, n_words, ids) in automaton.iter(normal):
+        for end, (_, n_words, ids) in automaton.iter(normal):
             # Words that end before this match does: one for each space after the first.
             counted += normal.count(" ", place, end + 1)
             place = end + 1
             last = counted - 1
-            hits.extend((last - n_words, last, item_id) for item_id in ids)
-    return len(words), hits
+            hits.append((last - n_words, last))
+            found[id(ids)] = ids
+    return len(words), hits, set().union(*found.values())
 
 
-def character_spans(text: str, hits: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Character offsets in the original text of the passages that the hits cover, merged."""
-    places = [m.span() for m in _WORD.finditer(text)]
-    return [(places[a][0], places[b - 1][1]) for a, b in merge_words(hits)]
-
-
-def merge_words(hits: list) -> list[tuple[int, int]]:
+def merge_words(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Word ranges covered by any hit, merged where they touch or overlap."""
     merged: list[list[int]] = []
-    for start, end in sorted((h[0], h[1]) for h in hits):
+    for start, end in sorted(hits):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
@@ -95,8 +94,17 @@ def merge_words(hits: list) -> list[tuple[int, int]]:
     return [(a, b) for a, b in merged]
 
 
+def passages_of(text: str, hits: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """The passages that hits cover: first and end word, and first and end character in the original text."""
+    places = [m.span() for m in _WORD.finditer(text)] if hits else []
+    return [(a, b, places[a][0], places[b - 1][1]) for a, b in merge_words(hits)]
+
+
 def scan_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """`docs` with a column `__scan`: n_words, n_hit (words in any window) and the items found.
+    """`docs` with a column `__scan`: n_words, n_hit (words in any window), the items found and their passages.
+
+    Passages have offsets in words and in characters of the original text; those of different parts (see below)
+    may overlap. Items without an id are found too and appear as one null among the items.
 
     The items behind one automaton are bounded in bytes. A larger benchmark is split by item, and
     each part scans the text again within the same pass over the documents, so no shuffle is needed.
@@ -104,30 +112,35 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("text is not null")
     parts = max(1, -(-side_size(items)[1] // ITEM_BYTES_PER_SCAN))
-    scanned, hits = docs, []
+    scanned = docs
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         scanned = scanned.withColumn(f"__scan_{part}", _scan(docs.sparkSession, [tuple(r) for r in rows], window)("text"))
-        hits.append(F.col(f"__scan_{part}.hits"))
-    words = F.array_distinct(F.flatten(F.transform("__hits", lambda h: F.sequence(h["start_word"], h["end_word"] - 1))))
+    passages, found = (F.concat(*(F.col(f"__scan_{part}.{c}") for part in range(parts))) for c in ("passages", "items"))
+    words = F.array_distinct(F.flatten(F.transform("__passages", lambda h: F.sequence(h["start_word"], h["end_word"] - 1))))
     summary = F.struct(
         F.col("__scan_0.n_words").alias("n_words"),
         F.size(words).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.transform("__hits", lambda h: h["item_id"]))).alias("items"),
+        F.array_sort(F.array_distinct(found)).alias("items"),
+        F.array_sort(F.array_distinct("__passages")).alias("passages"),
     )
-    scanned = scanned.withColumn("__hits", F.concat(*hits)).withColumn("__scan", summary)
-    return scanned.drop("__hits", *(f"__scan_{part}" for part in range(parts)))
+    scanned = scanned.withColumn("__passages", passages).withColumn("__scan", summary)
+    return scanned.drop("__passages", *(f"__scan_{part}" for part in range(parts)))
 
 
 def _scan(spark: SparkSession, items: list[tuple[int, str]], window: int):
-    """Column function giving a text's word count and its window occurrences for one part of the items."""
+    """Column function giving a text's word count, passages and items for one part of the items."""
     shared = spark.sparkContext.broadcast(items)
 
-    @F.pandas_udf(f"n_words long, hits {HITS}")
+    @F.pandas_udf(f"n_words long, passages {PASSAGES}, items array<long>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = build_automaton(shared.value, window)
         for texts in batches:
-            yield pd.DataFrame([find_windows(text, automaton) for text in texts], columns=["n_words", "hits"])
+            rows = []
+            for text in texts:
+                n_words, hits, items = find_windows(text, automaton)
+                rows.append((n_words, passages_of(text, hits), list(items)))
+            yield pd.DataFrame(rows, columns=["n_words", "passages", "items"])
 
     return scan
 
@@ -150,4 +163,5 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.size("__scan.items").cast("long").alias("n_items"),
         F.sha2(names.cast("binary"), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
+        "__scan.passages",
     )

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,14 +32,14 @@ PASSES = 2
 # Probability of a letter that no piece covers.
 UNKNOWN = 1e-7
 
-# Letters of a piece at most, and of a word; longer words are judged in parts.
-PIECE_LETTERS = 8
+# Letters of a word at most; longer words are judged in parts.
 WORD_LETTERS = 40
 
 # Words whose probabilities a Python worker remembers.
 REMEMBERED = 400_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters only: signs such as ½, ² or Ⅷ are numbers.
+_WORD = regex.compile(r"\p{L}+")
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -51,7 +52,7 @@ def read_vocabulary(path: str) -> list[str]:
     with open(path, "rb") as lines:
         for line in lines:
             piece = base64.b64decode(line.split()[0]).decode("utf-8", "ignore").lower()
-            if piece.strip().isalpha() and len(piece) <= PIECE_LETTERS and piece[1:].isalpha() | (len(piece) == 1):
+            if piece.strip().isalpha() and piece[1:].isalpha() | (len(piece) == 1):
                 pieces.add(piece)
     return sorted(pieces)
 
@@ -76,6 +77,11 @@ class LanguageModel:
     pieces: dict[str, int]
     table: np.ndarray
 
+    @cached_property
+    def longest(self) -> int:
+        """Letters of the longest piece."""
+        return max(map(len, self.pieces), default=0)
+
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Words of equal length together, with their places in the list."""
@@ -85,12 +91,12 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
         yield places, [words[i] for i in places]
 
 
-def _piece_rows(words: list[str], pieces: dict[str, int]) -> dict[tuple[int, int], np.ndarray]:
+def _piece_rows(words: list[str], model: LanguageModel) -> dict[tuple[int, int], np.ndarray]:
     """For words of one length, the row of the piece between every two places, where any word has one."""
     found = {}
     for end in range(1, len(words[0]) + 1):
-        for start in range(max(0, end - PIECE_LETTERS), end):
-            rows = np.array([pieces.get(word[start:end], 0) for word in words])
+        for start in range(max(0, end - model.longest), end):
+            rows = np.array([model.pieces.get(word[start:end], 0) for word in words])
             if rows.any():
                 found[start, end] = rows
     return found
@@ -102,7 +108,7 @@ def _forward(size: int, rows: dict[tuple[int, int], np.ndarray], table: np.ndarr
     sums[0] = 1.0
     for end in range(1, size + 1):
         sums[end] = UNKNOWN * sums[end - 1]
-        for start in range(max(0, end - PIECE_LETTERS), end):
+        for start in range(end):
             if (start, end) in rows:
                 sums[end] += sums[start] * table[rows[start, end]]
     return sums
@@ -112,7 +118,7 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     """Log probability of every word in every language."""
     scores = np.zeros((len(words), len(model.languages)))
     for places, group in _by_length(words):
-        sums = _forward(len(group[0]), _piece_rows(group, model.pieces), model.table, len(group))
+        sums = _forward(len(group[0]), _piece_rows(group, model), model.table, len(group))
         scores[places] = np.log(np.maximum(sums[-1], 1e-300))
     return scores
 
@@ -122,14 +128,14 @@ def expected_pieces(words: list[str], counts: np.ndarray, language: int, model:
     table = model.table[:, [language]]
     expected = np.zeros(len(table))
     for places, group in _by_length(words):
-        size, rows = len(group[0]), _piece_rows(group, model.pieces)
+        size, rows = len(group[0]), _piece_rows(group, model)
         ahead = _forward(size, rows, table, len(group))[:, :, 0]
         weight = counts[places] / np.maximum(ahead[-1], 1e-300)
         behind = np.zeros_like(ahead)
         behind[size] = 1.0
         for start in range(size - 1, -1, -1):
             behind[start] = UNKNOWN * behind[start + 1]
-            for end in range(start + 1, min(size, start + PIECE_LETTERS) + 1):
+            for end in range(start + 1, size + 1):
                 if (start, end) in rows:
                     rest = table[rows[start, end], 0] * behind[end]
                     behind[start] += rest

@@ -23,8 +23,10 @@ RULES = [
 ]
 
 DAMPING = 0.85
-ROUNDS = 12
-ROUNDS_PER_CHECKPOINT = 3
+ROUNDS_PER_CHECKPOINT = 5
+
+# Scores are spread until no more than this share of them is still on its way.
+TOLERANCE = 0.01
 
 # A host belongs with its parent domain as much as one link each way would say.
 PARENT_LINKS = 1
@@ -73,27 +75,32 @@ def host_links(pages: DataFrame) -> DataFrame:
     return every.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank: (host, score) from `seeds` (host, seed), whose weights are brought to 1.
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank of every `kind` on its own: (kind, host, score).
 
-    What reaches a host without links onward is not passed on. No seeds give an empty result.
+    It starts at `seeds` (kind, host, seed), whose weights are brought to 1 for each kind, and follows `links`
+    (kind, source, target, weight) until the scores settle and every host that links lead to is reached, however
+    far away. What reaches a host without links onward is not passed on.
     """
-    total = seeds.agg(F.sum("seed")).first()[0]
-    if not total:
-        return seeds.select("host", F.lit(0.0).alias("score"))
-    start = stored(seeds.select("host", (F.col("seed") / total).alias("score")))
-    onward = links.groupBy("source").agg(F.sum("weight").alias("all"))
-    shares = stored(links.join(onward, "source").select("source", "target", (F.col("weight") / F.col("all")).alias("share")))
-    scores = start
-    for turn in range(1, rounds + 1):
-        passed = shares.join(scores.withColumnRenamed("host", "source"), "source").select(
-            F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
-        )
-        back = start.select("host", (F.col("score") * (1 - DAMPING)).alias("score"))
-        scores = passed.unionByName(back).groupBy("host").agg(F.sum("score").alias("score"))
-        if turn % ROUNDS_PER_CHECKPOINT == 0 or turn == rounds:
-            scores = stored(scores)
-    return scores
+    # One row for each kind.
+    totals = F.broadcast(seeds.groupBy("kind").agg(F.sum("seed").alias("total")))
+    start = stored(seeds.join(totals, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("score")))
+    onward = links.groupBy("kind", "source").agg(F.sum("weight").alias("all"))
+    share = (F.col("weight") / F.col("all")).alias("share")
+    shares = stored(links.join(onward, ["kind", "source"]).select("kind", "source", "target", share))
+    scores, reached, moving = start, -1, 1.0
+    while True:
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            passed = shares.join(scores.withColumnRenamed("host", "source"), ["kind", "source"]).select(
+                "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
+            )
+            back = start.withColumn("score", F.col("score") * (1 - DAMPING))
+            scores = passed.unionByName(back).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+            moving *= DAMPING
+        scores = stored(scores)
+        before, reached = reached, scores.count()
+        if reached == before and moving <= tolerance or reached == 0:
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -105,12 +112,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     rule, verdict = rule_for("host", "path", rules)
     ruled = placed.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("by_rule"))
     links = stored(host_links(placed))
-    seeds = stored(ruled.filter("by_rule is not null").groupBy("host", "by_rule").agg(F.count(F.lit(1)).alias("seed")))
-    trust = spread(links, seeds.filter("by_rule = 'allow'").select("host", "seed"))
-    against = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
-    distrust = spread(against, seeds.filter("by_rule = 'block'").select("host", "seed"))
-    judged = trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host", "full")
-    judged = judged.na.fill(0.0, ["trust", "distrust"])
+    seeds = ruled.filter("by_rule is not null").groupBy(F.col("by_rule").alias("kind"), "host").agg(F.count(F.lit(1)).alias("seed"))
+    against = links.select(F.lit("block").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    scores = spread(links.select(F.lit("allow").alias("kind"), "*").unionByName(against), seeds)
+    judged = scores.groupBy("host").agg(
+        F.sum(F.when(F.col("kind") == "allow", F.col("score")).otherwise(0.0)).alias("trust"),
+        F.sum(F.when(F.col("kind") == "block", F.col("score")).otherwise(0.0)).alias("distrust"),
+    )
     by_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
     return ruled.join(judged, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", by_host).alias("verdict"), "trust", "distrust"

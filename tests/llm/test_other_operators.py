@@ -93,3 +93,11 @@ def test_urls_follow_rules_and_then_trust(spark):
         10: ("unknown.io", "", None, "allow"),
     }
     assert url_trust.judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_distrust_reaches_hosts_at_any_distance(spark):
+    chain = [f"site{i}.org" for i in range(40)] + ["bad.net"]
+    pages = [(i, f"https://{host}/", f'<a href="//{after}/">') for i, (host, after) in enumerate(zip(chain, chain[1:]))]
+    pages += [(90, "https://bad.net/es/", None), (91, "https://other.org/", None)]
+    judged = url_trust.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["page_id"] for r in judged.collect() if r["verdict"] == "allow"} == {91}

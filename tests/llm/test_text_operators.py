@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import unicodedata
 import zlib
 
@@ -89,7 +90,7 @@ def test_lines_stay_in_the_first_document_and_return_after_deletion(docs):
 def test_windows_of_benchmark_items_are_found(spark):
     passage = sentence(3, 20)
     items = spark.createDataFrame(
-        [(1, passage), (10, "Short item!"), (2, None), (3, " . "), (4, passage)], "item_id long, text string"
+        [(1, passage), (10, "Short item!"), (2, None), (3, " . "), (4, passage), (None, "short item")], "item_id long, text string"
     )
     words = passage.split()
     texts = [
@@ -104,14 +105,12 @@ def test_windows_of_benchmark_items_are_found(spark):
     assert [(found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) for i in range(5)] == [
         (16, 14, [1, 4]),
         (12, 0, []),
-        (6, 4, [10]),
+        (6, 4, [10, None]),
         (0, 0, []),
         (0, 0, []),
     ]
-    automaton = decontamination.build_automaton([(1, passage)])
-    _, hits = decontamination.find_windows(texts[0], automaton)
-    [(start, end)] = decontamination.character_spans(texts[0], hits)
-    assert texts[0][start:end] == " - ".join(words[2:16]).upper()
+    [place] = found[0]["passages"]
+    assert texts[0][place["start"] : place["end"]] == " - ".join(words[2:16]).upper()
 
 
 def test_packing_keeps_every_token_in_place(docs, monkeypatch):
@@ -204,12 +203,46 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     model = language.fit_languages(docs.filter("doc_id < 50"), vocabulary)
     judged = docs.filter("doc_id >= 50").select("lang", language.predict_language(model).alias("p")).collect()
     assert all(r["p"]["lang"] == r["lang"] and 0 <= r["p"]["score"] <= 1 for r in judged)
-    odd = spark.createDataFrame([(t,) for t in (None, "", "12 !?")], "text string")
-    assert [tuple(r["p"]) for r in odd.select(language.predict_language(model).alias("p")).collect()] == [("und", 0.0)] * 3
+    odd = spark.createDataFrame([(t,) for t in (None, "", "12 !?", "½ ² Ⅷ")], "text string")
+    assert [tuple(r["p"]) for r in odd.select(language.predict_language(model).alias("p")).collect()] == [("und", 0.0)] * 4
     empty = language.fit_languages(docs.limit(0), vocabulary)
     assert docs.limit(1).select(language.predict_language(empty).alias("p")).first()["p"]["lang"] == "und"
 
 
+def test_contaminated_documents_equal_comparing_all_windows(spark, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    items = [(r["item_id"], r["text"]) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
+    windows = {}
+    for item, text in items:
+        words = _ascii_words(text)
+        for i in range(max(1, len(words) - 12) if words else 0):
+            windows.setdefault(tuple(words[i : i + 13]), set()).add(item)
+    sizes = {len(w) for w in windows}
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_SCAN", 20_000)
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = decontamination.contaminated_documents(spark, folder).collect()
+    assert {r["doc_id"] for r in rows} == set(texts)
+    for row in rows:
+        words = _ascii_words(texts[row["doc_id"]])
+        hits = [(i, i + n) for n in sizes for i in range(len(words) - n + 1) if tuple(words[i : i + n]) in windows]
+        covered = {i for a, b in hits for i in range(a, b)}
+        found = set().union(*(windows[tuple(words[a:b])] for a, b in hits))
+        assert (row["n_words"], row["n_hit"], row["n_items"]) == (len(words), len(covered), len(found))
+        names = ",".join(sorted(str(i) for i in found if i is not None))
+        assert row["items_sha256"] == hashlib.sha256(names.encode()).hexdigest()
+        assert row["contaminated"] == (len(covered) > 0 and 20 * len(covered) >= len(words))
+
+
+def _ascii_words(text: str | None) -> list[str]:
+    lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def test_pieces_of_any_length_are_read():
+    vocabulary = language.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY_FILE))
+    assert max(map(len, vocabulary)) > 12
+
+
 def test_forward_pass_sums_over_all_segmentations():
     pieces = {"a": 1, "b": 2, "ab": 3, "ba": 4}
     table = np.array([[0.0], [0.1], [0.2], [0.3], [0.4]])
