@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,11 +35,13 @@ UNKNOWN = 1e-7
 # Letters of a word at most; longer words are judged in parts.
 WORD_LETTERS = 40
 
+# Characters of text that are judged together, about; a longer text is judged alone.
+JUDGED_CHARACTERS = 1_000_000
+
 # Words whose probabilities a Python worker remembers.
 REMEMBERED = 400_000
 
-# Letters only: signs such as ½, ² or Ⅷ are numbers.
-_WORD = regex.compile(r"\p{L}+")
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 def read_vocabulary(path: str) -> list[str]:
@@ -57,11 +59,20 @@ def read_vocabulary(path: str) -> list[str]:
     return sorted(pieces)
 
 
+def letter_runs(text: str) -> Iterator[str]:
+    """Every run of letters. Signs such as ½, ² or Ⅷ are numbers and end a run."""
+    for word in _WORD.findall(text):
+        if word.isalpha():
+            yield word
+        else:
+            yield from "".join(c if c.isalpha() else " " for c in word).split()
+
+
 def words_of(text: str | None) -> list[str]:
     """The lower-case words of a text, letters only, each after a space that marks its start."""
     return [
         f" {word[at : at + WORD_LETTERS]}"
-        for word in _WORD.findall((text or "").lower())
+        for word in letter_runs((text or "").lower())
         for at in range(0, len(word), WORD_LETTERS)
     ]
 
@@ -96,9 +107,9 @@ def _piece_rows(words: list[str], model: LanguageModel) -> dict[tuple[int, int],
     found = {}
     for end in range(1, len(words[0]) + 1):
         for start in range(max(0, end - model.longest), end):
-            rows = np.array([model.pieces.get(word[start:end], 0) for word in words])
-            if rows.any():
-                found[start, end] = rows
+            rows = [model.pieces.get(word[start:end], 0) for word in words]
+            if any(rows):
+                found[start, end] = np.array(rows)
     return found
 
 
@@ -241,7 +252,9 @@ def predict_language(model: LanguageModel, text: str = "text"):
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         judge = LanguageJudge(model)
         for texts in batches:
-            judged = [j for at in range(0, len(texts), 200) for j in judge.judge(list(texts[at : at + 200]))]
+            # Texts are judged together, about a million characters at a time.
+            sizes = texts.map(lambda text: len(text or "")).cumsum() // JUDGED_CHARACTERS
+            judged = [j for _, group in texts.groupby(sizes.to_numpy(), sort=False) for j in judge.judge(list(group))]
             yield pd.DataFrame(judged, columns=["lang", "score"])
 
     return predict(F.col(text))
