@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plume import config
 from plume.functions import pollutants
 from plume.operators import discharges, upsert
+from plume.operators.medians import exact_medians
 from plume.sources import tables as src
 
 
@@ -77,3 +78,33 @@ def pollutant_name_variants(spark: SparkSession, tables: str) -> DataFrame:
     )
     candidates = names.filter(~F.col("raw_name").isin(known)).withColumn("folded", pollutants.fold_name(F.col("raw_name")))
     return candidates.join(F.broadcast(targets), "folded").select("raw_name", "target", F.col("rows").cast("bigint"))
+
+
+# Ratios this close to a limit, relatively, are not beyond it.
+RATIO_TOLERANCE = 1e-9
+
+
+def suspect_discharges(spark: SparkSession, tables: str, factor: float = 100.0, least_records: int = 3) -> DataFrame:
+    """Current records whose amount is over `factor` times, or under 1 / `factor` of, what their outlet usually reports.
+
+    Wrong units and misplaced decimal commas look like that. An amount is volume times concentration. It is compared
+    with the median of all years for the same outlet and pollutant, where there are at least `least_records` records.
+    """
+    current = discharges.keep_studied(discharges.typed_register(upsert.latest_rows(src.register(spark, tables))))
+    amounts = current.filter(F.col("wastewater_volume") > 0).withColumn(
+        "amount", F.col("wastewater_volume") * F.col("avg_concentration")
+    )
+    usual = exact_medians(amounts, ("code", "pollutant_name"), "amount").filter(F.col("n") >= least_records)
+    compared = amounts.join(usual, ["code", "pollutant_name"]).withColumn("ratio", F.col("amount") / F.col("median"))
+    high, low = factor * (1 + RATIO_TOLERANCE), (1 - RATIO_TOLERANCE) / factor
+    return compared.filter((F.col("ratio") > high) | (F.col("ratio") < low)).select(
+        "code",
+        "period",
+        F.col("raw_name").alias("reported_name"),
+        "pollutant_name",
+        "register_year",
+        "wastewater_volume",
+        "avg_concentration",
+        F.col("median").alias("typical_amount"),
+        "ratio",
+    )
