@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plume import config
@@ -277,6 +277,31 @@ def channel_yearly_loads(spark: SparkSession, tables: str, scenario: str = confi
     return table.select("subbasin", "setup_name", "gridcode", "yr", "pollutant_name", "load_kg_y")
 
 
+# Flows this close to a channel's lowest, relatively, count as equally low.
+EQUAL_FLOWS = 1e-9
+
+
+def driest_year_loads(spark: SparkSession, tables: str, scenario: str = config.DEFAULT_SCENARIO) -> DataFrame:
+    """Modelled load per channel and pollutant in the model year with the channel's lowest mean flow.
+
+    Columns subbasin, setup_name, gridcode, pollutant_name, load_kg_y, dry_year and dry_flow. Of equally dry years the
+    first is taken; channels without any flow are left out.
+    """
+    rows = _all_rows(spark, tables).filter(
+        (F.col("scenario") == F.lit(scenario)) & (F.col("variant") == F.lit(config.DEFAULT_VARIANT))
+    )
+    channel = ["subbasin", "setup_name", "unit"]
+    yearly = channels.channel_means(rows.filter(F.col("yr").isNotNull()), [*channel, "yr"]).filter(F.col("flo_out").isNotNull())
+    # A channel has one row for each model year here.
+    lowest = F.min("flo_out").over(Window.partitionBy(*channel))
+    dry = yearly.withColumn("lowest", lowest).filter(F.col("flo_out") <= F.col("lowest") + F.abs("lowest") * EQUAL_FLOWS)
+    means = [*config.CHANNEL_MEASURES, "yr"]
+    first = dry.groupBy(*channel).agg(F.min_by(F.struct(*means), "yr").alias("m")).select(*channel, "m.*")
+    keys = ["subbasin", "setup_name", "dry_year", "dry_flow"]
+    named = first.withColumnRenamed("yr", "dry_year").withColumn("dry_flow", F.col("flo_out"))
+    return channels.pollutant_table(named, keys)
+
+
 def channel_load_trend(spark: SparkSession, tables: str, scenario: str = config.DEFAULT_SCENARIO, at_year: int = 2020) -> DataFrame:
     """Least-squares trend of yearly modelled load per channel and pollutant, and its value at a year."""
     yearly = channel_yearly_loads(spark, tables, scenario).filter(F.col("load_kg_y").isNotNull())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plume import config
+from plume.functions import loads
 from plume.operators import report, spatial, upsert
 from plume.operators.joins import bounded
 from plume.plans import located as located_plans
@@ -139,6 +140,25 @@ def channel_totals(matched: DataFrame) -> DataFrame:
     return totals.withColumn("share", share)
 
 
+def low_flow_impact(spark: SparkSession, tables: str, year: int = config.DEFAULT_YEAR) -> DataFrame:
+    """Concentration that point sources alone cause in each channel in its driest model year.
+
+    `source_mg_l` dilutes the channel's located load in that year's flow and `river_mg_l` the channel's own modelled
+    load. Channels without a modelled flow keep their row, with nulls.
+    """
+    totals = channel_point_source_totals(spark, tables, year).select(*CHANNEL, "pollutant_name", "point_load")
+    dry = bounded(model_plans.driest_year_loads(spark, tables))
+    return totals.join(dry, [*CHANNEL, "pollutant_name"], "left").select(
+        *CHANNEL,
+        "pollutant_name",
+        "point_load",
+        "dry_year",
+        "dry_flow",
+        loads.load_to_concentration(F.col("point_load"), F.col("dry_flow")).alias("source_mg_l"),
+        loads.load_to_concentration(F.col("load_kg_y"), F.col("dry_flow")).alias("river_mg_l"),
+    )
+
+
 def channel_impact_map(spark: SparkSession, tables: str, out: str | None = None, year: int = config.DEFAULT_YEAR) -> DataFrame:
     """Every catchment with its channel's outlets and largest point-source share, also written as a map layer.
 
