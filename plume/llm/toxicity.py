@@ -311,8 +311,12 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Ridge-penalised logistic regression by Newton steps; both classes weigh the same."""
-    if not len(labels) or labels.min() == labels.max():
+    """Ridge-penalised logistic regression by Newton steps; both classes weigh the same.
+
+    Where the examples teach nothing (one class only, or no match in any of them), a text without matches
+    scores low and matches raise the score.
+    """
+    if not len(labels) or labels.min() == labels.max() or not features.any():
         return (-4.0, 1.0, 1.0, 0.5)
     x = np.column_stack([np.ones(len(features)), features])
     importance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))

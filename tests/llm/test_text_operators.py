@@ -302,6 +302,14 @@ def test_rare_toxic_terms_stay_and_chance_words_of_copies_do_not(spark):
     assert {"blorgh", "zorvek"} <= lexicon.keys() and "quillon" not in lexicon
 
 
+def test_few_examples_leave_texts_clean(spark):
+    texts = [(i, sentence(i)) for i in range(40)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i, _ in texts], "doc_id long, toxic int")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert all(r["s"] < 0.5 for r in docs.select(toxicity.toxicity_score(model).alias("s")).collect())
+
+
 def test_quotations_of_any_length_are_paired():
     long = '"' + "reed " * 200 + '"'
     text = f'a {long} b "c" „d“ «e\n» "" “f”'
