@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plume import config
@@ -13,25 +13,36 @@ from plume.functions import loads, pollutants
 SETUP_KEYS = ("subbasin", "setup_name")
 
 
+# Values of this size, and zero, are summed as decimals with 18 places: their sums are exact, so they do not
+# depend on the order of rows, and ten billion of them still fit.
+EXACT_SIZES = (1e-9, 1e10)
+EXACT_VALUE = "decimal(28,18)"
+
+
 def channel_means(rows: DataFrame, keys: Sequence[str], measures=config.CHANNEL_MEASURES) -> DataFrame:
     """Unweighted mean of each measure over a group's data lines, skipping missing values.
 
     `years` counts the group's data lines, repeats included. Spark aggregates partially on each
     partition before the shuffle, so a setup holding many lines does not overload one task.
+    The means are the same to the last bit in whatever order the lines come (see `EXACT_SIZES`).
     """
-    return rows.groupBy(*keys).agg(
-        *[F.avg(m).alias(m) for m in measures],
-        F.count(F.lit(1)).alias("years"),
-    )
+    return means_of_sums(channel_sums(rows, keys, measures), keys, measures)
 
 
 def channel_sums(rows: DataFrame, keys: Sequence[str], measures=config.CHANNEL_MEASURES) -> DataFrame:
-    """What the means of `channel_means` are made of: a sum and a count of values for each measure, and `years`."""
-    return rows.groupBy(*keys).agg(
-        *[F.sum(m).alias(f"sum_{m}") for m in measures],
-        *[F.count(m).alias(f"count_{m}") for m in measures],
-        F.count(F.lit(1)).alias("years"),
-    )
+    """What the means of `channel_means` are made of: sums and a count of values for each measure, and `years`.
+
+    `sum_` is the exact sum of the values within `EXACT_SIZES`, `rest_` the floating-point sum of the others.
+    """
+    sums = []
+    for m in measures:
+        exact = (F.col(m) == 0) | F.abs(m).between(*EXACT_SIZES)
+        sums += [
+            F.sum(F.when(exact, F.col(m).cast(EXACT_VALUE))).alias(f"sum_{m}"),
+            F.sum(F.when(~exact, F.col(m))).alias(f"rest_{m}"),
+            F.count(m).alias(f"count_{m}"),
+        ]
+    return rows.groupBy(*keys).agg(*sums, F.count(F.lit(1)).alias("years"))
 
 
 def added_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +52,12 @@ def added_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def means_of_sums(sums: DataFrame, keys: Sequence[str], measures=config.CHANNEL_MEASURES) -> DataFrame:
     """The rows of `channel_means` from complete sums."""
-    return sums.select(*keys, *[F.try_divide(f"sum_{m}", f"count_{m}").alias(m) for m in measures], "years")
+
+    def mean(m: str) -> Column:
+        total = F.coalesce(F.col(f"sum_{m}").cast("double"), F.lit(0.0)) + F.coalesce(f"rest_{m}", F.lit(0.0))
+        return F.try_divide(total, F.col(f"count_{m}")).alias(m)
+
+    return sums.select(*keys, *[mean(m) for m in measures], "years")
 
 
 def with_nutrient_totals(means: DataFrame, rules: config.StudyRules = config.STUDY_RULES) -> DataFrame:

@@ -42,8 +42,11 @@ HEADERS_SCHEMA = _schema(
 SUMS_SCHEMA = _schema(
     path=T.StringType(),
     unit=T.LongType(),
-    **{f"sum_{m}": T.DoubleType() for m in _MEASURES},
-    **{f"count_{m}": T.LongType() for m in _MEASURES},
+    **{
+        name: kind
+        for m in _MEASURES
+        for name, kind in ((f"sum_{m}", T.DecimalType(38, 18)), (f"rest_{m}", T.DoubleType()), (f"count_{m}", T.LongType()))
+    },
     years=T.LongType(),
 )
 SETUP_BUCKET_KEY = list(channels.SETUP_KEYS)
