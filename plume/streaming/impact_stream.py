@@ -5,8 +5,10 @@ record, bucketed by outlet code), then rewrites the report rows whose inputs cha
 report is bucketed by outlet code like the register, and an outlet's report rows depend only on
 that outlet's records, its placement and the static tables, so only the buckets the batch
 touched are rebuilt. One input can change every row of the year: the longest reporting period,
-which prorates every load. The job therefore keeps the year's longest period per version and
-rebuilds all buckets when it moves. The static model loads are computed once per state folder.
+which prorates every load. The job therefore keeps the longest period of every bucket, measures it
+again for the buckets a batch touched, and rebuilds all buckets only when the longest of all moves.
+A replaced record can so make the period shorter again without a scan of the whole register.
+The static model loads are computed once per state folder.
 """
 
 from __future__ import annotations
@@ -55,11 +57,17 @@ MODEL_SCHEMA = T.StructType(
 )
 
 
-def year_longest(register: DataFrame, year: int) -> list[tuple[int, int]]:
-    """The year's longest kept period as (register_year, max_days); one row at most reaches the driver."""
+def bucket_longest(register: DataFrame, year: int, buckets: int) -> DataFrame:
+    """(bucket, register_year, max_days): the longest kept period of the year among the outlets of each bucket."""
     kept = discharges.keep_studied(discharges.typed_register(register.filter(F.col("register_year") == F.lit(year))))
-    rows = discharges.longest_periods(kept).collect()
-    return sorted((row["register_year"], row["max_days"]) for row in rows)
+    keyed = kept.withColumn("bucket", versions.bucket_of(["code"], buckets))
+    return keyed.groupBy("bucket", "register_year").agg(F.max("time_dif").alias("max_days"))
+
+
+def year_longest(spark: SparkSession, longest_root: str, version: int) -> list[tuple[int, int]]:
+    """The longest period of all buckets as (register_year, max_days), as of a version; one row at most reaches the driver."""
+    stored = versions.read_buckets(spark, longest_root, LONGEST_SCHEMA, at_most=version)
+    return [tuple(row) for row in stored.groupBy("register_year").agg(F.max("max_days")).collect()]
 
 
 def static_model_loads(spark: SparkSession, tables: str, state: str, scenario: str, variant: str) -> DataFrame:
@@ -92,17 +100,16 @@ def impact_report_stream(
     def rebuild(register_root: str, version: int, touched: list[int]) -> None:
         if not touched:
             return
-        current = versions.read_buckets(spark, register_root, upsert.REGISTER_SCHEMA, at_most=version)
-        longest = year_longest(current, year)
-        before = versions.read_version(spark, longest_root, LONGEST_SCHEMA, at_most=version - 1).collect()
-        moved = longest != sorted((row["register_year"], row["max_days"]) for row in before)
+        changed = versions.read_buckets(spark, register_root, upsert.REGISTER_SCHEMA, at_most=version, buckets=touched)
+        versions.write_buckets(bucket_longest(changed, year, buckets), longest_root, version, touched, buckets)
+        longest = year_longest(spark, longest_root, version)
+        moved = longest != year_longest(spark, longest_root, version - 1)
         rebuilt = list(range(buckets)) if moved else touched
         records = versions.read_buckets(spark, register_root, upsert.REGISTER_SCHEMA, at_most=version, buckets=rebuilt)
         longest_df = spark.createDataFrame(longest, LONGEST_SCHEMA)
         rows = build_impact_report(spark, tables, year=year, register=records, longest=longest_df, model=model)
         keyed = rows.withColumn("bucket", versions.bucket_of(["code"], buckets))
         versions.write_buckets(keyed, report_root, version, rebuilt, buckets)
-        versions.write_version(longest_df, longest_root, version)
 
     start_register_stream(
         spark, path, state, on_register=rebuild, max_files_per_trigger=max_files_per_trigger, buckets=buckets

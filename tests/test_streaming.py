@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from plume import config
+from plume.operators import upsert
 from plume.plans import model_sql, register_sql, report
 from plume.session import state_folder
 from plume.streaming import impact_stream, model_incremental, register_latest, versions
@@ -97,6 +98,28 @@ def test_impact_stream_equals_report_on_latest_register(spark, tmp_path):
     )
 
 
+def test_impact_stream_follows_a_longest_period_that_is_withdrawn(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder = data_dir("sf0.001")
+    register = pq.read_table(f"{folder}/discharge_register.parquet")
+    source = tmp_path / "register"
+    source.mkdir()
+    _land(source, "a.parquet", register)
+    # A made-up record of ten years, which scales down every load, and its later correction to zero.
+    row = spark.read.parquet(f"{folder}/discharge_register.parquet").filter(
+        "register_year = 2023 and pollutant_name = 'BDS7' and coordinates is not null"
+    ).orderBy("outlet_code", "period").limit(1).withColumn("period", F.lit("2014-01-01 - 2023-12-31"))
+    for name, concentration, day in (("b", "5", "2030-01-01"), ("c", "0", "2030-01-02")):
+        made_up = row.withColumns({"avg_concentration": F.lit(concentration), "submitted_at": F.lit(day).cast("timestamp")})
+        _land(source, f"{name}.parquet", made_up.toArrow().cast(register.schema))
+        streamed = impact_stream.impact_report_stream(spark, folder, source=str(source))
+        batch = report.build_impact_report(spark, folder, register=upsert.latest_rows(spark.read.parquet(str(source))))
+        assert_same_rows(
+            [tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()], streamed.columns, ("prc",)
+        )
+
+
 def test_impact_stream_rewrites_only_changed_outlets(spark, tmp_path):
     import pyarrow.compute as pc
     from pyspark.sql import functions as F
