@@ -6,21 +6,30 @@ So a group that holds a large part of all rows is neither kept in memory nor sor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Values are counted in ranges; this many ranges lie between a value and its double.
 RANGES_PER_DOUBLING = 64
 
+# More than the number of a range of the smallest positive doubles, without its sign.
+_SMALLEST_RANGE = 1100 * RANGES_PER_DOUBLING
+
+
+def _range_of(value: Column) -> Column:
+    """The number of a value's range, which rises with the value; zero has a range of its own."""
+    size = F.floor(F.log2(F.abs(value)) * RANGES_PER_DOUBLING) + _SMALLEST_RANGE
+    return F.when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0).cast("long"))
+
 
 def exact_medians(rows: DataFrame, keys: tuple[str, ...], value: str) -> DataFrame:
-    """(*keys, n, median) of the positive numbers in `value`; the mean of the middle two for an even count.
+    """(*keys, n, median) of the numbers in `value`; the mean of the middle two for an even count.
 
-    Rows with a null key or value, or a value that is not positive, do not count.
+    Rows with a null key or value do not count.
     """
-    usable = rows.filter(F.col(value) > 0).dropna(subset=list(keys))
+    usable = rows.dropna(subset=[*keys, value])
     values = usable.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("copies"))
-    values = values.withColumn("range", F.floor(F.log2("v") * RANGES_PER_DOUBLING))
+    values = values.withColumn("range", _range_of(F.col("v")))
     ranges = values.groupBy(*keys, "range").agg(F.sum("copies").alias("in_range"))
     ordered = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranges = ranges.select(

@@ -74,6 +74,12 @@ def located_records(
     return attach_matches(records, placed_matches(spark, tables, records), rules.match)
 
 
+def placed_years(spark: SparkSession, tables: str, records: DataFrame) -> DataFrame:
+    """`placed_matches` of the records of several years, repeated for every year that reported the location."""
+    locations = records.select("register_year", "code", "x", "y").distinct()
+    return locations.join(placed_matches(spark, tables, records), ["code", "x", "y"])
+
+
 def located_years(
     spark: SparkSession, tables: str, register: DataFrame, rules: config.StudyRules = config.STUDY_RULES
 ) -> DataFrame:
@@ -83,8 +89,7 @@ def located_years(
     its outlet reported in the same year, so every year comes out as if it were reported alone.
     """
     records = discharges.located(discharges.discharge_records(register, None, rules=rules))
-    locations = records.select("register_year", "code", "x", "y").distinct()
-    placed = locations.join(placed_matches(spark, tables, records), ["code", "x", "y"])
+    placed = placed_years(spark, tables, records)
     keys = ["register_year", "code"]
     if rules.match == "code_and_location":
         keys += ["x", "y"]

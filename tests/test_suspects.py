@@ -17,12 +17,14 @@ from .conftest import data_dir
 
 
 def test_medians_equal_sorting_every_group(spark):
-    # Made-up values: ties, one value only, even and odd counts, very large and small numbers, one hot group.
+    # Made-up values: ties, one value only, even and odd counts, very large, small and negative numbers, one hot group.
     rng = random.Random(1)
     rows = [("one", 5.0), ("two", 1.0), ("two", 1e9), ("ties", 2.0), ("ties", 2.0), ("ties", 2.0), ("ties", 7.0)]
     rows += [("hot", rng.choice([rng.random(), 1e-12, 3.0, rng.random() * 1e6])) for _ in range(5001)]
     rows += [(f"g{rng.randrange(40)}", round(rng.random() * 9 + 1, 1)) for _ in range(400)]
-    odd = [("one", None), ("one", -1.0), ("one", 0.0), (None, 1.0)]
+    rows += [("signs", v) for v in (-3e5, -2.0, -2.5, 0.0, -0.5, 1e-9, 4.0, 0.0)]
+    rows += [("below", v) for v in (-1e-9, -3.0, -700.0, -2.9)]
+    odd = [("one", None), (None, 1.0)]
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
