@@ -62,6 +62,20 @@ def test_edge_pairs_grow_with_the_edges_and_not_their_square(spark):
     assert _edge_pairs(spark, 2000) < 12 * _edge_pairs(spark, 200)
 
 
+def _squares(spark, side):
+    """A made-up layer of side * side squares that share their borders."""
+    box = "POLYGON(({0} {1},{2} {1},{2} {3},{0} {3},{0} {1}))"
+    rows = [(i * side + j, "A", "S", 1, box.format(i * 10, j * 10, i * 10 + 10, j * 10 + 10)) for i in range(side) for j in range(side)]
+    return spark.createDataFrame(rows, "cach_id bigint, subbasin string, setup_name string, gridcode bigint, wkt string")
+
+
+def test_no_side_of_a_join_is_sent_whole_to_every_task(spark, capsys):
+    capsys.readouterr()
+    overlaps.overlap_areas(_squares(spark, 3)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_neighbours_sharing_borders_do_not_overlap(spark):
     result = located.catchment_overlaps(spark, data_dir("sf0.01"))
     assert result.columns == ["cach_a", "cach_b", "overlap_area"]
