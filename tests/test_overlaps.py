@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from plume.operators import overlaps
+from plume.operators import overlaps, spatial
 from plume.operators.nearest_border import border_cells
 from plume.plans import located
 
@@ -76,6 +76,14 @@ def test_no_side_of_a_join_is_sent_whole_to_every_task(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_pieces_meet_only_the_few_edges_that_their_rays_cross(spark):
+    edges = spatial.catchment_edges(_squares(spark, 20)).checkpoint()
+    usable = overlaps.usable_edges(edges, spatial.polygon_measures(edges), None, 1.0).checkpoint()
+    pieces = overlaps.edge_pieces(usable, overlaps.cut_points(usable, 10.0))
+    assert pieces.count() == 4 * 400
+    assert 4 * 400 <= overlaps.ray_crossings(pieces, usable, 1.0).count() <= 6 * 4 * 400
+
+
 def test_neighbours_sharing_borders_do_not_overlap(spark):
     result = located.catchment_overlaps(spark, data_dir("sf0.01"))
     assert result.columns == ["cach_a", "cach_b", "overlap_area"]
