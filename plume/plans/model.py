@@ -267,11 +267,25 @@ def variant_consistency(spark: SparkSession, tables: str, scenario: str = config
     )
 
 
-def channel_yearly_loads(spark: SparkSession, tables: str, scenario: str = config.DEFAULT_SCENARIO) -> DataFrame:
-    """Modelled load per channel, model year and pollutant from the yearly files, before averaging."""
+# Tasks for each part that the model output is read in. Spark bounds the parts, so this bounds what a task holds.
+TASKS_PER_PART = 8
+
+
+def _rows_by_channel(spark: SparkSession, tables: str, scenario: str) -> DataFrame:
+    """Typed rows of a scenario's yearly files, with all rows of a channel in one partition.
+
+    Most channels have a single row a year, so adding up by year before dealing them out would only cost memory.
+    """
     rows = _all_rows(spark, tables).filter(
         (F.col("scenario") == F.lit(scenario)) & (F.col("variant") == F.lit(config.DEFAULT_VARIANT))
     )
+    parts = src.channel_lines(spark, tables).rdd.getNumPartitions()
+    return rows.repartition(max(parts, 1) * TASKS_PER_PART, "subbasin", "setup_name", "unit")
+
+
+def channel_yearly_loads(spark: SparkSession, tables: str, scenario: str = config.DEFAULT_SCENARIO) -> DataFrame:
+    """Modelled load per channel, model year and pollutant from the yearly files, before averaging."""
+    rows = _rows_by_channel(spark, tables, scenario)
     means = channels.channel_means(rows, ["subbasin", "setup_name", "unit", "yr"])
     table = channels.pollutant_table(means, ["subbasin", "setup_name", "yr"])
     return table.select("subbasin", "setup_name", "gridcode", "yr", "pollutant_name", "load_kg_y")
@@ -287,9 +301,7 @@ def driest_year_loads(spark: SparkSession, tables: str, scenario: str = config.D
     Columns subbasin, setup_name, gridcode, pollutant_name, load_kg_y, dry_year and dry_flow. Of equally dry years the
     first is taken; channels without any flow are left out.
     """
-    rows = _all_rows(spark, tables).filter(
-        (F.col("scenario") == F.lit(scenario)) & (F.col("variant") == F.lit(config.DEFAULT_VARIANT))
-    )
+    rows = _rows_by_channel(spark, tables, scenario)
     channel = ["subbasin", "setup_name", "unit"]
     yearly = channels.channel_means(rows.filter(F.col("yr").isNotNull()), [*channel, "yr"]).filter(F.col("flo_out").isNotNull())
     # A channel has one row for each model year here.
@@ -311,9 +323,10 @@ def channel_load_trend(spark: SparkSession, tables: str, scenario: str = config.
         F.avg("load_kg_y").alias("mean_load"),
         F.avg("yr").alias("mean_year"),
         F.count(F.lit(1)).alias("years"),
-        F.countDistinct("yr").alias("distinct_years"),
+        F.min("yr").alias("first_year"),
+        F.max("yr").alias("last_year"),
     )
-    return fitted.filter(F.col("distinct_years") >= 2).select(
+    return fitted.filter(F.col("first_year") < F.col("last_year")).select(
         *keys,
         "slope",
         (F.col("mean_load") + F.col("slope") * (F.lit(float(at_year)) - F.col("mean_year"))).alias("intercept_2020"),
